@@ -16,7 +16,8 @@ from tillroll.sources.tables import ShopTables, shop_tables
 KPI_COLUMNS = ("new_users", "active_users", "orders", "revenue", "paying_users")
 
 
-def _zeros(**present: F.Column) -> list[F.Column]:
+def kpi_row(**present: F.Column) -> list[F.Column]:
+    """The five KPI columns in order: the given ones, zeros (NULL revenue) for the rest."""
     cols = []
     for name in KPI_COLUMNS:
         if name in present:
@@ -31,18 +32,18 @@ def _zeros(**present: F.Column) -> list[F.Column]:
 def registrations_by_day(users: DataFrame) -> DataFrame:
     return users.where(F.col("registration_date").isNotNull()).groupBy(
         F.col("registration_date").alias("day")
-    ).agg(*_zeros(new_users=F.count(F.lit(1))))
+    ).agg(*kpi_row(new_users=F.count(F.lit(1))))
 
 
 def activity_by_day(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy(F.to_date("session_start").alias("day")).agg(
-        *_zeros(active_users=F.count_distinct("user_id"))
+        *kpi_row(active_users=F.count_distinct("user_id"))
     )
 
 
 def orders_by_day(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("day")).agg(
-        *_zeros(
+        *kpi_row(
             orders=F.count(F.lit(1)),
             revenue=F.sum("total_amount").cast(MONEY),
             paying_users=F.count_distinct("user_id"),

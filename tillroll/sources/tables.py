@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Declared column types of the shop tables, in storage order.
@@ -65,6 +66,22 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return df.select(*[n for n, _ in expected])
 
 
+def read_table_with_row_ids(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, plus ``row_file`` and ``row_index``: where each row is stored.
+
+    The pair identifies a stored row across retries, so jobs that must tell
+    identical rows apart (keep one copy, quarantine the rest) stay
+    deterministic when tasks are re-run.
+    """
+    read_table(spark, source, name)
+    df = spark.read.parquet(table_path(source, name))
+    return df.select(
+        *[f.name for f in declared_schema(name).fields],
+        F.col("_metadata.file_path").alias("row_file"),
+        F.col("_metadata.row_index").alias("row_index"),
+    )
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """The six shop tables as lazy DataFrames."""

@@ -52,8 +52,7 @@ def minutes_by_device(t: ShopTables) -> DataFrame:
 def primary_devices(t: ShopTables) -> DataFrame:
     """Per user: the device with the most minutes (ties: smallest device_type, NULL last).
 
-    Also returns ``user_minutes``, the user's minutes over all devices. The
-    window runs on (user, device) aggregates, a handful of rows per user.
+    The window runs on (user, device) aggregates, a handful of rows per user.
     """
     usage = minutes_by_device(t)
     by_user = Window.partitionBy("user_id")
@@ -255,7 +254,9 @@ def rolling_active_users(spark: SparkSession, source) -> DataFrame:
             F.struct(F.date_add("day", width).alias("at"), F.lit(width).alias("width"), F.lit(-1).alias("delta")),
         ]
 
-    deltas = with_prev.select(F.inline(F.array(*events(7), *events(30))))
+    # A zero delta on the active day itself keeps every active day on the calendar.
+    present = F.struct(F.col("day").alias("at"), F.lit(7).alias("width"), F.lit(0).alias("delta"))
+    deltas = with_prev.select(F.inline(F.array(present, *events(7), *events(30))))
     per_day = deltas.groupBy("at").agg(
         F.sum(F.when(F.col("width") == 7, F.col("delta")).otherwise(0)).alias("d7"),
         F.sum(F.when(F.col("width") == 30, F.col("delta")).otherwise(0)).alias("d30"),

@@ -182,13 +182,14 @@ def category_pair_affinity(spark: SparkSession, source) -> DataFrame:
 
     Orders are first reduced to their set of categories, and identical sets
     are counted together. Pairs are generated once per distinct basket (not
-    once per order) and weighted by how many orders share that basket.
+    once per order) and weighted by how many orders share that basket. The
+    number of orders with a categorised line is one scalar, used as a literal.
     """
     t = shop_tables(spark, source)
     lines = known_product_lines(t).where(F.col("category").isNotNull())
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("basket"))
     counted = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("orders"))
-    total = baskets.agg(F.count(F.lit(1)).alias("all_orders"))
+    all_orders = counted.agg(F.sum("orders").alias("n")).first()["n"] or 0
     pairs = counted.select(
         "orders",
         F.inline(
@@ -204,11 +205,11 @@ def category_pair_affinity(spark: SparkSession, source) -> DataFrame:
         ),
     )
     together = pairs.groupBy("category_a", "category_b").agg(F.sum("orders").alias("orders_together"))
-    return together.join(total).select(
+    return together.select(
         "category_a",
         "category_b",
         "orders_together",
-        percent(F.col("orders_together"), F.col("all_orders"), 2).alias("support_pct"),
+        percent(F.col("orders_together"), F.lit(all_orders), 2).alias("support_pct"),
     )
 
 

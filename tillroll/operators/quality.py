@@ -50,15 +50,15 @@ def violation_counts(t: ShopTables) -> DataFrame:
     copies = t.order_items.groupBy("order_id", "product_id", "quantity", "total_price").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    item_checks = items.agg(
-        F.count_if(F.col("order_known").isNull()).alias("unknown_order"),
-        F.count_if(F.col("product_known").isNull()).alias("unknown_product"),
-        F.count_if(F.col("quantity").isNull()).alias("null_quantity"),
-        F.count_if(F.col("total_price").isNull()).alias("null_price"),
-    ).join(copies.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_row")))
-    item_rows = item_checks.select(
-        _rows("order_items", {c: F.col(c) for c in
-                              ("unknown_order", "unknown_product", "null_quantity", "null_price", "repeated_row")})
+    item_rows = items.agg(
+        _rows("order_items", {
+            "unknown_order": F.count_if(F.col("order_known").isNull()),
+            "unknown_product": F.count_if(F.col("product_known").isNull()),
+            "null_quantity": F.count_if(F.col("quantity").isNull()),
+            "null_price": F.count_if(F.col("total_price").isNull()),
+        })
+    ).unionByName(
+        copies.agg(_rows("order_items", {"repeated_row": F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))}))
     )
     users = t.users.join(_known(t.campaigns, "campaign_id", "campaign_known"), "campaign_id", "left").agg(
         _rows("shop_users", {
@@ -73,14 +73,14 @@ def violation_counts(t: ShopTables) -> DataFrame:
         })
     )
     per_session = t.sessions.groupBy("session_id").agg(F.count(F.lit(1)).alias("versions"))
-    session_checks = t.sessions.join(users_known, "user_id", "left").agg(
-        F.count_if(F.col("user_known").isNull()).alias("unknown_user"),
-        F.count_if(~F.coalesce(F.col("session_duration_minutes") > 0, F.lit(False))).alias("nonpositive_duration"),
-        F.count_if(F.col("device_type").isNull()).alias("null_device"),
-    ).join(per_session.agg(F.coalesce(F.sum(F.col("versions") - 1), F.lit(0)).alias("repeated_session_id")))
-    sessions = session_checks.select(
-        _rows("user_sessions", {c: F.col(c) for c in
-                                ("unknown_user", "repeated_session_id", "nonpositive_duration", "null_device")})
+    sessions = t.sessions.join(users_known, "user_id", "left").agg(
+        _rows("user_sessions", {
+            "unknown_user": F.count_if(F.col("user_known").isNull()),
+            "nonpositive_duration": F.count_if(~F.coalesce(F.col("session_duration_minutes") > 0, F.lit(False))),
+            "null_device": F.count_if(F.col("device_type").isNull()),
+        })
+    ).unionByName(
+        per_session.agg(_rows("user_sessions", {"repeated_session_id": F.coalesce(F.sum(F.col("versions") - 1), F.lit(0))}))
     )
     campaigns = t.campaigns.agg(_rows("campaigns", {"null_spent": F.count_if(F.col("spent").isNull())}))
     return orders.unionByName(item_rows).unionByName(users).unionByName(products).unionByName(

@@ -8,8 +8,6 @@ column pruning and predicate pushdown reach the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,39 +80,40 @@ def read_table_with_row_ids(spark: SparkSession, source: str, name: str) -> Data
     )
 
 
-@dataclass(frozen=True)
+
+
 class ShopTables:
-    """The six shop tables as lazy DataFrames."""
+    """The six shop tables as lazy DataFrames, each read (and checked) on first use.
 
-    campaigns: DataFrame
-    users: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    products: DataFrame
-    sessions: DataFrame
-    source: str | None = None
+    Built from a folder (``shop_tables(spark, folder)``) or from DataFrames
+    already at hand (``ShopTables(spark, frames={"user_sessions": df, ...})``).
+    """
+
+    def __init__(self, spark: SparkSession, source: str | None = None, frames: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.source = source
+        self._frames = dict(frames or {})
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self.source is None:
+                raise KeyError(f"table {name} was not given")
+            self._frames[name] = read_table(self.spark, self.source, name)
+        return self._frames[name]
+
+    campaigns = property(lambda self: self.table("campaigns"))
+    users = property(lambda self: self.table("shop_users"))
+    orders = property(lambda self: self.table("shop_orders"))
+    order_items = property(lambda self: self.table("order_items"))
+    products = property(lambda self: self.table("products"))
+    sessions = property(lambda self: self.table("user_sessions"))
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "campaigns": self.campaigns,
-            "shop_users": self.users,
-            "shop_orders": self.orders,
-            "order_items": self.order_items,
-            "products": self.products,
-            "user_sessions": self.sessions,
-        }
+        return {name: self.table(name) for name in TABLE_SCHEMAS}
 
 
 def shop_tables(spark: SparkSession, source: str | ShopTables) -> ShopTables:
-    """Bind the six tables found under ``source`` (or pass loaded ones through)."""
+    """Bind the shop tables found under ``source`` (or pass loaded ones through)."""
     if isinstance(source, ShopTables):
         return source
-    return ShopTables(
-        campaigns=read_table(spark, source, "campaigns"),
-        users=read_table(spark, source, "shop_users"),
-        orders=read_table(spark, source, "shop_orders"),
-        order_items=read_table(spark, source, "order_items"),
-        products=read_table(spark, source, "products"),
-        sessions=read_table(spark, source, "user_sessions"),
-        source=source,
-    )
+    return ShopTables(spark, source)

@@ -64,6 +64,9 @@ PURE = {
     "segment_device_mix": (segmentation.segment_device_mix, segmentation.SEGMENT_DEVICE_MIX_SQL),
     "user_profile": (segmentation.user_profile, segmentation.USER_PROFILE_SQL),
     "daily_kpis": (kpis.daily_kpis, kpis.DAILY_KPIS_SQL),
+    "order_status_mix": (orders.order_status_mix, orders.ORDER_STATUS_MIX_SQL),
+    "cohort_retention_curve": (cohorts.cohort_retention_curve, cohorts.COHORT_RETENTION_CURVE_SQL),
+    "campaign_payback_days": (marketing.campaign_payback_days, marketing.CAMPAIGN_PAYBACK_DAYS_SQL),
 }
 
 WRITING = {

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import MONEY, in_signup_window, money_or_zero, percent, ratio
@@ -289,6 +289,53 @@ def days_to_first_purchase(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def campaign_payback_days(spark: SparkSession, source) -> DataFrame:
+    """Days from a campaign's first sign-up until its users' gross profit covers the spend.
+
+    For campaigns with users and positive spend: gross profit (marketing rule)
+    of completed orders its users placed on or after their own registration
+    date, accumulated by order date. payback_days is the number of days from
+    the campaign's first registration to the first order date on which the
+    running profit reaches the spend; NULL if it never does.
+    """
+    t = shop_tables(spark, source)
+    users = attributed_users(t)
+    orders = completed(t).select("order_id", "user_id", "order_date")
+    post_signup = orders.join(users, "user_id").where(F.col("order_date") >= F.col("registration_date"))
+    lines = t.order_items.select("order_id", "product_id", "quantity", "total_price")
+    products = t.products.select("product_id", "cost")
+    daily = (
+        lines.join(post_signup.select("order_id", "campaign_id", "order_date"), "order_id")
+        .join(products, "product_id", "left")
+        .groupBy("campaign_id", "order_date")
+        .agg(F.sum(line_profit()).alias("profit"))
+    )
+    running = Window.partitionBy("campaign_id").orderBy("order_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    spenders = t.campaigns.where(F.col("spent") > 0).select("campaign_id", "campaign_name", "spent")
+    cumulative = daily.withColumn("cum_profit", F.sum("profit").over(running)).join(
+        spenders.select("campaign_id", "spent"), "campaign_id"
+    )
+    per_campaign = cumulative.groupBy("campaign_id").agg(
+        F.min(F.when(F.col("cum_profit") >= F.col("spent"), F.col("order_date"))).alias("paid_back_on"),
+        F.max("cum_profit").cast(MONEY).alias("gross_profit"),
+    )
+    starts = users.groupBy("campaign_id").agg(F.min("registration_date").alias("first_signup"))
+    return (
+        spenders.join(starts, "campaign_id")
+        .join(per_campaign, "campaign_id", "left")
+        .select(
+            "campaign_id",
+            "campaign_name",
+            "spent",
+            "first_signup",
+            money_or_zero(F.col("gross_profit")).alias("gross_profit"),
+            F.datediff("paid_back_on", "first_signup").alias("payback_days"),
+        )
+    )
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------
 
 _SIGNUP_VALUE_CTE = """
@@ -447,3 +494,31 @@ FROM shop_users u LEFT JOIN first f USING (user_id)
 WHERE u.registration_date IS NOT NULL
 GROUP BY u.campaign_id
 """
+
+CAMPAIGN_PAYBACK_DAYS_SQL = """
+WITH daily AS (
+  SELECT u.campaign_id, o.order_date,
+         sum(coalesce(i.total_price, 0) - coalesce(i.quantity * p.cost, 0)) AS profit
+  FROM shop_users u
+  JOIN shop_orders o ON o.user_id = u.user_id AND o.status = 'completed' AND o.order_date >= u.registration_date
+  JOIN order_items i ON i.order_id = o.order_id
+  LEFT JOIN products p ON p.product_id = i.product_id
+  WHERE u.campaign_id IS NOT NULL
+  GROUP BY 1, 2
+), cum AS (
+  SELECT campaign_id, order_date,
+         sum(profit) OVER (PARTITION BY campaign_id ORDER BY order_date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_profit
+  FROM daily
+), starts AS (
+  SELECT campaign_id, min(registration_date) AS first_signup FROM shop_users
+  WHERE campaign_id IS NOT NULL GROUP BY campaign_id
+)
+SELECT c.campaign_id, c.campaign_name, c.spent, s.first_signup,
+       coalesce(max(cum.cum_profit), 0)::DECIMAL(38,2) AS gross_profit,
+       (min(cum.order_date) FILTER (WHERE cum.cum_profit >= c.spent) - s.first_signup)::INT AS payback_days
+FROM campaigns c JOIN starts s USING (campaign_id)
+LEFT JOIN cum USING (campaign_id)
+WHERE c.spent > 0
+GROUP BY c.campaign_id, c.campaign_name, c.spent, s.first_signup
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import COMPLETED, MONEY, is_completed, month_start
@@ -93,8 +93,6 @@ def first_and_repeat_dates(t: ShopTables, days: int = 30) -> DataFrame:
 
 
 def _by_user():
-    from pyspark.sql import Window
-
     return Window.partitionBy("user_id")
 
 
@@ -192,3 +190,28 @@ SELECT f.user_id, f.first_order_date,
 FROM f JOIN o USING (user_id)
 GROUP BY f.user_id, f.first_order_date
 """
+
+
+def order_status_mix(spark: SparkSession, source) -> DataFrame:
+    """Orders and amount per month by raw status and its normalised form (trimmed, lower case).
+
+    Sizes the status-cleaning problem: every report counts only the exact
+    value 'completed', so variants such as 'Completed ' are visible here.
+    NULL order dates form their own month (NULL).
+    """
+    t = shop_tables(spark, source)
+    return t.orders.groupBy(
+        month_start(F.col("order_date")).alias("month"),
+        F.lower(F.trim("status")).alias("normalised_status"),
+        F.col("status").alias("raw_status"),
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_amount").cast(MONEY).alias("amount"),
+    )
+
+
+ORDER_STATUS_MIX_SQL = """
+SELECT date_trunc('month', order_date)::DATE AS month, lower(trim(status)) AS normalised_status,
+       status AS raw_status, count(*) AS orders, sum(total_amount)::DECIMAL(38,2) AS amount
+FROM shop_orders GROUP BY 1, 2, 3
+"""

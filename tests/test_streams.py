@@ -60,3 +60,16 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     assert not table.write_batch(spark.createDataFrame([(1, 99)], "k int, v int"), 0)
     table.write_batch(spark.createDataFrame([(1, 11), (2, 5)], "k int, v int"), 1)
     assert sorted(tuple(r) for r in table.read("k int, v int").collect()) == [(1, 11), (2, 5)]
+
+
+def test_compaction_keeps_the_current_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], partition_by=["p"])
+    schema = "k int, v int, p int"
+    table.write_batch(spark.createDataFrame([(1, 10, 0), (2, 20, 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([(1, 11, 0)], schema), 1)
+    assert table.compact(schema) == 1
+    table.write_batch(spark.createDataFrame([(2, 21, 1), (3, 30, 0)], schema), 2)
+    got = sorted(tuple(r) for r in table.read(schema).select("k", "v", "p").collect())
+    assert got == [(1, 11, 0), (2, 21, 1), (3, 30, 0)]
+    pruned = sorted(tuple(r) for r in table.read(schema, where=F.col("p") == 0).select("k", "v").collect())
+    assert pruned == [(1, 11), (3, 30)]

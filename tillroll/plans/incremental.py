@@ -24,19 +24,23 @@ from tillroll.functions.exact import is_completed
 from tillroll.operators.kpis import KPI_COLUMNS, combine_days, kpi_row
 from tillroll.plans.storage import KeyedTable
 
+USER_DAY_SCHEMA = "user_id BIGINT, day DATE"
+ORDER_SCHEMA = "order_id BIGINT, user_id BIGINT, total_amount DECIMAL(18,2), day DATE"
+REGISTRATION_SCHEMA = "day DATE, new_users BIGINT"
 DAILY_SCHEMA = (
     "day DATE, new_users BIGINT, active_users BIGINT, orders BIGINT, revenue DECIMAL(38,2), paying_users BIGINT"
 )
 
 
 class DailyKpiStore:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
         self.spark = spark
         root = path.rstrip("/")
         self.daily = KeyedTable(spark, f"{root}/daily", ["day"])
-        self.user_days = KeyedTable(spark, f"{root}/user_days", ["day", "user_id"])
-        self.orders = KeyedTable(spark, f"{root}/orders", ["order_id"])
+        self.user_days = KeyedTable(spark, f"{root}/user_days", ["day", "user_id"], partition_by=["day"])
+        self.orders = KeyedTable(spark, f"{root}/orders", ["order_id"], partition_by=["day"])
         self.registrations = KeyedTable(spark, f"{root}/registrations", ["day"])
+        self.compact_every = compact_every
 
     def load_users(self, users: DataFrame) -> None:
         """Batch 0: registrations per day from the whole user table."""
@@ -48,7 +52,7 @@ class DailyKpiStore:
             .agg(F.count(F.lit(1)).alias("new_users"))
         )
         self.registrations.write_batch(regs, 0)
-        stored = self.registrations.read("day DATE, new_users BIGINT")
+        stored = self.registrations.read(REGISTRATION_SCHEMA)
         self.daily.write_batch(combine_days(stored.select("day", *kpi_row(new_users=F.col("new_users")))), 0)
 
     def merge(self, batch_id: int, orders: DataFrame, sessions: DataFrame) -> bool:
@@ -57,23 +61,24 @@ class DailyKpiStore:
             raise ValueError("batch 0 holds the registrations; order and session batches start at 1")
         if self.daily.has_batch(batch_id):
             return False
-        new_days = sessions.select(F.to_date("session_start").alias("day"), "user_id").distinct()
+        new_days = sessions.select("user_id", F.to_date("session_start").alias("day")).distinct()
         new_orders = orders.where(is_completed() & F.col("order_date").isNotNull()).select(
-            "order_id", F.col("order_date").alias("day"), "user_id", "total_amount"
+            "order_id", "user_id", "total_amount", F.col("order_date").alias("day")
         )
         self.user_days.write_batch(new_days, batch_id)
         self.orders.write_batch(new_orders, batch_id)
 
-        touched = new_days.select("day").unionByName(new_orders.select("day")).distinct()
+        # The days a batch touches are few (bounded by the calendar); as literals
+        # they prune the day-partitioned state to the partitions being recomputed.
+        touched = [r["day"] for r in new_days.select("day").unionByName(new_orders.select("day")).distinct().collect()]
+        in_touched = F.col("day").isin(touched)
         active = (
-            self.user_days.read("day DATE, user_id BIGINT")
-            .join(touched, "day", "left_semi")
+            self.user_days.read(USER_DAY_SCHEMA, where=in_touched)
             .groupBy("day")
             .agg(*kpi_row(active_users=F.count(F.lit(1))))
         )
         sold = (
-            self.orders.read("order_id BIGINT, day DATE, user_id BIGINT, total_amount DECIMAL(18,2)")
-            .join(touched, "day", "left_semi")
+            self.orders.read(ORDER_SCHEMA, where=in_touched)
             .groupBy("day")
             .agg(*kpi_row(
                 orders=F.count(F.lit(1)),
@@ -81,10 +86,14 @@ class DailyKpiStore:
                 paying_users=F.count_distinct("user_id"),
             ))
         )
-        regs = self.registrations.read("day DATE, new_users BIGINT").join(touched, "day", "left_semi").select(
+        regs = self.registrations.read(REGISTRATION_SCHEMA, where=in_touched).select(
             "day", *kpi_row(new_users=F.col("new_users"))
         )
         self.daily.write_batch(combine_days(regs, active, sold), batch_id)
+        if batch_id % self.compact_every == 0:
+            self.user_days.compact(USER_DAY_SCHEMA)
+            self.orders.compact(ORDER_SCHEMA)
+            self.daily.compact(DAILY_SCHEMA)
         return True
 
     def read(self) -> DataFrame:

@@ -119,7 +119,12 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 class KeyedTable:
-    """A table keyed by ``keys``, stored as a log of numbered batches."""
+    """A table keyed by ``keys``, stored as a log of numbered batches.
+
+    ``compact()`` folds the log into a snapshot at the latest batch; readers
+    then read that snapshot plus the batches after it, so read cost follows
+    the table size rather than the length of its history.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -130,13 +135,23 @@ class KeyedTable:
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
 
-    def committed_batches(self) -> list[int]:
+    def _snapshot_folder(self, batch_id: int) -> str:
+        return f"{self.path}/snapshot={batch_id:012d}"
+
+    def _committed(self, prefix: str) -> list[int]:
         out = []
-        for name in children(self.spark, self.path, "batch="):
+        for name in children(self.spark, self.path, prefix):
             if latest_attempt(self.spark, f"{self.path}/{name}") is not None:
                 out.append(int(name.split("=", 1)[1]))
         return out
 
+    def committed_batches(self) -> list[int]:
+        return self._committed("batch=")
+
+    def latest_snapshot(self) -> int | None:
+        done = self._committed("snapshot=")
+        return max(done) if done else None
+
     def has_batch(self, batch_id: int) -> bool:
         return latest_attempt(self.spark, self._batch_folder(batch_id)) is not None
 
@@ -151,20 +166,52 @@ class KeyedTable:
         write_attempt(df, self._batch_folder(batch_id), self.partition_by)
         return True
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """Current rows: per key, the row of the highest committed batch."""
-        paths = []
+    def _paths(self) -> list[tuple[int, str]]:
+        """(batch id, committed folder) of the latest snapshot and every later batch."""
+        snap = self.latest_snapshot()
+        paths = [(snap, latest_attempt(self.spark, self._snapshot_folder(snap)))] if snap is not None else []
         for b in self.committed_batches():
-            paths.append(latest_attempt(self.spark, self._batch_folder(b)))
+            if snap is None or b > snap:
+                paths.append((b, latest_attempt(self.spark, self._batch_folder(b))))
+        return paths
+
+    def read(self, schema: str | None = None, where: F.Column | None = None) -> DataFrame | None:
+        """Current rows: per key, the row of the highest committed batch.
+
+        ``where`` filters stored rows before versions are resolved, so it
+        reaches the scan (and prunes partitions); it may only test columns
+        that never change for a key.
+        """
+        paths = self._paths()
         if not paths:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        raw = reader.parquet(*paths)
-        tagged = raw.withColumn(
-            "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("long")
-        )
+        # Each committed folder is read on its own (partition discovery runs
+        # per folder; a batch that changed nothing has no partitions) and
+        # tagged with its batch number.
+        parts = []
+        for batch_id, path in paths:
+            part = reader.parquet(path)
+            if where is not None:
+                part = part.where(where)
+            parts.append(part.withColumn("_batch", F.lit(batch_id)))
+        raw = parts[0]
+        for part in parts[1:]:
+            raw = raw.unionByName(part)
+        columns = [c for c in raw.columns if c != "_batch"]
         latest = F.max("_batch").over(Window.partitionBy(*[F.col(k) for k in self.keys]))
-        columns = raw.columns
-        return tagged.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).select(*columns)
+        return raw.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).select(*columns)
+
+    def compact(self, schema: str | None = None) -> int | None:
+        """Write the current rows as a snapshot at the latest batch; returns its batch id."""
+        done = self.committed_batches()
+        if not done:
+            return None
+        last = max(done)
+        if self.latest_snapshot() == last:
+            return last
+        current = self.read(schema)
+        write_attempt(current, self._snapshot_folder(last), self.partition_by)
+        return last

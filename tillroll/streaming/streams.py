@@ -113,11 +113,13 @@ def start_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    compact_every: int = 20,
 ):
     """Start the named stream over ``source``; returns (StreamingQuery, KeyedTable).
 
     ``available_now`` processes everything present and stops; otherwise the
-    query keeps running on ``processing_time`` triggers.
+    query keeps running on ``processing_time`` triggers. Every
+    ``compact_every`` micro-batches the maintained table is compacted.
     """
     table_name, transform, keys, _schema = STREAMS[name]
     root = output_root(spark, name, source, location)
@@ -125,6 +127,8 @@ def start_stream(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(_schema)
 
     updates = transform(stream_table(spark, source, table_name, max_files_per_trigger))
     writer = (

@@ -71,5 +71,7 @@ def test_compaction_keeps_the_current_rows(spark, tmp_path):
     table.write_batch(spark.createDataFrame([(2, 21, 1), (3, 30, 0)], schema), 2)
     got = sorted(tuple(r) for r in table.read(schema).select("k", "v", "p").collect())
     assert got == [(1, 11, 0), (2, 21, 1), (3, 30, 0)]
-    pruned = sorted(tuple(r) for r in table.read(schema, where=F.col("p") == 0).select("k", "v").collect())
+    assert sorted(table.batch_partitions(2)) == ["0", "1"]
+    pruned = sorted(tuple(r) for r in table.read(schema, partitions=["0"]).select("k", "v").collect())
     assert pruned == [(1, 11), (3, 30)]
+    assert table.read(schema, partitions=["7"]).count() == 0

@@ -13,6 +13,10 @@ A batch writes its state rows first and its daily rows last, each as the
 same batch number; a batch whose daily rows are committed is finished and is
 skipped when merged again, so a restart resumes at the next batch and a
 repeated merge changes nothing.
+
+The state logs are partitioned by day, and a merge reads only the day
+folders its batch wrote. An order is therefore taken as final when merged:
+a later batch must not re-send an already merged order with another date.
 """
 
 from __future__ import annotations
@@ -68,27 +72,27 @@ class DailyKpiStore:
         self.user_days.write_batch(new_days, batch_id)
         self.orders.write_batch(new_orders, batch_id)
 
-        # The days a batch touches are few (bounded by the calendar); as literals
-        # they prune the day-partitioned state to the partitions being recomputed.
-        touched = [r["day"] for r in new_days.select("day").unionByName(new_orders.select("day")).distinct().collect()]
-        in_touched = F.col("day").isin(touched)
+        # The days this batch touches are the day folders it just wrote: no
+        # second pass over the input, and reads of the day-partitioned state
+        # open only those folders.
+        touched = sorted(set(self.user_days.batch_partitions(batch_id)) | set(self.orders.batch_partitions(batch_id)))
         active = (
-            self.user_days.read(USER_DAY_SCHEMA, where=in_touched)
+            self.user_days.read(USER_DAY_SCHEMA, partitions=touched)
             .groupBy("day")
             .agg(*kpi_row(active_users=F.count(F.lit(1))))
         )
         sold = (
-            self.orders.read(ORDER_SCHEMA, where=in_touched)
+            self.orders.read(ORDER_SCHEMA, partitions=touched)
             .groupBy("day")
             .agg(*kpi_row(
                 orders=F.count(F.lit(1)),
-                revenue=F.sum("total_amount").cast("decimal(38,2)"),
+                revenue=F.sum("total_amount"),
                 paying_users=F.count_distinct("user_id"),
             ))
         )
-        regs = self.registrations.read(REGISTRATION_SCHEMA, where=in_touched).select(
-            "day", *kpi_row(new_users=F.col("new_users"))
-        )
+        regs = self.registrations.read(REGISTRATION_SCHEMA).where(
+            F.col("day").cast("string").isin(touched)
+        ).select("day", *kpi_row(new_users=F.col("new_users")))
         self.daily.write_batch(combine_days(regs, active, sold), batch_id)
         if batch_id % self.compact_every == 0:
             self.user_days.compact(USER_DAY_SCHEMA)

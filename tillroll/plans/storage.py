@@ -104,8 +104,16 @@ def latest_attempt(spark: SparkSession, folder: str) -> str | None:
 
 
 def write_attempt(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as Parquet into a new attempt folder under ``folder``; returns its path."""
+    """Write ``df`` as Parquet into a new attempt folder under ``folder``; returns its path.
+
+    A partitioned write is rebalanced on its partition columns first, so each
+    partition folder gets few files rather than one per task; adaptive
+    execution splits a partition value that holds a large share of the rows
+    across several tasks and merges small ones.
+    """
     path = f"{folder.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -113,6 +121,12 @@ def write_attempt(df: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return path
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a partition folder under ``path``, as written in the folder names."""
+    prefix = f"{column}="
+    return [name[len(prefix):] for name in children(spark, path, prefix)]
+
+
 def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
     path = latest_attempt(spark, folder)
     return spark.read.parquet(path) if path else None
@@ -175,12 +189,22 @@ class KeyedTable:
                 paths.append((b, latest_attempt(self.spark, self._batch_folder(b))))
         return paths
 
-    def read(self, schema: str | None = None, where: F.Column | None = None) -> DataFrame | None:
+    def batch_partitions(self, batch_id: int) -> list[str]:
+        """Partition values (folder spelling) that committed batch ``batch_id`` wrote."""
+        path = latest_attempt(self.spark, self._batch_folder(batch_id))
+        if path is None or not self.partition_by:
+            return []
+        return partition_values(self.spark, path, self.partition_by[0])
+
+    def read(self, schema: str | None = None, partitions: Sequence[str] | None = None) -> DataFrame | None:
         """Current rows: per key, the row of the highest committed batch.
 
-        ``where`` filters stored rows before versions are resolved, so it
-        reaches the scan (and prunes partitions); it may only test columns
-        that never change for a key.
+        ``partitions`` limits the read to those values of the first partition
+        column (spelled as in the folder names, see ``batch_partitions``): only
+        their folders are listed and scanned, so the cost follows the
+        partitions asked for, not the table. A key must then never move
+        between partitions, or an older version left in another partition
+        would not be seen.
         """
         paths = self._paths()
         if not paths:
@@ -188,15 +212,25 @@ class KeyedTable:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        wanted = None if partitions is None else set(partitions)
         # Each committed folder is read on its own (partition discovery runs
         # per folder; a batch that changed nothing has no partitions) and
         # tagged with its batch number.
         parts = []
         for batch_id, path in paths:
-            part = reader.parquet(path)
-            if where is not None:
-                part = part.where(where)
+            if wanted is None:
+                part = reader.parquet(path)
+            else:
+                column = self.partition_by[0]
+                folders = [f"{path}/{column}={v}" for v in partition_values(self.spark, path, column) if v in wanted]
+                if not folders:
+                    continue
+                part = reader.option("basePath", path).parquet(*folders)
             parts.append(part.withColumn("_batch", F.lit(batch_id)))
+        if not parts:
+            if schema is None:
+                return None
+            return self.spark.createDataFrame([], schema)
         raw = parts[0]
         for part in parts[1:]:
             raw = raw.unionByName(part)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tillroll.operators import engagement
-from tillroll.plans.storage import KeyedTable
+from tillroll.plans.storage import KeyedTable, PartitionedState
 from tillroll.streaming import streams
 
 
@@ -75,3 +75,20 @@ def test_compaction_keeps_the_current_rows(spark, tmp_path):
     pruned = sorted(tuple(r) for r in table.read(schema, partitions=["0"]).select("k", "v").collect())
     assert pruned == [(1, 11), (3, 30)]
     assert table.read(schema, partitions=["7"]).count() == 0
+
+
+def test_partitioned_state_rewrites_only_touched_partitions(spark, tmp_path):
+    state = PartitionedState(spark, str(tmp_path), ["k"], "p")
+    schema = "k int, v int, p int"
+    assert state.write_batch(spark.createDataFrame([(1, 10, 0), (2, 20, 1)], schema), 1, schema)
+    assert not state.write_batch(spark.createDataFrame([(1, 99, 0)], schema), 1, schema)
+    state.write_batch(spark.createDataFrame([(1, 11, 0), (3, 30, 0), (3, 30, 0)], schema), 2, schema)
+    assert state.batch_partitions(2) == ["0"]
+    got = sorted(tuple(r) for r in state.read(schema).collect())
+    assert got == [(1, 11, 0), (2, 20, 1), (3, 30, 0)]
+    # Partition 1 still comes from batch 1, partition 0 from batch 2 alone.
+    owners = state.owners()
+    assert "batch=000000000001" in owners["1"] and "batch=000000000002" in owners["0"]
+    assert sorted(tuple(r) for r in state.read(schema, ["1"]).collect()) == [(2, 20, 1)]
+    assert sorted(tuple(r) for r in state.read(schema, ["0"], before=2).collect()) == [(1, 10, 0)]
+    assert state.read(schema, ["7"]).count() == 0

@@ -3,7 +3,7 @@
 Instead of recomputing history, each new batch of orders and sessions is
 merged into a stored daily table, and only the days the batch touches are
 recomputed. Exact distinct counts across batches need finer state than the
-daily table itself, so the store keeps three keyed logs next to it:
+daily table itself, so the store keeps three state tables next to it:
 
 * ``user_days``: distinct (day, user_id) pairs with a session;
 * ``orders``: completed, dated orders keyed by order_id;
@@ -14,9 +14,12 @@ same batch number; a batch whose daily rows are committed is finished and is
 skipped when merged again, so a restart resumes at the next batch and a
 repeated merge changes nothing.
 
-The state logs are partitioned by day, and a merge reads only the day
-folders its batch wrote. An order is therefore taken as final when merged:
-a later batch must not re-send an already merged order with another date.
+``user_days`` and ``orders`` are partitioned by day, and a batch rewrites in
+full only the days its rows fall in (:class:`PartitionedState`). A merge
+therefore reads and writes the state of those days alone, one folder per
+day, however many batches came before. An order is taken as final when
+merged: a later batch must not re-send an already merged order with another
+date.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import is_completed
 from tillroll.operators.kpis import KPI_COLUMNS, combine_days, kpi_row
-from tillroll.plans.storage import KeyedTable
+from tillroll.plans.storage import KeyedTable, PartitionedState
 
 USER_DAY_SCHEMA = "user_id BIGINT, day DATE"
 ORDER_SCHEMA = "order_id BIGINT, user_id BIGINT, total_amount DECIMAL(18,2), day DATE"
@@ -41,8 +44,8 @@ class DailyKpiStore:
         self.spark = spark
         root = path.rstrip("/")
         self.daily = KeyedTable(spark, f"{root}/daily", ["day"])
-        self.user_days = KeyedTable(spark, f"{root}/user_days", ["day", "user_id"], partition_by=["day"])
-        self.orders = KeyedTable(spark, f"{root}/orders", ["order_id"], partition_by=["day"])
+        self.user_days = PartitionedState(spark, f"{root}/user_days", ["day", "user_id"], "day")
+        self.orders = PartitionedState(spark, f"{root}/orders", ["order_id"], "day")
         self.registrations = KeyedTable(spark, f"{root}/registrations", ["day"])
         self.compact_every = compact_every
 
@@ -69,20 +72,19 @@ class DailyKpiStore:
         new_orders = orders.where(is_completed() & F.col("order_date").isNotNull()).select(
             "order_id", "user_id", "total_amount", F.col("order_date").alias("day")
         )
-        self.user_days.write_batch(new_days, batch_id)
-        self.orders.write_batch(new_orders, batch_id)
+        self.user_days.write_batch(new_days, batch_id, USER_DAY_SCHEMA)
+        self.orders.write_batch(new_orders, batch_id, ORDER_SCHEMA)
 
-        # The days this batch touches are the day folders it just wrote: no
-        # second pass over the input, and reads of the day-partitioned state
-        # open only those folders.
+        # The days this batch touches are the day folders it just rewrote;
+        # they now hold the complete state of those days.
         touched = sorted(set(self.user_days.batch_partitions(batch_id)) | set(self.orders.batch_partitions(batch_id)))
         active = (
-            self.user_days.read(USER_DAY_SCHEMA, partitions=touched)
+            self.user_days.read(USER_DAY_SCHEMA, touched)
             .groupBy("day")
             .agg(*kpi_row(active_users=F.count(F.lit(1))))
         )
         sold = (
-            self.orders.read(ORDER_SCHEMA, partitions=touched)
+            self.orders.read(ORDER_SCHEMA, touched)
             .groupBy("day")
             .agg(*kpi_row(
                 orders=F.count(F.lit(1)),
@@ -95,8 +97,6 @@ class DailyKpiStore:
         ).select("day", *kpi_row(new_users=F.col("new_users")))
         self.daily.write_batch(combine_days(regs, active, sold), batch_id)
         if batch_id % self.compact_every == 0:
-            self.user_days.compact(USER_DAY_SCHEMA)
-            self.orders.compact(ORDER_SCHEMA)
             self.daily.compact(DAILY_SCHEMA)
         return True
 

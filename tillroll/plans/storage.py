@@ -249,3 +249,98 @@ class KeyedTable:
         current = self.read(schema)
         write_attempt(current, self._snapshot_folder(last), self.partition_by)
         return last
+
+
+# Folder name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_spelling(value) -> str:
+    """A partition value as Spark spells it in a folder name (dates as ISO, NULL as the Hive default)."""
+    if value is None:
+        return NULL_PARTITION
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
+class PartitionedState:
+    """A keyed table split by one partition column; each batch rewrites the partitions it touches.
+
+    Batch ``N`` holds, for every partition value its new rows fall in, the
+    complete current rows of that value: the older rows of the value merged
+    with the new ones (per key, the new row wins). Reading a value therefore
+    opens one folder, the one of the latest committed batch that touched it,
+    so read cost follows the values asked for and never the length of the
+    history, and there is nothing to compact. A key must never move between
+    partition values.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.partition = partition
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:012d}"
+
+    def committed(self, before: int | None = None) -> dict[int, str]:
+        """Committed batches (below ``before`` if given) and their folders."""
+        out = {}
+        for name in children(self.spark, self.path, "batch="):
+            batch_id = int(name.split("=", 1)[1])
+            if before is not None and batch_id >= before:
+                continue
+            path = latest_attempt(self.spark, f"{self.path}/{name}")
+            if path is not None:
+                out[batch_id] = path
+        return out
+
+    def has_batch(self, batch_id: int) -> bool:
+        return latest_attempt(self.spark, self._batch_folder(batch_id)) is not None
+
+    def batch_partitions(self, batch_id: int) -> list[str]:
+        """Partition values (folder spelling) that committed batch ``batch_id`` rewrote."""
+        path = latest_attempt(self.spark, self._batch_folder(batch_id))
+        return [] if path is None else partition_values(self.spark, path, self.partition)
+
+    def owners(self, before: int | None = None) -> dict[str, str]:
+        """Per partition value, the folder holding its current rows."""
+        out: dict[str, str] = {}
+        for _, path in sorted(self.committed(before).items()):
+            for value in partition_values(self.spark, path, self.partition):
+                out[value] = f"{path}/{self.partition}={value}"
+        return out
+
+    def read(self, schema: str, values: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
+        """Current rows of ``values`` (folder spelling; all values if None), with the given schema."""
+        owners = self.owners(before)
+        folders = [owners[v] for v in (owners if values is None else values) if v in owners]
+        columns = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        # The folders sit in different batch and attempt folders under one
+        # root; reading from the root as base path turns those into partition
+        # columns too, which the final projection drops.
+        df = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return df.select(*columns)
+
+    def write_batch(self, rows: DataFrame, batch_id: int, schema: str) -> bool:
+        """Merge ``rows`` as batch ``batch_id`` unless that batch is already committed.
+
+        The distinct partition values of the new rows come back to the driver;
+        there is one per value (a day, say), bounded by the calendar and not
+        by the data.
+        """
+        if self.has_batch(batch_id):
+            return False
+        touched = [partition_spelling(r[0]) for r in rows.select(self.partition).distinct().collect()]
+        columns = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
+        old = self.read(schema, touched, before=batch_id).withColumn("_new", F.lit(False))
+        new = rows.select(*columns).withColumn("_new", F.lit(True))
+        both = old.unionByName(new)
+        # Per key, a new row replaces the old one; repeated new rows collapse.
+        newest = F.max("_new").over(Window.partitionBy(*[F.col(k) for k in self.keys]))
+        current = both.withColumn("_newest", newest).where(F.col("_new") == F.col("_newest"))
+        current = current.dropDuplicates(self.keys).select(*columns)
+        write_attempt(current, self._batch_folder(batch_id), [self.partition])
+        return True

@@ -124,6 +124,40 @@ def repeat_rate_by_first_month(spark: SparkSession, source, days: int = 30) -> D
     )
 
 
+def category_cohort_retention(spark: SparkSession, source, days: int = 30) -> DataFrame:
+    """Repeat purchase rate within ``days`` days per category of the first purchase.
+
+    A buyer's first categories are those of the known-product lines of every
+    completed order dated on the first purchase day; a buyer counts once in
+    each of them, and under a NULL category when none of those lines has one,
+    so no first-time buyer is lost. Repeats follow :func:`repeat_purchase_rate`.
+    First-day orders are found by joining on (user, date), which spreads a
+    heavy buyer's orders over many keys, and lines meet them on the unique
+    order key.
+    """
+    t = shop_tables(spark, source)
+    firsts = first_and_repeat_dates(t, days)
+    first_day_orders = completed_buyer_orders(t).select(
+        "order_id", "user_id", F.col("order_date").alias("first_order_date")
+    ).join(firsts.select("user_id", "first_order_date"), ["user_id", "first_order_date"])
+    products = t.products.where(F.col("category").isNotNull()).select("product_id", "category")
+    user_categories = (
+        t.order_items.select("order_id", "product_id")
+        .join(products, "product_id")
+        .join(first_day_orders.select("order_id", "user_id"), "order_id")
+        .select("user_id", "category")
+        .distinct()
+    )
+    tagged = firsts.join(user_categories, "user_id", "left")
+    gap = F.datediff("second_order_date", "first_order_date")
+    return tagged.groupBy(F.col("category").alias("first_category")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count("second_order_date").alias(f"repeated_in_{days}d"),
+        percent(F.count("second_order_date"), F.count(F.lit(1)), 1).alias(f"repeat_purchase_{days}d_percent"),
+        ratio(F.sum(gap), F.count(gap), 1, numerator_scale=0).alias("avg_days_to_repeat"),
+    )
+
+
 def purchase_time_patterns(spark: SparkSession, source) -> DataFrame:
     """Completed orders by ISO weekday of order_date and by hour of order_timestamp (weekday/weekend)."""
     return time_pattern_counts(completed(shop_tables(spark, source))).orderBy("period_type", "time_unit")
@@ -361,6 +395,25 @@ SELECT date_trunc('month', first_order_date)::DATE AS first_month, count(*) AS b
 FROM fr GROUP BY 1
 """
 
+CATEGORY_COHORT_RETENTION_SQL = f"""
+WITH {_FIRST_REPEAT_CTE},
+fo AS (
+  SELECT DISTINCT so.order_id, fr.user_id FROM shop_orders so
+  JOIN fr ON so.user_id = fr.user_id AND so.order_date = fr.first_order_date
+  WHERE so.status = 'completed'
+), uc AS (
+  SELECT DISTINCT fo.user_id, p.category FROM fo
+  JOIN order_items i ON i.order_id = fo.order_id
+  JOIN products p ON p.product_id = i.product_id
+  WHERE p.category IS NOT NULL
+), x AS (SELECT fr.*, uc.category FROM fr LEFT JOIN uc USING (user_id))
+SELECT category AS first_category, count(*) AS buyers, count(second_order_date) AS repeated_in_30d,
+       {exact_percent_sql('count(second_order_date)', 'count(*)', 1)} AS repeat_purchase_30d_percent,
+       {exact_ratio_sql('sum(second_order_date - first_order_date)', 'count(second_order_date)', 1, num_scale=0)}
+         AS avg_days_to_repeat
+FROM x GROUP BY 1
+"""
+
 PURCHASE_TIME_PATTERNS_SQL = """
 WITH c AS (SELECT * FROM shop_orders WHERE status = 'completed')
 SELECT 'day_of_week' AS period_type, isodow(order_date)::INT AS time_unit, count(*) AS orders_count

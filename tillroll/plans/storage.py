@@ -33,7 +33,7 @@ SUCCESS = "_SUCCESS"
 # Version of the stored layouts (attempt folders, batch logs, stream state).
 # Default output folders include it, so a release that changes a layout
 # starts fresh instead of resuming from state it cannot read.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -122,3 +122,15 @@ def test_load_writes_rows_unchanged(spark, data_dir, tmp_path):
         assert counts[name] == df.count()
         written = storage.read_latest(spark, str(tmp_path / name))
         assert written.exceptAll(df).count() == 0 and df.exceptAll(written).count() == 0
+
+
+def test_in_parallel_runs_every_task_and_raises_the_failure():
+    assert storage.in_parallel({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
+    ran = []
+
+    def fail():
+        raise ValueError("boom")
+
+    with pytest.raises(ValueError, match="boom"):
+        storage.in_parallel({"bad": fail, "good": lambda: ran.append(1)})
+    assert ran == [1]

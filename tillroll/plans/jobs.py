@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cohorts, engagement, marketing, monetization, quality, segmentation
 from tillroll.operators.orders import analysis_date
-from tillroll.plans.storage import KeyedTable, latest_attempt, output_root, read_latest, write_attempt
+from tillroll.plans.storage import (
+    KeyedTable,
+    in_parallel,
+    latest_attempt,
+    output_root,
+    read_latest,
+    write_attempt,
+)
 from tillroll.sources.tables import (
     TABLE_KEYS,
     TABLE_SCHEMAS,
@@ -70,16 +77,23 @@ def load_shop_model(spark: SparkSession, source: str, location: str | None = Non
     """
     root = output_root(spark, "model", source, location)
     tables = {name: read_table(spark, source, name) for name in TABLE_SCHEMAS}
-    for name, key in TABLE_KEYS.items():
-        row = tables[name].agg(
+
+    def check(name: str, key: str):
+        return lambda: tables[name].agg(
             F.count(F.lit(1)).alias("rows"), F.count(key).alias("filled"), F.count_distinct(key).alias("distinct")
         ).first()
+
+    checks = in_parallel({name: check(name, key) for name, key in TABLE_KEYS.items()})
+    for name, key in TABLE_KEYS.items():
+        row = checks[name]
         if not (row["rows"] == row["filled"] == row["distinct"]):
             raise KeyViolation(
                 f"{name}.{key}: {row['rows'] - row['filled']} NULL keys, "
                 f"{row['filled'] - row['distinct']} repeated keys"
             )
-    written = {name: write_attempt(df, f"{root}/{name}") for name, df in tables.items()}
+    written = in_parallel(
+        {name: (lambda df=df, name=name: write_attempt(df, f"{root}/{name}")) for name, df in tables.items()}
+    )
     return _counts(spark, written, "table_name")
 
 
@@ -92,13 +106,15 @@ def refresh_all_reports(spark: SparkSession, source: str, location: str | None =
     """
     root = output_root(spark, "reports", source, location)
     t = shop_tables(spark, source)
-    written = {}
-    for name, report in REPORTS.items():
-        folder = f"{root}/{name}"
-        path = latest_attempt(spark, folder)
-        if path is None:
-            path = write_attempt(report(spark, t), folder)
-        written[name] = path
+
+    def refresh(name: str, report: Callable[[SparkSession, object], DataFrame]):
+        def run() -> str:
+            folder = f"{root}/{name}"
+            return latest_attempt(spark, folder) or write_attempt(report(spark, t), folder)
+
+        return run
+
+    written = in_parallel({name: refresh(name, report) for name, report in REPORTS.items()})
     return _counts(spark, written, "report_name")
 
 
@@ -127,14 +143,16 @@ def quarantine_bad_rows(spark: SparkSession, source: str, location: str | None =
         "shop_users": t.users.withColumn("reason", F.lit("clean")),
         "products": t.products.withColumn("reason", F.lit("clean")),
     }
-    parts = []
-    for name, df in labelled.items():
-        path = write_attempt(df, f"{root}/{name}", partition_by=["reason"])
-        parts.append(
-            spark.read.parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table_name"), "reason", "rows"
-            )
+    written = in_parallel({
+        name: (lambda df=df, name=name: write_attempt(df, f"{root}/{name}", partition_by=["reason"]))
+        for name, df in labelled.items()
+    })
+    parts = [
+        spark.read.parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "reason", "rows"
         )
+        for name, path in written.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -23,13 +23,17 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
+T = TypeVar("T")
+
 # Version of the stored layouts (attempt folders, batch logs, stream state).
 # Default output folders include it, so a release that changes a layout
 # starts fresh instead of resuming from state it cannot read.
@@ -121,6 +125,24 @@ def write_attempt(df: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return path
 
 
+def in_parallel(tasks: dict[str, Callable[[], T]], workers: int = 4) -> dict[str, T]:
+    """Run independent Spark actions from a few driver threads; returns their results by name.
+
+    Spark runs jobs submitted from different threads side by side, so several
+    small jobs (one per report or table) keep the executors busy instead of
+    queueing one after another. Every task runs to its end; the first failure
+    is raised afterwards.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {name: f.result() for name, f in futures.items()}
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of ``column`` that have a partition folder under ``path``, as written in the folder names."""
     prefix = f"{column}="

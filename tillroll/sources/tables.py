@@ -8,6 +8,8 @@ column pruning and predicate pushdown reach the scan.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,13 +95,16 @@ class ShopTables:
         self.spark = spark
         self.source = source
         self._frames = dict(frames or {})
+        # Jobs may use one binding from several driver threads at once.
+        self._lock = threading.Lock()
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            if self.source is None:
-                raise KeyError(f"table {name} was not given")
-            self._frames[name] = read_table(self.spark, self.source, name)
-        return self._frames[name]
+        with self._lock:
+            if name not in self._frames:
+                if self.source is None:
+                    raise KeyError(f"table {name} was not given")
+                self._frames[name] = read_table(self.spark, self.source, name)
+            return self._frames[name]
 
     campaigns = property(lambda self: self.table("campaigns"))
     users = property(lambda self: self.table("shop_users"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import is_completed
 from tillroll.operators.kpis import KPI_COLUMNS, combine_days, kpi_row
-from tillroll.plans.storage import KeyedTable, PartitionedState
+from tillroll.plans.storage import KeyedTable, PartitionedState, in_parallel
 
 USER_DAY_SCHEMA = "user_id BIGINT, day DATE"
 ORDER_SCHEMA = "order_id BIGINT, user_id BIGINT, total_amount DECIMAL(18,2), day DATE"
@@ -72,8 +72,11 @@ class DailyKpiStore:
         new_orders = orders.where(is_completed() & F.col("order_date").isNotNull()).select(
             "order_id", "user_id", "total_amount", F.col("order_date").alias("day")
         )
-        self.user_days.write_batch(new_days, batch_id, USER_DAY_SCHEMA)
-        self.orders.write_batch(new_orders, batch_id, ORDER_SCHEMA)
+        # The two state tables are independent; their writes run side by side.
+        in_parallel({
+            "user_days": lambda: self.user_days.write_batch(new_days, batch_id, USER_DAY_SCHEMA),
+            "orders": lambda: self.orders.write_batch(new_orders, batch_id, ORDER_SCHEMA),
+        })
 
         # The days this batch touches are the day folders it just rewrote;
         # they now hold the complete state of those days.

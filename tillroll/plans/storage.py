@@ -301,35 +301,43 @@ class PartitionedState:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.partition = partition
+        # A committed batch never changes (its batch id is never written
+        # again), so its folder and partition values are listed once.
+        self._known: dict[int, tuple[str, list[str]]] = {}
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
 
-    def committed(self, before: int | None = None) -> dict[int, str]:
-        """Committed batches (below ``before`` if given) and their folders."""
-        out = {}
+    def _scan(self) -> dict[int, tuple[str, list[str]]]:
+        """Committed batches with their folder and partition values; one root listing plus new batches."""
         for name in children(self.spark, self.path, "batch="):
             batch_id = int(name.split("=", 1)[1])
-            if before is not None and batch_id >= before:
+            if batch_id in self._known:
                 continue
             path = latest_attempt(self.spark, f"{self.path}/{name}")
             if path is not None:
-                out[batch_id] = path
-        return out
+                self._known[batch_id] = (path, partition_values(self.spark, path, self.partition))
+        return self._known
+
+    def committed(self, before: int | None = None) -> dict[int, str]:
+        """Committed batches (below ``before`` if given) and their folders."""
+        return {b: path for b, (path, _) in self._scan().items() if before is None or b < before}
 
     def has_batch(self, batch_id: int) -> bool:
         return latest_attempt(self.spark, self._batch_folder(batch_id)) is not None
 
     def batch_partitions(self, batch_id: int) -> list[str]:
         """Partition values (folder spelling) that committed batch ``batch_id`` rewrote."""
-        path = latest_attempt(self.spark, self._batch_folder(batch_id))
-        return [] if path is None else partition_values(self.spark, path, self.partition)
+        found = self._scan().get(batch_id)
+        return [] if found is None else list(found[1])
 
     def owners(self, before: int | None = None) -> dict[str, str]:
         """Per partition value, the folder holding its current rows."""
         out: dict[str, str] = {}
-        for _, path in sorted(self.committed(before).items()):
-            for value in partition_values(self.spark, path, self.partition):
+        for batch_id, (path, values) in sorted(self._scan().items()):
+            if before is not None and batch_id >= before:
+                continue
+            for value in values:
                 out[value] = f"{path}/{self.partition}={value}"
         return out
 

@@ -167,6 +167,9 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        # Committed batch and snapshot folders never change, so each is
+        # resolved once; later reads only list the table root.
+        self._resolved: dict[str, str] = {}
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
@@ -174,10 +177,19 @@ class KeyedTable:
     def _snapshot_folder(self, batch_id: int) -> str:
         return f"{self.path}/snapshot={batch_id:012d}"
 
+    def _attempt(self, folder: str) -> str | None:
+        """Committed attempt of a batch or snapshot folder, remembered once found."""
+        if folder not in self._resolved:
+            path = latest_attempt(self.spark, folder)
+            if path is None:
+                return None
+            self._resolved[folder] = path
+        return self._resolved[folder]
+
     def _committed(self, prefix: str) -> list[int]:
         out = []
         for name in children(self.spark, self.path, prefix):
-            if latest_attempt(self.spark, f"{self.path}/{name}") is not None:
+            if self._attempt(f"{self.path}/{name}") is not None:
                 out.append(int(name.split("=", 1)[1]))
         return out
 
@@ -189,7 +201,7 @@ class KeyedTable:
         return max(done) if done else None
 
     def has_batch(self, batch_id: int) -> bool:
-        return latest_attempt(self.spark, self._batch_folder(batch_id)) is not None
+        return self._attempt(self._batch_folder(batch_id)) is not None
 
     def next_batch_id(self) -> int:
         done = self.committed_batches()
@@ -205,15 +217,15 @@ class KeyedTable:
     def _paths(self) -> list[tuple[int, str]]:
         """(batch id, committed folder) of the latest snapshot and every later batch."""
         snap = self.latest_snapshot()
-        paths = [(snap, latest_attempt(self.spark, self._snapshot_folder(snap)))] if snap is not None else []
+        paths = [(snap, self._attempt(self._snapshot_folder(snap)))] if snap is not None else []
         for b in self.committed_batches():
             if snap is None or b > snap:
-                paths.append((b, latest_attempt(self.spark, self._batch_folder(b))))
+                paths.append((b, self._attempt(self._batch_folder(b))))
         return paths
 
     def batch_partitions(self, batch_id: int) -> list[str]:
         """Partition values (folder spelling) that committed batch ``batch_id`` wrote."""
-        path = latest_attempt(self.spark, self._batch_folder(batch_id))
+        path = self._attempt(self._batch_folder(batch_id))
         if path is None or not self.partition_by:
             return []
         return partition_values(self.spark, path, self.partition_by[0])

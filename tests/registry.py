@@ -37,6 +37,7 @@ PURE = {
         monetization.repeat_rate_by_first_month, monetization.REPEAT_RATE_BY_FIRST_MONTH_SQL),
     "category_cohort_retention": (
         monetization.category_cohort_retention, monetization.CATEGORY_COHORT_RETENTION_SQL),
+    "basket_size_mix": (monetization.basket_size_mix, monetization.BASKET_SIZE_MIX_SQL),
     "purchase_time_patterns": (monetization.purchase_time_patterns, monetization.PURCHASE_TIME_PATTERNS_SQL),
     "weekday_hour_heatmap": (monetization.weekday_hour_heatmap, monetization.WEEKDAY_HOUR_HEATMAP_SQL),
     "aov_by_month": (monetization.aov_by_month, monetization.AOV_BY_MONTH_SQL),

@@ -158,6 +158,30 @@ def category_cohort_retention(spark: SparkSession, source, days: int = 30) -> Da
     )
 
 
+def basket_size_mix(spark: SparkSession, source) -> DataFrame:
+    """Completed orders per month of order_date by number of order lines, with each size's share of the month.
+
+    Every line of the order counts, repeated lines and lines of unknown
+    products included; an order without lines has size 0, so the sizes of a
+    month add up to all its completed, dated orders. Lines are counted per
+    order with a partial aggregate before they meet the order headers on the
+    unique order key, so one very large order costs no skewed join. The share
+    uses a window over the few (month, size) rows of each month.
+    """
+    t = shop_tables(spark, source)
+    lines = t.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
+    dated = completed(t).where(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    sized = dated.join(lines, "order_id", "left").select(
+        month_start(F.col("order_date")).alias("month"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines_per_order"),
+    )
+    counted = sized.groupBy("month", "lines_per_order").agg(F.count(F.lit(1)).alias("orders"))
+    month_total = F.sum("orders").over(Window.partitionBy("month"))
+    return counted.select(
+        "month", "lines_per_order", "orders", percent(F.col("orders"), month_total, 2).alias("orders_share_pct")
+    )
+
+
 def purchase_time_patterns(spark: SparkSession, source) -> DataFrame:
     """Completed orders by ISO weekday of order_date and by hour of order_timestamp (weekday/weekend)."""
     return time_pattern_counts(completed(shop_tables(spark, source))).orderBy("period_type", "time_unit")
@@ -414,6 +438,19 @@ SELECT category AS first_category, count(*) AS buyers, count(second_order_date)
 FROM x GROUP BY 1
 """
 
+BASKET_SIZE_MIX_SQL = f"""
+WITH c AS (
+  SELECT order_id, order_date FROM shop_orders WHERE status = 'completed' AND order_date IS NOT NULL
+), l AS (SELECT order_id, count(*) AS n FROM order_items GROUP BY 1),
+x AS (
+  SELECT date_trunc('month', c.order_date)::DATE AS month, coalesce(l.n, 0)::BIGINT AS lines_per_order
+  FROM c LEFT JOIN l USING (order_id)
+), g AS (SELECT month, lines_per_order, count(*) AS orders FROM x GROUP BY 1, 2)
+SELECT month, lines_per_order, orders,
+       {exact_percent_sql('orders', 'sum(orders) OVER (PARTITION BY month)', 2)} AS orders_share_pct
+FROM g
+"""
+
 PURCHASE_TIME_PATTERNS_SQL = """
 WITH c AS (SELECT * FROM shop_orders WHERE status = 'completed')
 SELECT 'day_of_week' AS period_type, isodow(order_date)::INT AS time_unit, count(*) AS orders_count

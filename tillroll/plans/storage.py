@@ -56,6 +56,18 @@ def work_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the shared checkpoint folder, with its lineage cut.
+
+    For derived tables that several passes read, such as model features that
+    each pipeline stage scans and that are scored again afterwards: the joins
+    behind them run once, and a lost executor costs a re-read of the stored
+    table rather than a recomputation.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def source_key(source: str) -> str:
     """Short, stable folder name for an input location."""
     tail = re.sub(r"[^A-Za-z0-9_.-]", "_", source.rstrip("/").split("/")[-1])[:40]

@@ -134,3 +134,10 @@ def test_in_parallel_runs_every_task_and_raises_the_failure():
     with pytest.raises(ValueError, match="boom"):
         storage.in_parallel({"bad": fail, "good": lambda: ran.append(1)})
     assert ran == [1]
+
+
+def test_checkpointed_keeps_rows_and_cuts_lineage(spark):
+    df = spark.range(10).join(spark.range(5), "id").withColumn("twice", F.col("id") * 2)
+    stored = storage.checkpointed(df)
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in df.collect())
+    assert "Join" not in stored._jdf.queryExecution().analyzed().toString()

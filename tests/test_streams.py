@@ -92,3 +92,20 @@ def test_partitioned_state_rewrites_only_touched_partitions(spark, tmp_path):
     assert sorted(tuple(r) for r in state.read(schema, ["1"]).collect()) == [(2, 20, 1)]
     assert sorted(tuple(r) for r in state.read(schema, ["0"], before=2).collect()) == [(1, 10, 0)]
     assert state.read(schema, ["7"]).count() == 0
+
+
+def test_cached_listings_still_see_batches_committed_elsewhere(spark, tmp_path):
+    schema = "k int, v int, p int"
+    reader = PartitionedState(spark, f"{tmp_path}/state", ["k"], "p")
+    writer = PartitionedState(spark, f"{tmp_path}/state", ["k"], "p")
+    writer.write_batch(spark.createDataFrame([(1, 10, 0)], schema), 1, schema)
+    assert sorted(tuple(r) for r in reader.read(schema).collect()) == [(1, 10, 0)]
+    writer.write_batch(spark.createDataFrame([(1, 11, 0)], schema), 2, schema)
+    assert sorted(tuple(r) for r in reader.read(schema).collect()) == [(1, 11, 0)]
+
+    log_reader = KeyedTable(spark, f"{tmp_path}/log", ["k"])
+    log_writer = KeyedTable(spark, f"{tmp_path}/log", ["k"])
+    log_writer.write_batch(spark.createDataFrame([(1, 10)], "k int, v int"), 0)
+    assert log_reader.committed_batches() == [0]
+    log_writer.write_batch(spark.createDataFrame([(1, 12)], "k int, v int"), 1)
+    assert [tuple(r) for r in log_reader.read("k int, v int").collect()] == [(1, 12)]

@@ -123,6 +123,12 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), np.arange(n) + size <= row_end
 
 
+def ordered_hash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash, which depends on their order, for each stretch of words that begins at an index in ``first``."""
+    place = np.arange(len(hashes)) - np.repeat(first, np.diff(np.append(first, len(hashes))))
+    return np.add.reduceat(hashes * _power_tables(int(place.max()) + 1)[0][place], first)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``max_bytes`` at most; a longer text stands alone."""
     for batch in batches:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
+
+import numpy as np
 
 # Unicode white space, without the ASCII separators 0x1C-0x1F that Python's \s adds.
 _SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -43,6 +44,21 @@ class UnitSplitter:
         return out
 
 
-def unseen(units: Iterable[str], known: dict[str, int]) -> list[str]:
-    """The distinct units that ``known`` lacks, in a stable order."""
-    return [u for u in dict.fromkeys(units) if u not in known]
+class UnitCodes(dict):
+    """Numbers distinct units: those of ``first``, then others as they are looked up; ``new`` collects those not yet taken."""
+
+    def __init__(self, first: list[str]):
+        super().__init__({unit: i for i, unit in enumerate(first)})
+        self.new: list[str] = []
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = code = len(self)
+        self.new.append(unit)
+        return code
+
+    def take_new(self) -> list[str]:
+        new, self.new = self.new, []
+        return new
+
+    def of(self, units: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, units), np.int64, len(units))

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.pretokens import UnitSplitter, unseen, vocabulary_text
+from tillroll.llm.pretokens import UnitCodes, UnitSplitter, vocabulary_text
 from tillroll.llm.words import small_batches
 
 # The vocabulary's split pattern: contractions, letters, digits, other signs, white space.
@@ -88,28 +88,26 @@ class TokenCounter:
     def __init__(self, vocabulary: str):
         self.units, self.table = UnitSplitter(vocabulary), MergeTable(vocabulary)
         self.split = regex.compile(_PATTERN).findall
-        self.known: dict[str, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes = UnitCodes(self.units.added)
+        self.tokens = np.ones(len(self.units.added), np.int64)
 
     def _learn(self, units: list[str]) -> None:
-        pieces, owner = [], []
-        for i, unit in enumerate(units):
-            found = [unit] if unit in self.units.added else self.split(unit)
-            pieces += found
-            owner += [i] * len(found)
-        marks = np.array([p in self.units.added for p in pieces], bool)
-        counts = np.where(marks, 1, self.table.counts([p.encode() for p in pieces]))
-        self.known.update(zip(units, np.bincount(owner, counts, len(units)).astype(int).tolist(), strict=True))
+        split = [self.split(u) for u in units]
+        counts = self.table.counts([piece.encode() for pieces in split for piece in pieces])
+        self.tokens = np.r_[self.tokens, np.add.reduceat(counts, np.cumsum([0, *map(len, split[:-1])]))]
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
+        if len(self.codes) > _REMEMBERED:
+            self._forget()
         split = [self.units(t) for t in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        flat = [u for units in split for u in units]
-        if new := unseen(flat, self.known):
+        unit = self.codes.of([u for units in split for u in units])
+        if new := self.codes.take_new():
             self._learn(new)
-        ends = np.cumsum([0, *map(len, split)])
-        total = np.concatenate([[0], np.cumsum(np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat)))])
-        return total[ends[1:]] - total[ends[:-1]]
+        total = np.concatenate([[0], np.cumsum(self.tokens[unit])])
+        return np.diff(total[np.cumsum([0, *map(len, split)])])
 
 
 def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +31,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.pretokens import UnitSplitter, unseen, vocabulary_text
+from tillroll.llm.pretokens import UnitCodes, UnitSplitter, vocabulary_text
 from tillroll.llm.words import small_batches
 from tillroll.plans.storage import work_dir
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-_REMEMBERED = 400_000
+_REMEMBERED = 800_000
+_JOINED = 50
 
 
 class UnitEncoder:
-    """Token ids of texts from the ``tokenizers`` library, which sees each distinct unit once per task."""
+    """Token ids of texts from the ``tokenizers`` library, which sees each distinct unit once."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -51,26 +53,40 @@ class UnitEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        added = self.units.added
+        self.codes = UnitCodes(added)
+        self.ids = np.array([self.library.token_to_id(x) for x in added], np.uint32)
+        self.starts, self.sizes = np.arange(len(added)), np.ones(len(added), np.int64)
+
+    def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``units`` in a row and the number per unit.
+
+        Units are joined by an added token, at which the library always
+        splits: one call returns many units, and the token's id parts them.
+        """
+        if not self.units.added:
+            found = [e.ids for e in self.library.encode_batch_fast(units, add_special_tokens=False)]
+            return np.array([i for ids in found for i in ids], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+        mark = self.units.added[0]
+        texts = [mark.join(units[i : i + _JOINED]) + mark for i in range(0, len(units), _JOINED)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.library.token_to_id(mark))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _learn(self, units: list[str]) -> None:
-        found = [e.ids for e in self.library.encode_batch_fast(units, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(units, range(len(self.sizes), len(self.sizes) + len(units)), strict=True))
+        ids, sizes = self._encode_units(units)
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
         self.sizes = np.r_[self.sizes, sizes]
-        self.ids = np.r_[self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))]
+        self.ids = np.r_[self.ids, ids]
 
     def __call__(self, texts: list[str | None], end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the number of ids per text; ``end_id`` closes every text."""
-        if len(self.known) > _REMEMBERED:
+        if len(self.codes) > _REMEMBERED:
             self._forget()
         split = [self.units(t) for t in texts]
-        flat = [u for units in split for u in units]
-        if new := unseen(flat, self.known):
+        unit = self.codes.of([u for units in split for u in units])
+        if new := self.codes.take_new():
             self._learn(new)
-        unit = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         sizes = self.sizes[unit]
         ends = np.cumsum(sizes)
         at = np.arange(int(sizes.sum())) + np.repeat(self.starts[unit] - (ends - sizes), sizes)
@@ -83,6 +99,12 @@ class UnitEncoder:
         return ids, lengths
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> UnitEncoder:
+    """One encoder per Python worker, so that later tasks profit from the units of earlier ones."""
+    return UnitEncoder(vocabulary)
+
+
 def to_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
     """Transpose unsigned 32-bit ids into compressed planes of 1 or 8 bits per id, lowest first."""
     raw = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4).T
@@ -134,7 +156,7 @@ def write_token_files(
     arrow = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("blocks", pa.list_(block))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = UnitEncoder(rules.value)
+        encoder = worker_encoder(rules.value)
         number, first, held = 0, 0, 0
         doc_ids, lengths, parts = [], [], []
         for batch in small_batches(batches, "text", 1 << 20):

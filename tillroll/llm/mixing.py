@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans.storage import checkpointed
+
 # One inversion covers means up to this; a larger mean is a sum of several independent draws.
 _LARGEST_MEAN = 16.0
+_BROADCAST_SOURCES = 100_000
 
 
 def _uniform(*key: Column) -> Column:
@@ -51,11 +54,11 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, exponent
     else:
         wanted = weights.groupBy(F.col("source").alias("_source")).agg(F.sum("weight").cast("double").alias("weight"))
         weighed = sizes.join(wanted, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source").fillna(0.0, ["weight"])
-    total = weighed.agg(F.sum("size").alias("all_size"), F.sum(F.when(F.col("size") > 0, F.col("weight"))).alias("all_weight"))
-    share = F.try_divide("weight", "all_weight")
-    rate = F.when(F.col("size") > 0, F.coalesce(share * F.col("all_size") * epochs / F.col("size"), F.lit(0.0))).otherwise(1.0)
-    # The totals are a single row.
-    return weighed.crossJoin(total).select("source", rate.alias("rate"))
+    weighed = checkpointed(weighed)
+    all_size, all_weight = weighed.agg(F.sum("size"), F.sum(F.when(F.col("size") > 0, F.col("weight")))).first()
+    share = F.col("weight") / (all_weight or 1.0)
+    rate = F.when(F.col("size") > 0, share * float(all_size or 0) * epochs / F.col("size")).otherwise(1.0)
+    return weighed.select("source", rate.alias("rate"))
 
 
 def mix_sources(
@@ -76,6 +79,9 @@ def mix_sources(
     times. Null texts have size 0 but are drawn at their source's rate.
     """
     rates = repetition_rates(docs, weights, exponent, epochs, source_col, text_col).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    # The rates of a few sources go to every task; those of millions, such as hosts, are shuffled.
+    if rates.count() <= _BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
     drawn = docs.join(rates, docs[source_col].eqNullSafe(F.col("_source"))).where("_rate > 0")
     key = F.lit(seed), docs[id_col], docs[text_col]
     draws = F.ceil(F.col("_rate") / _LARGEST_MEAN).cast("int")

@@ -11,13 +11,15 @@ Fitting uses a sample of bounded size; every document is scored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.storage import checkpointed
+from tillroll.plans.storage import checkpointed, work_dir
 
 VIEWS = ("text", "page")
 _FACTS = ["_lang", "_source", "_length", "_lines", "_signs", "_variety", "_word_length", "_capitals"]
@@ -110,13 +112,18 @@ def score_quality(
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     known = labels.select(F.col("doc_id").alias("_id"), good.cast("int").alias("_good")).where("_id is not null and _good is not null")
     known = checkpointed(known.groupBy("_id").agg(F.min("_good").alias("_good")))
-    n_docs, n_known = docs.select(id_col).count(), known.count()
-
-    chance = lambda purpose: F.shiftrightunsigned(F.xxhash64(id_col, F.lit(purpose)), 11) * F.lit(2.0**-53)
-    part = F.when(F.col("_good").isNotNull(), max_labelled / max(1, n_known)).otherwise(max_unlabelled / max(1, n_docs - n_known))
-    sample = docs.join(known, docs[id_col] == F.col("_id"), "left").where(chance("sample") < part)
-    sample = sample.withColumn("_aside", chance("calibration") < 0.2)
-    sample = checkpointed(_with_words(sample, text_col).select("_good", "_aside", "_words", text_col, lang_col, source_col))
+    chance = lambda id_, purpose: F.shiftrightunsigned(F.xxhash64(id_, F.lit(purpose)), 11) * F.lit(2.0**-53)
+
+    # The labels of the sample are few whatever the corpus, so they go to the texts.
+    chosen = known.where(chance("_id", "sample") < max_labelled / max(1, known.count()))
+    labelled = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id"))
+    others = docs.where(chance(id_col, "sample") < max_unlabelled / max(1, docs.select(id_col).count()))
+    others = others.join(known, docs[id_col] == F.col("_id"), "left_anti")
+    sample = labelled.unionByName(others, allowMissingColumns=True)
+    sample = sample.withColumn("_aside", chance(id_col, "calibration") < 0.2)
+    folder = f"{work_dir(docs.sparkSession)}/quality-sample-{uuid.uuid4().hex}"
+    sample.select("_good", "_aside", text_col, lang_col, source_col).write.parquet(folder)
+    sample = _with_words(docs.sparkSession.read.parquet(folder), text_col)
     if sample.where("_good is not null").groupBy("_good", "_aside").count().count() < 4:
         return docs.withColumns({"quality_text": F.lit(None).cast("double"), "quality_page": F.lit(None).cast("double"), "quality_score": F.lit(1.0), "accepted": F.lit(True)})
 

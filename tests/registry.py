@@ -11,6 +11,9 @@ PURE = {
     "campaign_conversion": (marketing.campaign_conversion, marketing.CAMPAIGN_CONVERSION_SQL),
     "campaign_scorecard": (marketing.campaign_scorecard, marketing.CAMPAIGN_SCORECARD_SQL),
     "campaign_romi_horizons": (marketing.campaign_romi_horizons, marketing.CAMPAIGN_ROMI_HORIZONS_SQL),
+    "campaign_category_margin": (marketing.campaign_category_margin, marketing.CAMPAIGN_CATEGORY_MARGIN_SQL),
+    "campaign_weekly_ltv_curve": (marketing.campaign_weekly_ltv_curve, marketing.CAMPAIGN_WEEKLY_LTV_CURVE_SQL),
+    "days_between_purchases": (monetization.days_between_purchases, monetization.DAYS_BETWEEN_PURCHASES_SQL),
     "campaign_acquisitions": (marketing.campaign_acquisitions, marketing.CAMPAIGN_ACQUISITIONS_SQL),
     "signup_window_value": (marketing.signup_window_value, marketing.SIGNUP_WINDOW_VALUE_SQL),
     "campaign_gross_profit": (marketing.campaign_gross_profit, marketing.CAMPAIGN_GROSS_PROFIT_SQL),

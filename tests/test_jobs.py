@@ -7,49 +7,49 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from shop import D, write_shop
+from shop import D, money, order, write_shop
 from tillroll.operators import kpis, marketing, segmentation
 from tillroll.plans import jobs, storage
 from tillroll.plans.incremental import DailyKpiStore
 from tillroll.sources.tables import TABLE_SCHEMAS, SchemaMismatch, read_table_with_row_ids, shop_tables
 
 
-def attempts(folder):
-    return sorted(n for n in os.listdir(folder) if n.startswith("attempt="))
-
-
-def test_refresh_resumes_and_skips_finished_reports(spark, data_dir, tmp_path):
-    src = f"{data_dir}/sf0.001"
+def test_refresh_keeps_finished_reports_and_follows_the_input(spark, tmp_path):
+    day = D(2024, 1, 10)
+    src = write_shop(spark, tmp_path / "src", campaigns=[(1, "a", money(10))], shop_users=[(1, day, 1)],
+                     shop_orders=[order(1, 1, day, 5)])
     out = tmp_path / "reports"
-    done = storage.write_attempt(marketing.campaign_cac(spark, src), f"{out}/campaign_cac")
-    partial = out / "campaign_ltv" / "attempt=00000000000000000001-stopped"
-    partial.mkdir(parents=True)
-    (partial / "part-00000.parquet").write_bytes(b"not finished")
-
     first = {r.report_name: r.row_count for r in jobs.refresh_all_reports(spark, src, str(out)).collect()}
     assert len(first) == 13
-    assert storage.latest_attempt(spark, f"{out}/campaign_cac") == done
-    assert storage.latest_attempt(spark, f"{out}/campaign_ltv") != str(partial)
     for name, report in jobs.REPORTS.items():
         assert first[name] == report(spark, src).count(), name
 
-    before = {name: attempts(out / name) for name in jobs.REPORTS}
+    # A stop leaves reports unwritten: they are computed again, finished ones are not.
+    (inputs,) = out.iterdir()
+    shutil.rmtree(inputs / "campaign_ltv")
+    times = {p.name: p.stat().st_mtime_ns for p in inputs.iterdir() if not p.name.startswith("_")}
     again = {r.report_name: r.row_count for r in jobs.refresh_all_reports(spark, src, str(out)).collect()}
     assert again == first
-    assert {name: attempts(out / name) for name in jobs.REPORTS} == before
+    assert times == {p.name: p.stat().st_mtime_ns for p in inputs.iterdir() if p.name in times}
+
+    users = spark.createDataFrame([(2, day, 2)], "user_id bigint, registration_date date, campaign_id bigint")
+    users.write.mode("append").parquet(f"{src}/shop_users.parquet")
+    campaigns = spark.createDataFrame([(2, "b", money(1))], "campaign_id bigint, campaign_name string, spent decimal(18,2)")
+    campaigns.write.mode("append").parquet(f"{src}/campaigns.parquet")
+    changed = {r.report_name: r.row_count for r in jobs.refresh_all_reports(spark, src, str(out)).collect()}
+    assert first["campaign_ltv"] == 1 and changed["campaign_ltv"] == 2
 
 
 def test_segment_export_rerun_replaces(spark, data_dir, tmp_path):
     src = f"{data_dir}/sf0.001"
-    first = jobs.segment_membership_export(spark, src, location=str(tmp_path))
-    second = jobs.segment_membership_export(spark, src, location=str(tmp_path))
     expected = segmentation.user_segments(spark, src).select(
         "user_id", "segment", "recency_days", "frequency", "monetary").collect()
-    assert_same_rows(first.collect(), expected)
-    assert_same_rows(second.collect(), expected)
+    for _ in range(2):
+        assert_same_rows(jobs.segment_membership_export(spark, src, location=str(tmp_path)).collect(), expected)
+        plain = spark.read.parquet(str(tmp_path)).select("user_id", "segment", "recency_days", "frequency", "monetary")
+        assert_same_rows(plain.collect(), expected)
     (folder,) = [p for p in tmp_path.iterdir() if p.name.startswith("as_of=")]
-    latest = storage.latest_attempt(spark, str(folder))
-    segments = {p.name for p in os.scandir(latest.replace("file:", "")) if p.name.startswith("segment=")}
+    segments = {p.name for p in os.scandir(folder) if p.name.startswith("segment=")}
     assert segments == {f"segment={r.segment}" for r in expected}
 
 
@@ -58,6 +58,8 @@ def test_session_merge_is_idempotent(spark, data_dir, tmp_path):
     first = jobs.session_dedup_merge(spark, src, str(tmp_path)).collect()
     second = jobs.session_dedup_merge(spark, src, str(tmp_path)).collect()
     assert_same_rows(first, second)
+    table = storage.KeyedTable(spark, f"{tmp_path}/table", ["session_id"])
+    assert table.committed_batches() == [0]
     assert len(first) == shop_tables(spark, src).sessions.select("session_id").distinct().count()
 
 
@@ -120,10 +122,28 @@ def test_load_writes_rows_unchanged(spark, data_dir, tmp_path):
     counts = {r.table_name: r.row_count for r in jobs.load_shop_model(spark, src, str(tmp_path)).collect()}
     for name, df in shop_tables(spark, src).by_name().items():
         assert counts[name] == df.count()
-        written = storage.read_latest(spark, str(tmp_path / name))
+        written = spark.read.parquet(str(tmp_path / f"{name}.parquet"))
         assert written.exceptAll(df).count() == 0 and df.exceptAll(written).count() == 0
 
 
+def test_loaded_model_is_a_source_and_reloads_in_place(spark, data_dir, tmp_path):
+    src = f"{data_dir}/sf0.001"
+    for _ in range(2):
+        jobs.load_shop_model(spark, src, str(tmp_path))
+    assert_same_rows(marketing.campaign_scorecard(spark, str(tmp_path)).collect(), marketing.campaign_scorecard(spark, src).collect())
+
+
+@pytest.mark.parametrize("columns", ["product_id, category", "product_id, category, cost, 1 AS extra",
+                                     "product_id, category, CAST(cost AS double) AS cost"])
+def test_load_rejects_one_differing_file(spark, tmp_path, columns):
+    src = write_shop(spark, tmp_path / "src", products=[(1, "a", money(2))])
+    products = spark.createDataFrame([(2, "b", money(3))], "product_id bigint, category string, cost decimal(18,2)")
+    products.selectExpr(*columns.split(", ")).write.mode("append").parquet(f"{src}/products.parquet")
+    with pytest.raises(SchemaMismatch):
+        jobs.load_shop_model(spark, src, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_in_parallel_runs_every_task_and_raises_the_failure():
     assert storage.in_parallel({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
     ran = []

@@ -1,11 +1,15 @@
 """Estimates and models: checked against brute force and held-out data."""
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from shop import order, session, write_shop
 from tillroll.operators import engagement, monetization, scoring, segmentation
+from tillroll.operators.orders import analysis_date
 from tillroll.sources.tables import shop_tables
 
 
@@ -84,8 +88,28 @@ def test_propensity_is_calibrated_on_held_out_users(spark, data_dir):
 def test_scores_are_probabilities_for_every_candidate(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     prop = scoring.first_purchase_propensity(spark, src).collect()
-    assert len(prop) == shop_tables(spark, src).users.where("registration_date IS NOT NULL").count()
+    t = shop_tables(spark, src)
+    first_week_over = F.date_add("registration_date", 6) <= F.lit(analysis_date(t))
+    assert len(prop) == t.users.where(first_week_over).count()
     assert all(0.0 <= r.propensity <= 1.0 for r in prop)
     churn = scoring.churn_risk_scores(spark, src).collect()
     assert all(0.0 <= r.churn_risk <= 1.0 for r in churn)
     assert len(churn) == len({r.user_id for r in churn})
+
+
+def test_churn_scores_are_empty_without_orders(spark, tmp_path):
+    assert scoring.churn_risk_scores(spark, write_shop(spark, tmp_path)).collect() == []
+
+
+def test_propensity_features_end_before_the_label_starts(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    src = write_shop(
+        spark, tmp_path, shop_users=[(u, day, None) for u in (1, 2, 3)],
+        shop_orders=[order(1, 1, day + dt.timedelta(days=3), 5), order(2, 2, day + dt.timedelta(days=7), 5),
+                     order(3, 3, day + dt.timedelta(days=30), 5)],
+        user_sessions=[session(7, 2, dt.datetime(2024, 1, 7, 9)), session(7, 2, dt.datetime(2024, 1, 7, 9)),
+                       session(8, 2, dt.datetime(2024, 1, 8, 9))])
+    rows = {r.user_id: r for r in scoring.signup_features(shop_tables(spark, src)).collect()}
+    # An order in the first week is no outcome to predict, nor is one on day 30.
+    assert {u: r.label for u, r in rows.items()} == {1: 0.0, 2: 1.0, 3: 0.0}
+    assert (rows[2].week_sessions, rows[2].week_days) == (1.0, 1.0)

@@ -4,6 +4,7 @@ Each case writes a tiny shop (made-up rows) and checks the values a careless
 reading would get wrong.
 """
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -276,3 +277,98 @@ def test_reports_are_presented_in_their_order(spark, data_dir, name):
         "cohort_report": lambda r: r.cohort_month,
     }
     assert out == sorted(out, key=keys[name])
+
+
+def test_average_order_value_is_rounded_once(spark, tmp_path):
+    day = D(2024, 1, 2)
+    src = write_shop(
+        spark, tmp_path,
+        products=[(1, "a", money(0))],
+        shop_orders=[order(i, i, day, 1) for i in (1, 2, 3)],
+        order_items=[(1, 1, 1, money("100.49")), (2, 1, 1, money("100.50")), (3, 1, 1, money("100.50"))],
+    )
+    values = {r.metric_type: r.value for r in monetization.category_metrics(spark, src).collect()}
+    # The mean is 100.4967; through 100.50 it would become 101.
+    assert values["aov"] == Decimal("100")
+
+
+def test_mean_of_repeating_fractions_is_exact(spark, tmp_path):
+    start = T(2024, 1, 2, 9)
+    visits = [(user, 12) for user in (1, 2, 3)] + [(4, 4)]
+    src = write_shop(
+        spark, tmp_path,
+        user_sessions=[session(100 * u + i, u, start, pages=int(i == 0)) for u, n in visits for i in range(n)],
+    )
+    # Three users see 1/12 page per session and one sees 1/4: 0.125 on average.
+    assert one(engagement.device_engagement(spark, src)).avg_pages_per_session == Decimal("0.13")
+
+
+def test_payback_reports_the_total_profit_after_later_losses(spark, tmp_path):
+    src = write_shop(
+        spark, tmp_path,
+        campaigns=[(1, "A", money(90))],
+        shop_users=[(1, D(2024, 1, 1), 1)],
+        products=[(1, "a", money(60))],
+        shop_orders=[order(1, 1, D(2024, 1, 5), 1), order(2, 1, D(2024, 1, 9), 1)],
+        order_items=[(1, 1, 0, money(100)), (2, 1, 1, money(0))],
+    )
+    r = one(marketing.campaign_payback_days(spark, src))
+    assert (r.gross_profit, r.payback_days) == (money(40), 4)
+
+
+def test_gaps_between_purchase_dates(spark, tmp_path):
+    days = {1: (1, 1, 4, 34), 2: (2, 5), 3: (9,)}
+    src = write_shop(spark, tmp_path, shop_orders=[
+        order(10 * u + i, u, D(2024, 1, 1) + timedelta(days=d - 1), 1) for u, ds in days.items() for i, d in enumerate(ds)])
+    got = rows(monetization.days_between_purchases(spark, src).orderBy("gap_days"),
+               "gap_days", "gaps", "first_gaps", "share_pct", "cumulative_pct")
+    assert got == [(3, 2, 2, Decimal("66.67"), Decimal("66.67")), (30, 1, 0, Decimal("33.33"), Decimal("100.00"))]
+    assert one(monetization.repeat_purchase_rate(spark, src)).repeated_in_30d == 2
+
+
+def test_margin_per_campaign_and_category(spark, tmp_path):
+    src = write_shop(
+        spark, tmp_path,
+        campaigns=[(1, "A", money(10))],
+        shop_users=[(1, D(2024, 1, 1), 1), (2, D(2024, 1, 1), 2)],
+        products=[(1, "tea", money(4)), (2, "cups", money(9))],
+        shop_orders=[order(1, 1, D(2024, 1, 30), 1), order(2, 1, D(2024, 1, 31), 1), order(3, 2, D(2024, 1, 1), 1)],
+        order_items=[(1, 1, 2, money(10)), (1, 2, 1, money(6)), (1, 99, 1, money(5)), (2, 1, 1, money(50)), (3, 1, 1, None)],
+    )
+    got = {(r.campaign_id, r.category): (r.campaign_name, r.revenue, r.gross_profit, r.margin_pct)
+           for r in marketing.campaign_category_margin(spark, src).collect()}
+    assert got == {
+        (1, "tea"): ("A", money(10), money(2), Decimal("20.0")),
+        (1, "cups"): ("A", money(6), money(-3), Decimal("-50.0")),
+        (1, None): ("A", money(5), money(5), Decimal("100.0")),
+        (2, "tea"): (None, money(0), money(-4), None),
+    }
+
+
+def test_weekly_value_curve_counts_only_finished_weeks(spark, tmp_path):
+    src = write_shop(
+        spark, tmp_path,
+        campaigns=[(1, "A", money(10))],
+        shop_users=[(1, D(2024, 1, 1), 1), (2, D(2024, 1, 8), 1), (3, D(2024, 1, 9), 1)],
+        shop_orders=[order(1, 1, D(2024, 1, 7), 10), order(2, 1, D(2024, 1, 8), 5), order(3, 2, D(2024, 1, 14), 3)],
+    )
+    got = rows(marketing.campaign_weekly_ltv_curve(spark, src).orderBy("week"), "week", "users", "cum_revenue", "cum_ltv")
+    # The last day is 14 January: user 2's first week has just ended, user 3's has not.
+    assert got == [(0, 2, money(13), Decimal("6.50")), (1, 1, money(15), Decimal("15.00"))]
+
+
+@pytest.mark.parametrize("report", [marketing.signup_window_value, marketing.campaign_signup_cohorts, marketing.days_to_first_purchase])
+def test_a_heavy_buyer_joins_users_as_one_row_per_day(spark, tmp_path, report):
+    day = D(2024, 1, 2)
+    src = write_shop(
+        spark, tmp_path,
+        shop_users=[(u, day, 1) for u in range(20)],
+        shop_orders=[order(i, 0 if i % 2 else i % 20, day, 1) for i in range(2000)],
+    )
+    with_orders = report(spark, src)
+    plan = with_orders._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    (scan,) = [i for i, line in enumerate(plan) if "Relation" in line and "order_id" in line]
+    above = [plan[i] for i in range(scan) if all(depth(plan[k]) > depth(plan[i]) for k in range(i + 1, scan + 1))]
+    kinds = [line.lstrip(" :+-").split()[0] for line in above if "Join" in line or "Aggregate" in line]
+    assert kinds[-1] == "Aggregate", "orders must be summed per buyer and day before any join"

@@ -16,8 +16,11 @@ from tillroll.functions.exact import month_start, percent, ratio
 from tillroll.functions.reference_sql import exact_percent_sql, exact_ratio_sql
 from tillroll.sources.tables import ShopTables, shop_tables
 
-# Fraction digits kept for per-user means before they are averaged again.
-PER_USER_SCALE = 9
+# Fraction digits kept for per-user means before they are averaged again, and
+# for that average before its final rounding. The second cut removes what the
+# first one lost, so that a mean of exactly 0.125 is rounded up.
+PER_USER_SCALE = 16
+MEAN_SCALE = 12
 
 
 def user_days(t: ShopTables) -> DataFrame:
@@ -158,7 +161,7 @@ def user_engagement(spark: SparkSession, source) -> DataFrame:
 def device_engagement(spark: SparkSession, source) -> DataFrame:
     """Per primary device: users, their share and unweighted means of per-user behaviour.
 
-    Per-user means are kept at nine fraction digits and summed exactly.
+    Per-user means keep 16 fraction digits and are summed exactly.
     """
     t = shop_tables(spark, source)
     s = PER_USER_SCALE
@@ -180,14 +183,19 @@ def device_engagement(spark: SparkSession, source) -> DataFrame:
         F.sum("time_share").alias("share_total"),
     )
     everyone = F.sum("users_count").over(Window.partitionBy())
+
+    def mean(total: str, users: str, digits: int) -> F.Column:
+        value = ratio(F.col(total), F.col(users), MEAN_SCALE, numerator_scale=s)
+        return F.round(value, digits).cast(f"decimal(38,{digits})")
+
     return per_device.select(
         "device_type",
         "users_count",
         percent(F.col("users_count"), everyone, 2).alias("device_share_percent"),
-        ratio(F.col("pages_total"), F.col("pages_users"), 2, numerator_scale=s).alias("avg_pages_per_session"),
-        ratio(F.col("minutes_total"), F.col("users_count"), 2, numerator_scale=s).alias("avg_session_minutes"),
+        mean("pages_total", "pages_users", 2).alias("avg_pages_per_session"),
+        mean("minutes_total", "users_count", 2).alias("avg_session_minutes"),
         ratio(F.col("sessions_total"), F.col("users_count"), 2, numerator_scale=0).alias("avg_sessions_per_user"),
-        ratio(F.col("share_total"), F.col("users_count"), 1, numerator_scale=s).alias(
+        mean("share_total", "users_count", 1).alias(
             "avg_primary_device_time_share_percent"
         ),
     ).orderBy(F.desc("users_count"))
@@ -330,6 +338,17 @@ SELECT user_id, sum(session_duration_minutes) AS total_minutes,
 FROM user_sessions WHERE session_duration_minutes > 0 GROUP BY user_id
 """
 
+def _fraction(num: str, den: str) -> str:
+    """num / den as a whole number of 1e-16ths, rounded half up."""
+    return f"(2 * CAST({num} AS HUGEINT) * {10**16} + {den}) // (2 * {den})"
+
+
+def _mean(total: str, users: str, digits: int) -> str:
+    """Mean of such numbers, rounded to 12 digits and then half up to ``digits``."""
+    mean = f"((2 * CAST({total} AS HUGEINT) + {users} * {10**4}) // (2 * {users} * {10**4}))"
+    return exact_ratio_sql(mean, str(10**12), digits, num_scale=0)
+
+
 DEVICE_ENGAGEMENT_SQL = f"""
 WITH {_PRIMARY_CTE}, per_user AS (
   SELECT user_id, sum(session_duration_minutes) AS total_minutes,
@@ -338,10 +357,10 @@ WITH {_PRIMARY_CTE}, per_user AS (
   FROM user_sessions WHERE session_duration_minutes > 0 GROUP BY user_id
 ), u AS (
   SELECT p.primary_device,
-         {exact_ratio_sql('e.pages_sum', 'e.pages_rows', 9, num_scale=0)} AS mean_pages,
-         {exact_ratio_sql('e.total_minutes', 'e.n_rows', 9, num_scale=0)} AS mean_minutes,
+         ({_fraction('e.pages_sum', 'e.pages_rows')}) AS mean_pages,
+         ({_fraction('e.total_minutes', 'e.n_rows')}) AS mean_minutes,
          e.sessions,
-         {exact_ratio_sql('100 * p.primary_minutes', 'e.total_minutes', 9, num_scale=0)} AS time_share
+         ({_fraction('100 * p.primary_minutes', 'e.total_minutes')}) AS time_share
   FROM primary_dev p JOIN per_user e USING (user_id)
 ), g AS (
   SELECT primary_device AS device_type, count(*) AS users_count,
@@ -351,10 +370,10 @@ WITH {_PRIMARY_CTE}, per_user AS (
 )
 SELECT device_type, users_count,
        {exact_percent_sql('users_count', 'sum(users_count) OVER ()', 2)} AS device_share_percent,
-       {exact_ratio_sql('pages_total', 'pages_users', 2, num_scale=9)} AS avg_pages_per_session,
-       {exact_ratio_sql('minutes_total', 'users_count', 2, num_scale=9)} AS avg_session_minutes,
+       {_mean('pages_total', 'pages_users', 2)} AS avg_pages_per_session,
+       {_mean('minutes_total', 'users_count', 2)} AS avg_session_minutes,
        {exact_ratio_sql('sessions_total', 'users_count', 2, num_scale=0)} AS avg_sessions_per_user,
-       {exact_ratio_sql('share_total', 'users_count', 1, num_scale=9)} AS avg_primary_device_time_share_percent
+       {_mean('share_total', 'users_count', 1)} AS avg_primary_device_time_share_percent
 FROM g
 """
 

@@ -4,10 +4,11 @@ Acquisition cost (CAC), thirty-day lifetime value (LTV), return on marketing
 investment (ROMI) and conversion, plus side-by-side and multi-horizon views.
 
 A user's sign-up window is ``order_date`` in [registration_date,
-registration_date + days). Orders are matched to users with an inner join
-(orders on the streamed side, so adaptive execution can split a buyer with a
-huge number of orders), reduced to one row per user, and only then attached
-to the user list; users without window orders keep zeros.
+registration_date + days). Order values are reduced to one row per buyer and
+day before they meet the users, so a buyer with a huge number of orders brings
+a row per day to the join, not all orders. Where single orders are needed for
+their lines, the join's result moves on to another key, which lets adaptive
+execution split such a buyer. Users without window orders keep zeros.
 """
 
 from __future__ import annotations
@@ -42,12 +43,27 @@ def window_orders(t: ShopTables, days: int) -> DataFrame:
     ).withColumn("days_since_signup", F.datediff("order_date", "registration_date"))
 
 
+def buyer_days(t: ShopTables) -> DataFrame:
+    """Per buyer and date of their completed orders: ``orders`` and ``amount``."""
+    dated = completed(t).where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+    return dated.groupBy("user_id", "order_date").agg(
+        F.count("order_id").alias("orders"), F.sum("total_amount").cast(MONEY).alias("amount")
+    )
+
+
+def window_value(t: ShopTables, days: int) -> DataFrame:
+    """Per attributed user with completed orders in the sign-up window: their number and revenue."""
+    in_window = buyer_days(t).join(attributed_users(t), "user_id").where(
+        in_signup_window(F.col("order_date"), F.col("registration_date"), days)
+    )
+    return in_window.groupBy("user_id").agg(
+        F.sum("orders").alias("orders_count"), F.sum("amount").cast(MONEY).alias("revenue")
+    )
+
+
 def signup_value(t: ShopTables, days: int = 30) -> DataFrame:
     """Per attributed user: completed orders and revenue in the sign-up window (zeros without)."""
-    per_user = window_orders(t, days).groupBy("user_id").agg(
-        F.count("order_id").alias("orders_count"),
-        F.sum("total_amount").cast(MONEY).alias("revenue"),
-    )
+    per_user = window_value(t, days)
     return attributed_users(t).join(per_user, "user_id", "left").select(
         "user_id",
         "campaign_id",
@@ -231,9 +247,7 @@ def campaign_signup_cohorts(spark: SparkSession, source, days: int = 30) -> Data
     """Per campaign id and registration month: users, window converters and window revenue."""
     t = shop_tables(spark, source)
     users = attributed_users(t).where(F.col("registration_date").isNotNull())
-    per_user = window_orders(t, days).groupBy("user_id").agg(
-        F.sum("total_amount").cast(MONEY).alias("revenue")
-    ).withColumn("converted", F.lit(1))
+    per_user = window_value(t, days).withColumn("converted", F.lit(1))
     joined = users.join(per_user, "user_id", "left")
     return joined.groupBy(
         "campaign_id", F.trunc("registration_date", "month").alias("cohort_month")
@@ -272,9 +286,8 @@ def days_to_first_purchase(spark: SparkSession, source) -> DataFrame:
     users = t.users.where(F.col("registration_date").isNotNull()).select(
         "user_id", "campaign_id", "registration_date"
     )
-    orders = completed(t).select("user_id", "order_date")
     first = (
-        orders.join(users.select("user_id", "registration_date"), "user_id")
+        buyer_days(t).select("user_id", "order_date").join(users.select("user_id", "registration_date"), "user_id")
         .where(F.col("order_date") >= F.col("registration_date"))
         .groupBy("user_id")
         .agg(F.min("order_date").alias("first_purchase"))
@@ -314,12 +327,13 @@ def campaign_payback_days(spark: SparkSession, source) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     spenders = t.campaigns.where(F.col("spent") > 0).select("campaign_id", "campaign_name", "spent")
+    # Later losses can take the running profit below its peak again.
     cumulative = daily.withColumn("cum_profit", F.sum("profit").over(running)).join(
         spenders.select("campaign_id", "spent"), "campaign_id"
     )
     per_campaign = cumulative.groupBy("campaign_id").agg(
         F.min(F.when(F.col("cum_profit") >= F.col("spent"), F.col("order_date"))).alias("paid_back_on"),
-        F.max("cum_profit").cast(MONEY).alias("gross_profit"),
+        F.sum("profit").cast(MONEY).alias("gross_profit"),
     )
     starts = users.groupBy("campaign_id").agg(F.min("registration_date").alias("first_signup"))
     return (
@@ -336,6 +350,60 @@ def campaign_payback_days(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def campaign_category_margin(spark: SparkSession, source, days: int = 30) -> DataFrame:
+    """Revenue, gross profit and margin per campaign id and product category in users' sign-up window.
+
+    Shows which goods make a campaign unprofitable, such as deep discounts in
+    one category. Lines of unknown products and of products without a
+    category form category NULL.
+    """
+    t = shop_tables(spark, source)
+    orders = window_orders(t, days).select("order_id", "campaign_id")
+    lines = t.order_items.select("order_id", "product_id", "quantity", "total_price").join(orders, "order_id")
+    priced = lines.join(t.products.select("product_id", "category", "cost"), "product_id", "left")
+    per_category = priced.groupBy("campaign_id", "category").agg(
+        money_or_zero(F.sum("total_price")).alias("revenue"), F.sum(line_profit()).cast(MONEY).alias("gross_profit")
+    )
+    names = t.campaigns.select("campaign_id", "campaign_name")
+    return per_category.join(names, "campaign_id", "left").select(
+        "campaign_id", "campaign_name", "category", "revenue", "gross_profit",
+        ratio(100 * F.col("gross_profit"), F.col("revenue"), 1, denominator_scale=2).alias("margin_pct"),
+    )
+
+
+def campaign_weekly_ltv_curve(spark: SparkSession, source) -> DataFrame:
+    """Cumulative completed revenue per user by campaign id and week since registration.
+
+    A user counts in a week once that week has ended by the latest completed
+    order date, so recent sign-ups do not flatten the curve. Users and revenue
+    are first summed per campaign and registration date; the weeks are then
+    laid out per date, whose number the calendar bounds.
+    """
+    t = shop_tables(spark, source)
+    last_day = completed(t).agg(F.max("order_date")).first()[0]
+    last = F.lit(last_day).cast("date")
+    users = attributed_users(t).where(F.col("registration_date").isNotNull())
+    full_weeks = F.floor((F.datediff(last, "registration_date") + 1) / 7).cast("int")
+    signups = users.groupBy("campaign_id", "registration_date").agg(F.count("user_id").alias("users"))
+    signups = signups.withColumn("weeks", full_weeks).where("weeks > 0")
+    laid_out = signups.select("campaign_id", "users", F.explode(F.sequence(F.lit(0), F.col("weeks") - 1)).alias("week"))
+    sizes = laid_out.groupBy("campaign_id", "week").agg(F.sum("users").alias("users"))
+
+    week = F.floor(F.datediff("order_date", "registration_date") / 7).cast("int")
+    sold = buyer_days(t).join(users, "user_id").where(F.col("order_date") >= F.col("registration_date"))
+    sold = sold.groupBy("campaign_id", "registration_date", week.alias("week")).agg(F.sum("amount").alias("amount"))
+    # A sale counts from its week to the last full week of its sign-up date.
+    sold = sold.withColumn("weeks", full_weeks).where("week < weeks")
+    counted = sold.select("campaign_id", "amount", F.explode(F.sequence("week", F.col("weeks") - 1)).alias("week"))
+    revenue = counted.groupBy("campaign_id", "week").agg(F.sum("amount").alias("revenue"))
+    names = t.campaigns.select("campaign_id", "campaign_name")
+    return sizes.join(names, "campaign_id").join(revenue, ["campaign_id", "week"], "left").select(
+        "campaign_id", "campaign_name", "week", "users",
+        money_or_zero(F.col("revenue")).alias("cum_revenue"),
+        ratio(money_or_zero(F.col("revenue")), F.col("users"), 2).alias("cum_ltv"),
+    )
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------
 
 _SIGNUP_VALUE_CTE = """
@@ -506,7 +574,7 @@ WITH daily AS (
   WHERE u.campaign_id IS NOT NULL
   GROUP BY 1, 2
 ), cum AS (
-  SELECT campaign_id, order_date,
+  SELECT campaign_id, order_date, profit,
          sum(profit) OVER (PARTITION BY campaign_id ORDER BY order_date
                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_profit
   FROM daily
@@ -515,10 +583,49 @@ WITH daily AS (
   WHERE campaign_id IS NOT NULL GROUP BY campaign_id
 )
 SELECT c.campaign_id, c.campaign_name, c.spent, s.first_signup,
-       coalesce(max(cum.cum_profit), 0)::DECIMAL(38,2) AS gross_profit,
+       coalesce(sum(cum.profit), 0)::DECIMAL(38,2) AS gross_profit,
        (min(cum.order_date) FILTER (WHERE cum.cum_profit >= c.spent) - s.first_signup)::INT AS payback_days
 FROM campaigns c JOIN starts s USING (campaign_id)
 LEFT JOIN cum USING (campaign_id)
 WHERE c.spent > 0
 GROUP BY c.campaign_id, c.campaign_name, c.spent, s.first_signup
 """
+
+CAMPAIGN_CATEGORY_MARGIN_SQL = f"""
+WITH g AS (
+  SELECT u.campaign_id, p.category, coalesce(sum(i.total_price), 0) AS revenue,
+         sum(coalesce(i.total_price, 0) - coalesce(i.quantity * p.cost, 0)) AS gross_profit
+  FROM shop_users u
+  JOIN shop_orders o ON o.user_id = u.user_id AND o.status = 'completed'
+   AND o.order_date >= u.registration_date AND o.order_date < u.registration_date + 30
+  JOIN order_items i ON i.order_id = o.order_id
+  LEFT JOIN products p ON p.product_id = i.product_id
+  WHERE u.campaign_id IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT g.campaign_id, c.campaign_name, g.category, g.revenue::DECIMAL(38,2) AS revenue,
+       g.gross_profit::DECIMAL(38,2) AS gross_profit,
+       {exact_ratio_sql('100 * g.gross_profit', 'g.revenue', 1, den_scale=2)} AS margin_pct
+FROM g LEFT JOIN campaigns c USING (campaign_id)
+"""
+
+CAMPAIGN_WEEKLY_LTV_CURVE_SQL = f"""
+WITH last AS (
+  SELECT max(order_date) AS day FROM shop_orders WHERE status = 'completed'
+), weeks AS (
+  SELECT u.user_id, u.campaign_id, u.registration_date, k.week
+  FROM shop_users u JOIN campaigns c USING (campaign_id), last, range(0, 60) AS k(week)
+  WHERE u.registration_date + (7 * (k.week + 1))::INT <= last.day + 1
+), sales AS (
+  SELECT user_id, order_date, sum(total_amount) AS amount FROM shop_orders
+  WHERE status = 'completed' GROUP BY 1, 2
+), g AS (
+  SELECT w.campaign_id, w.week, count(DISTINCT w.user_id) AS users, coalesce(sum(s.amount), 0) AS revenue
+  FROM weeks w LEFT JOIN sales s ON s.user_id = w.user_id AND s.order_date >= w.registration_date
+   AND s.order_date < w.registration_date + (7 * (w.week + 1))::INT
+  GROUP BY 1, 2
+)
+SELECT g.campaign_id, c.campaign_name, g.week::INT AS week, g.users, g.revenue::DECIMAL(38,2) AS cum_revenue,
+       {exact_ratio_sql('g.revenue', 'g.users', 2)} AS cum_ltv
+FROM g JOIN campaigns c USING (campaign_id)
+"""

@@ -21,6 +21,7 @@ from tillroll.operators.orders import (
     monthly_revenue_of,
     order_line_totals,
 )
+from tillroll.plans.storage import checkpointed
 from tillroll.sources.tables import shop_tables
 
 
@@ -54,25 +55,20 @@ def category_metrics(spark: SparkSession, source) -> DataFrame:
         F.sum("quantity").cast("decimal(38,0)").alias("sales_volume"),
         F.sum(category_profit()).alias("gross_profit"),
     )
-    stacked = per_category.select(
-        "category",
-        F.inline(
-            F.array(
-                F.struct(F.lit("sales_volume").alias("metric_type"), F.col("sales_volume").cast("decimal(38,2)").alias("raw")),
-                F.struct(F.lit("gross_profit").alias("metric_type"), F.col("gross_profit").cast("decimal(38,2)").alias("raw")),
-            )
-        ),
-    )
+    def measure(name: str) -> F.Column:
+        exact = F.col(name).cast(MONEY)
+        return F.struct(F.lit(name).alias("metric_type"), exact.alias("exact"), F.round(exact, 0).cast("decimal(38,0)").alias("value"))
+
+    stacked = per_category.select("category", F.inline(F.array(measure("sales_volume"), measure("gross_profit"))))
     totals = order_line_totals(t).where(F.col("order_total").isNotNull())
     aov = totals.agg(
         F.lit("aov").alias("metric_type"),
         F.lit("all").alias("category"),
-        ratio(F.sum("order_total"), F.count("order_total"), 2).alias("raw"),
-    ).where(F.col("raw").isNotNull())
-    rows = stacked.select("metric_type", "category", "raw").unionByName(aov)
-    return rows.orderBy("metric_type", F.desc_nulls_last("raw")).select(
-        "metric_type", "category", F.round("raw", 0).cast("decimal(38,0)").alias("value")
-    )
+        F.lit(None).cast(MONEY).alias("exact"),
+        ratio(F.sum("order_total"), F.count("order_total"), 0).alias("value"),
+    ).where(F.col("value").isNotNull())
+    rows = stacked.select("metric_type", "category", "exact", "value").unionByName(aov)
+    return rows.orderBy("metric_type", F.desc_nulls_last("exact")).select("metric_type", "category", "value")
 
 
 def device_monetization(spark: SparkSession, source) -> DataFrame:
@@ -111,6 +107,30 @@ def repeat_purchase_rate(spark: SparkSession, source, days: int = 30) -> DataFra
     )
 
 
+def days_between_purchases(spark: SparkSession, source) -> DataFrame:
+    """Distribution of days between a buyer's consecutive purchase dates.
+
+    ``first_gaps`` are those between the first and the second date. Helps to
+    choose the repeat-purchase window and to time a follow-up e-mail. The
+    shares run over one row per gap length, whose number the calendar bounds.
+    """
+    t = shop_tables(spark, source)
+    dates = completed_buyer_orders(t).where(F.col("order_date").isNotNull()).select("user_id", "order_date").distinct()
+    by_user = Window.partitionBy("user_id").orderBy("order_date")
+    gaps = dates.select(
+        F.datediff("order_date", F.lag("order_date").over(by_user)).alias("gap_days"), F.row_number().over(by_user).alias("n")
+    ).where(F.col("gap_days").isNotNull())
+    counted = gaps.groupBy("gap_days").agg(F.count(F.lit(1)).alias("gaps"), F.count_if(F.col("n") == 2).alias("first_gaps"))
+    everything = Window.partitionBy()
+    up_to = everything.orderBy("gap_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("gaps").over(everything)
+    return counted.select(
+        "gap_days", "gaps", "first_gaps",
+        percent(F.col("gaps"), total, 2).alias("share_pct"),
+        percent(F.sum("gaps").over(up_to), total, 2).alias("cumulative_pct"),
+    )
+
+
 def repeat_rate_by_first_month(spark: SparkSession, source, days: int = 30) -> DataFrame:
     """Repeat purchase rate within ``days`` days per month of the first purchase."""
     t = shop_tables(spark, source)
@@ -246,7 +266,7 @@ def category_pair_affinity(spark: SparkSession, source) -> DataFrame:
     t = shop_tables(spark, source)
     lines = known_product_lines(t).where(F.col("category").isNotNull())
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("basket"))
-    counted = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("orders"))
+    counted = checkpointed(baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("orders")))
     all_orders = counted.agg(F.sum("orders").alias("n")).first()["n"] or 0
     pairs = counted.select(
         "orders",
@@ -363,7 +383,7 @@ UNION ALL
 SELECT 'gross_profit', category, round(sum(total_price - quantity * cost), 0)::DECIMAL(38,0)
 FROM lines GROUP BY category
 UNION ALL
-SELECT 'aov', 'all', round({exact_ratio_sql('sum(total)', 'count(total)', 2)}, 0)::DECIMAL(38,0)
+SELECT 'aov', 'all', {exact_ratio_sql('sum(total)', 'count(total)', 0)}
 FROM t HAVING count(total) > 0
 """
 
@@ -521,3 +541,20 @@ SELECT date_trunc('month', order_date)::DATE AS month,
        coalesce(sum(total_amount) FILTER (WHERE NOT is_first), 0)::DECIMAL(38,2) AS repeat_revenue
 FROM r GROUP BY 1
 """
+
+DAYS_BETWEEN_PURCHASES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT user_id, order_date FROM shop_orders
+  WHERE status = 'completed' AND user_id IS NOT NULL AND order_date IS NOT NULL
+), g AS (
+  SELECT order_date - lag(order_date) OVER w AS gap_days, row_number() OVER w AS n
+  FROM d WINDOW w AS (PARTITION BY user_id ORDER BY order_date)
+), c AS (
+  SELECT gap_days, count(*) AS gaps, count(*) FILTER (WHERE n = 2) AS first_gaps
+  FROM g WHERE gap_days IS NOT NULL GROUP BY 1
+)
+SELECT gap_days::INT AS gap_days, gaps, first_gaps,
+       {exact_percent_sql('gaps', 'sum(gaps) OVER ()', 2)} AS share_pct,
+       {exact_percent_sql('sum(gaps) OVER (ORDER BY gap_days)', 'sum(gaps) OVER ()', 2)} AS cumulative_pct
+FROM c
+"""

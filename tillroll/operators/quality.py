@@ -2,15 +2,16 @@
 
 The counts make dirty input visible before reports run; the labels split a
 raw table into clean rows and quarantined rows with the first rule they
-break. Reference checks ("is this id known?") are left joins against the key
-column of the referenced table, reduced to one flag per row.
+break. References ("is this id known?") are checked per distinct id, so an
+account with a tenth of all rows is looked up once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.storage import checkpointed
 from tillroll.sources.tables import ShopTables
 
 STANDARD_STATUSES = ("completed", "pending", "cancelled", "refunded")
@@ -20,6 +21,23 @@ def _known(keys: DataFrame, key: str, flag: str) -> DataFrame:
     return keys.select(key).distinct().withColumn(flag, F.lit(True))
 
 
+def _unknown_rows(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """One row: how many ``rows`` have a non-null ``key`` that ``known`` lacks."""
+    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.join(known, key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+
+
+def _with_unknown_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` with ``user_unknown``, true where the non-null user_id is not in ``users``.
+
+    The unknown ids are stored first. They are unique and few, and joining
+    them leaves adaptive execution free to split the rows of a heavy user.
+    """
+    ids = rows.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    unknown = checkpointed(ids.join(users.select("user_id"), "user_id", "left_anti")).withColumn("user_unknown", F.lit(True))
+    return rows.join(unknown, "user_id", "left")
+
+
 def _rows(table: str, counts: dict[str, F.Column]) -> F.Column:
     return F.inline(
         F.array(*[
@@ -32,16 +50,16 @@ def _rows(table: str, counts: dict[str, F.Column]) -> F.Column:
 
 def violation_counts(t: ShopTables) -> DataFrame:
     """One row per (table_name, check_name) with the number of rows that break the rule."""
-    users_known = _known(t.users, "user_id", "user_known")
-    orders = t.orders.join(users_known, "user_id", "left").agg(
+    orders = t.orders.agg(
         _rows("shop_orders", {
             "null_user": F.count_if(F.col("user_id").isNull()),
-            "unknown_user": F.count_if(F.col("user_id").isNotNull() & F.col("user_known").isNull()),
             "null_order_date": F.count_if(F.col("order_date").isNull()),
             "null_timestamp": F.count_if(F.col("order_timestamp").isNull()),
             "null_amount": F.count_if(F.col("total_amount").isNull()),
             "nonstandard_status": F.count_if(~F.coalesce(F.col("status").isin(*STANDARD_STATUSES), F.lit(False))),
         })
+    ).unionByName(
+        _unknown_rows(t.orders, "user_id", t.users).select(_rows("shop_orders", {"unknown_user": F.col("n")}))
     )
     items = (
         t.order_items.join(_known(t.orders, "order_id", "order_known"), "order_id", "left")
@@ -73,12 +91,13 @@ def violation_counts(t: ShopTables) -> DataFrame:
         })
     )
     per_session = t.sessions.groupBy("session_id").agg(F.count(F.lit(1)).alias("versions"))
-    sessions = t.sessions.join(users_known, "user_id", "left").agg(
+    sessions = t.sessions.agg(
         _rows("user_sessions", {
-            "unknown_user": F.count_if(F.col("user_known").isNull()),
             "nonpositive_duration": F.count_if(~F.coalesce(F.col("session_duration_minutes") > 0, F.lit(False))),
             "null_device": F.count_if(F.col("device_type").isNull()),
         })
+    ).unionByName(
+        _unknown_rows(t.sessions, "user_id", t.users).select(_rows("user_sessions", {"unknown_user": F.col("n")}))
     ).unionByName(
         per_session.agg(_rows("user_sessions", {"repeated_session_id": F.coalesce(F.sum(F.col("versions") - 1), F.lit(0))}))
     )
@@ -90,14 +109,14 @@ def violation_counts(t: ShopTables) -> DataFrame:
 
 def label_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders with ``reason``: null_user, unknown_user, null_order_date or 'clean'."""
-    flagged = orders.join(_known(users, "user_id", "user_known"), "user_id", "left")
+    flagged = _with_unknown_users(orders, users)
     reason = (
         F.when(F.col("user_id").isNull(), "null_user")
-        .when(F.col("user_known").isNull(), "unknown_user")
+        .when(F.col("user_unknown"), "unknown_user")
         .when(F.col("order_date").isNull(), "null_order_date")
         .otherwise("clean")
     )
-    return flagged.withColumn("reason", reason).drop("user_known")
+    return flagged.withColumn("reason", reason).drop("user_unknown")
 
 
 def label_order_items(items_with_ids: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -135,20 +154,13 @@ def label_sessions(sessions_with_ids: DataFrame, users: DataFrame) -> DataFrame:
     largest page count (NULL lowest); among identical versions one stored
     copy survives.
     """
-    best = F.max(
-        F.struct("session_duration_minutes", "pages_viewed", "row_file", "row_index")
-    ).alias("best")
-    survivors = sessions_with_ids.groupBy("session_id").agg(best).select(
-        F.col("best.row_file").alias("row_file"), F.col("best.row_index").alias("row_index"),
-        F.lit(True).alias("survives"),
-    )
-    flagged = sessions_with_ids.join(_known(users, "user_id", "user_known"), "user_id", "left").join(
-        survivors, ["row_file", "row_index"], "left"
+    versions = Window.partitionBy("session_id").orderBy(
+        *[F.desc_nulls_last(c) for c in ("session_duration_minutes", "pages_viewed", "row_file", "row_index")]
     )
+    ranked = sessions_with_ids.withColumn("version", F.row_number().over(versions))
+    flagged = _with_unknown_users(ranked, users)
     reason = (
-        F.when(F.col("user_known").isNull(), "unknown_user")
-        .when(F.col("survives").isNull(), "superseded")
-        .otherwise("clean")
+        F.when(F.col("user_unknown"), "unknown_user").when(F.col("version") > 1, "superseded").otherwise("clean")
     )
     return flagged.withColumn("reason", reason).select(
         "session_id", "user_id", "session_start", "device_type", "session_duration_minutes", "pages_viewed", "reason"

@@ -1,25 +1,16 @@
 """Incrementally maintained daily key figures.
 
 Instead of recomputing history, each new batch of orders and sessions is
-merged into a stored daily table, and only the days the batch touches are
-recomputed. Exact distinct counts across batches need finer state than the
-daily table itself, so the store keeps three state tables next to it:
+merged into a stored daily table, and only the days the batch touches change.
+Exact distinct counts need to know what earlier batches brought, so one log
+keeps every fact once: a user active on a day, a buyer on a day, and an order.
+A batch appends the facts that the log lacks; their counts and amounts are
+then simply added to the daily table.
 
-* ``user_days``: distinct (day, user_id) pairs with a session;
-* ``orders``: completed, dated orders keyed by order_id;
-* ``registrations``: new users per registration date (loaded once, whole).
-
-A batch writes its state rows first and its daily rows last, each as the
-same batch number; a batch whose daily rows are committed is finished and is
-skipped when merged again, so a restart resumes at the next batch and a
-repeated merge changes nothing.
-
-``user_days`` and ``orders`` are partitioned by day, and a batch rewrites in
-full only the days its rows fall in (:class:`PartitionedState`). A merge
-therefore reads and writes the state of those days alone, one folder per
-day, however many batches came before. An order is taken as final when
-merged: a later batch must not re-send an already merged order with another
-date.
+A batch writes its facts first and its daily rows last, each as the same batch
+number. A batch whose daily rows are committed is finished and is skipped when
+merged again, so a restart resumes at the next batch. Facts that come again
+under another batch number are already in the log and add nothing.
 """
 
 from __future__ import annotations
@@ -28,39 +19,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import is_completed
-from tillroll.operators.kpis import KPI_COLUMNS, combine_days, kpi_row
-from tillroll.plans.storage import KeyedTable, PartitionedState, in_parallel
+from tillroll.operators.kpis import KPI_COLUMNS, combine_days, kpi_row, registrations_by_day
+from tillroll.plans.storage import KeyedTable
 
-USER_DAY_SCHEMA = "user_id BIGINT, day DATE"
-ORDER_SCHEMA = "order_id BIGINT, user_id BIGINT, total_amount DECIMAL(18,2), day DATE"
-REGISTRATION_SCHEMA = "day DATE, new_users BIGINT"
+FACT_SCHEMA = "day DATE, kind STRING, id BIGINT, amount DECIMAL(18,2)"
 DAILY_SCHEMA = (
     "day DATE, new_users BIGINT, active_users BIGINT, orders BIGINT, revenue DECIMAL(38,2), paying_users BIGINT"
 )
 
 
+def facts_of(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The distinct facts of a batch: ``active`` and ``buyer`` per day and user, ``order`` per order."""
+    sold = orders.where(is_completed() & F.col("order_date").isNotNull())
+    kinds = F.array(
+        F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("id"), F.col("total_amount").alias("amount")),
+        F.struct(F.lit("buyer").alias("kind"), F.col("user_id").alias("id"), F.lit(None).cast("decimal(18,2)").alias("amount")),
+    )
+    of_orders = sold.select(F.col("order_date").alias("day"), F.inline(kinds)).where(F.col("id").isNotNull())
+    of_sessions = sessions.select(
+        F.to_date("session_start").alias("day"), F.lit("active").alias("kind"), F.col("user_id").alias("id"),
+        F.lit(None).cast("decimal(18,2)").alias("amount"),
+    )
+    return of_orders.unionByName(of_sessions).groupBy("day", "kind", "id").agg(F.max("amount").alias("amount"))
+
+
 class DailyKpiStore:
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
         self.spark = spark
         root = path.rstrip("/")
         self.daily = KeyedTable(spark, f"{root}/daily", ["day"])
-        self.user_days = PartitionedState(spark, f"{root}/user_days", ["day", "user_id"], "day")
-        self.orders = PartitionedState(spark, f"{root}/orders", ["order_id"], "day")
-        self.registrations = KeyedTable(spark, f"{root}/registrations", ["day"])
+        self.facts = KeyedTable(spark, f"{root}/facts", ["day", "kind", "id"])
         self.compact_every = compact_every
 
     def load_users(self, users: DataFrame) -> None:
         """Batch 0: registrations per day from the whole user table."""
-        if self.daily.has_batch(0):
-            return
-        regs = (
-            users.where(F.col("registration_date").isNotNull())
-            .groupBy(F.col("registration_date").alias("day"))
-            .agg(F.count(F.lit(1)).alias("new_users"))
-        )
-        self.registrations.write_batch(regs, 0)
-        stored = self.registrations.read(REGISTRATION_SCHEMA)
-        self.daily.write_batch(combine_days(stored.select("day", *kpi_row(new_users=F.col("new_users")))), 0)
+        self.daily.write_batch(combine_days(registrations_by_day(users)), 0)
 
     def merge(self, batch_id: int, orders: DataFrame, sessions: DataFrame) -> bool:
         """Merge one batch (``batch_id`` >= 1); returns False if it was already merged."""
@@ -68,37 +61,20 @@ class DailyKpiStore:
             raise ValueError("batch 0 holds the registrations; order and session batches start at 1")
         if self.daily.has_batch(batch_id):
             return False
-        new_days = sessions.select("user_id", F.to_date("session_start").alias("day")).distinct()
-        new_orders = orders.where(is_completed() & F.col("order_date").isNotNull()).select(
-            "order_id", "user_id", "total_amount", F.col("order_date").alias("day")
-        )
-        # The two state tables are independent; their writes run side by side.
-        in_parallel({
-            "user_days": lambda: self.user_days.write_batch(new_days, batch_id, USER_DAY_SCHEMA),
-            "orders": lambda: self.orders.write_batch(new_orders, batch_id, ORDER_SCHEMA),
-        })
+        if not self.facts.has_batch(batch_id):
+            new = facts_of(orders, sessions)
+            known = self.facts.read_log(FACT_SCHEMA)
+            self.facts.write_batch(new.join(known, ["day", "kind", "id"], "left_anti").select("day", "kind", "id", "amount"), batch_id)
 
-        # The days this batch touches are the day folders it just rewrote;
-        # they now hold the complete state of those days.
-        touched = sorted(set(self.user_days.batch_partitions(batch_id)) | set(self.orders.batch_partitions(batch_id)))
-        active = (
-            self.user_days.read(USER_DAY_SCHEMA, touched)
-            .groupBy("day")
-            .agg(*kpi_row(active_users=F.count(F.lit(1))))
-        )
-        sold = (
-            self.orders.read(ORDER_SCHEMA, touched)
-            .groupBy("day")
-            .agg(*kpi_row(
-                orders=F.count(F.lit(1)),
-                revenue=F.sum("total_amount"),
-                paying_users=F.count_distinct("user_id"),
-            ))
-        )
-        regs = self.registrations.read(REGISTRATION_SCHEMA).where(
-            F.col("day").cast("string").isin(touched)
-        ).select("day", *kpi_row(new_users=F.col("new_users")))
-        self.daily.write_batch(combine_days(regs, active, sold), batch_id)
+        kind = F.col("kind")
+        added = self.facts.read_log(FACT_SCHEMA, batch_id).groupBy("day").agg(*kpi_row(
+            active_users=F.count_if(kind == "active"), orders=F.count_if(kind == "order"),
+            revenue=F.sum("amount").cast("decimal(38,2)"), paying_users=F.count_if(kind == "buyer"),
+        ))
+        before = self.daily.read(DAILY_SCHEMA)
+        if before is not None:
+            added = added.unionByName(before.join(added.select("day"), "day", "left_semi"))
+        self.daily.write_batch(combine_days(added), batch_id)
         if batch_id % self.compact_every == 0:
             self.daily.compact(DAILY_SCHEMA)
         return True

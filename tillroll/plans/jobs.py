@@ -1,10 +1,10 @@
 """Jobs that write outputs: model load, report refresh, exports, quality and merges.
 
-Every job writes through :mod:`tillroll.plans.storage`: outputs are new,
-committed attempt folders, never overwrites, so a stopped job leaves nothing
-that a reader would take for a finished output, and a rerun resumes or
-replaces by writing a newer attempt. Each job returns a DataFrame read back
-from what it wrote.
+Every job publishes through :mod:`tillroll.plans.storage`: an output appears
+whole or not at all, and a rerun takes its place. Outputs are plain Parquet
+folders that any reader can open; the model that :func:`load_shop_model`
+writes is itself a ``source`` for every query. Each job returns a DataFrame
+read back from what it wrote.
 """
 
 from __future__ import annotations
@@ -19,18 +19,21 @@ from tillroll.operators import cohorts, engagement, marketing, monetization, qua
 from tillroll.operators.orders import analysis_date
 from tillroll.plans.storage import (
     KeyedTable,
+    checkpointed,
+    exists,
     in_parallel,
-    latest_attempt,
+    input_fingerprint,
     output_root,
-    read_latest,
-    write_attempt,
+    publish,
 )
 from tillroll.sources.tables import (
     TABLE_KEYS,
     TABLE_SCHEMAS,
+    check_files,
     read_table,
     read_table_with_row_ids,
     shop_tables,
+    table_path,
 )
 from tillroll.operators.sessions import SESSION_DEDUP_MERGE_SQL, session_survivor
 
@@ -72,11 +75,14 @@ def _counts(spark: SparkSession, outputs: dict[str, str], label: str) -> DataFra
 def load_shop_model(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Read the six tables with declared schemas, check keys, write typed model tables, count rows.
 
-    A schema mismatch or a NULL or repeated key fails the job before anything
-    is written. Rows are written exactly as read.
+    A schema mismatch in any file or a NULL or repeated key fails the job
+    before anything is written. Rows are written exactly as read, to
+    ``<location>/<table>.parquet``, so ``location`` serves as the ``source``
+    of every query.
     """
     root = output_root(spark, "model", source, location)
     tables = {name: read_table(spark, source, name) for name in TABLE_SCHEMAS}
+    in_parallel({name: (lambda name=name: check_files(spark, source, name)) for name in TABLE_SCHEMAS})
 
     def check(name: str, key: str):
         return lambda: tables[name].agg(
@@ -92,7 +98,7 @@ def load_shop_model(spark: SparkSession, source: str, location: str | None = Non
                 f"{row['filled'] - row['distinct']} repeated keys"
             )
     written = in_parallel(
-        {name: (lambda df=df, name=name: write_attempt(df, f"{root}/{name}")) for name, df in tables.items()}
+        {name: (lambda df=df, name=name: publish(df, table_path(root, name))) for name, df in tables.items()}
     )
     return _counts(spark, written, "table_name")
 
@@ -100,17 +106,19 @@ def load_shop_model(spark: SparkSession, source: str, location: str | None = Non
 def refresh_all_reports(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Compute the thirteen reports and write each to its own output, resuming after a stop.
 
-    A report whose output already has a committed attempt is not recomputed;
-    a report stopped half-way left only an uncommitted attempt and is written
-    again. Returns (report_name, row_count) of the written outputs.
+    Outputs belong to one state of the input, told by its files' names, sizes
+    and times: a rerun over the same files keeps finished reports, and new or
+    changed files give new reports. Returns (report_name, row_count) of the
+    written outputs.
     """
-    root = output_root(spark, "reports", source, location)
+    files = input_fingerprint(spark, [table_path(source, name) for name in TABLE_SCHEMAS])
+    root = f"{output_root(spark, 'reports', source, location)}/input-{files}"
     t = shop_tables(spark, source)
 
     def refresh(name: str, report: Callable[[SparkSession, object], DataFrame]):
         def run() -> str:
             folder = f"{root}/{name}"
-            return latest_attempt(spark, folder) or write_attempt(report(spark, t), folder)
+            return folder if exists(spark, folder) else publish(report(spark, t), folder)
 
         return run
 
@@ -121,7 +129,7 @@ def refresh_all_reports(spark: SparkSession, source: str, location: str | None =
 def data_quality_report(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Count rule violations per table and check, write them as a table and return it."""
     root = output_root(spark, "data_quality", source, location)
-    path = write_attempt(quality.violation_counts(shop_tables(spark, source)), root)
+    path = publish(quality.violation_counts(shop_tables(spark, source)), f"{root}/violations")
     return spark.read.parquet(path)
 
 
@@ -144,7 +152,7 @@ def quarantine_bad_rows(spark: SparkSession, source: str, location: str | None =
         "products": t.products.withColumn("reason", F.lit("clean")),
     }
     written = in_parallel({
-        name: (lambda df=df, name=name: write_attempt(df, f"{root}/{name}", partition_by=["reason"]))
+        name: (lambda df=df, name=name: publish(df, f"{root}/{name}", partition_by=["reason"]))
         for name, df in labelled.items()
     })
     parts = [
@@ -181,7 +189,11 @@ def session_dedup_merge(spark: SparkSession, source: str, location: str | None =
             test = F.col(f"merged.{c}").eqNullSafe(F.col(f"stored.{c}"))
             same = test if same is None else same & test
         changed = merged.join(stored, same, "left_anti")
-    table.write_batch(changed, table.next_batch_id())
+    changed = checkpointed(changed)
+    if not changed.isEmpty():
+        table.write_batch(changed, table.next_batch_id())
+        if current is not None:
+            table.compact(schema)
     return table.read(schema)
 
 
@@ -196,15 +208,13 @@ def segment_membership_export(
 ) -> DataFrame:
     """Write each segment's users to its own folder for campaign targeting.
 
-    Output: ``<root>/as_of=<date>/attempt=.../segment=<name>/``. A rerun for
-    the same date writes a newer attempt that replaces the earlier one for
-    readers; it never adds rows to it.
+    Output: ``<root>/as_of=<date>/segment=<name>/``. A rerun for the same date
+    replaces the earlier export.
     """
     t, day = _segments_for_export(spark, source, as_of)
     rows = segmentation.segments_at(t, day).select("user_id", "segment", "recency_days", "frequency", "monetary")
     folder = f"{output_root(spark, 'segment_export', source, location)}/as_of={day}"
-    write_attempt(rows, folder, partition_by=["segment"])
-    return read_latest(spark, folder).select("user_id", "segment", "recency_days", "frequency", "monetary")
+    return spark.read.parquet(publish(rows, folder, partition_by=["segment"])).select("user_id", "segment", "recency_days", "frequency", "monetary")
 
 
 def reactivation_targets(
@@ -213,8 +223,7 @@ def reactivation_targets(
     """Write the win-back list (inactive and regular users with value and campaign) and return it."""
     t, day = _segments_for_export(spark, source, as_of)
     folder = f"{output_root(spark, 'reactivation', source, location)}/as_of={day}"
-    write_attempt(segmentation.reactivation_list(t, day), folder)
-    return read_latest(spark, folder)
+    return spark.read.parquet(publish(segmentation.reactivation_list(t, day), folder))
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------

@@ -1,10 +1,14 @@
-"""Append-only output storage shared by the jobs that write.
+"""Output storage shared by the jobs that write.
 
-Nothing here deletes or overwrites. Every write goes to a fresh
-``attempt=<time>-<id>`` folder; Spark's commit protocol writes ``_SUCCESS``
-only when the job finished, so a stopped write leaves an uncommitted attempt
-that readers ignore and a rerun simply writes a new attempt. Readers take the
-latest committed attempt.
+Nothing here deletes. A job's output is first written to a hidden folder and
+then renamed to its place (:func:`publish`), so a plain Spark read of that
+place sees whole outputs only, each row once; an output that was there before
+is renamed to a hidden ``_replaced-...`` folder beside it.
+
+Batches of a log go to fresh ``attempt=<time>-<id>`` folders instead. Spark's
+commit protocol writes ``_SUCCESS`` only when the job finished, so a stopped
+write leaves an uncommitted attempt that readers ignore and a rerun simply
+writes a new attempt. Readers take the latest committed attempt.
 
 Keyed tables (streaming sinks, incremental stores, merged session tables) are
 logs of numbered batches. A batch holds the new value of every key it
@@ -37,7 +41,7 @@ T = TypeVar("T")
 # Version of the stored layouts (attempt folders, batch logs, stream state).
 # Default output folders include it, so a release that changes a layout
 # starts fresh instead of resuming from state it cannot read.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -49,7 +53,7 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
         found = sc.getCheckpointDir()
@@ -119,18 +123,55 @@ def latest_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def write_attempt(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as Parquet into a new attempt folder under ``folder``; returns its path.
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` dealt out by its partition columns, so that each partition folder gets few files.
 
-    A partitioned write is rebalanced on its partition columns first, so each
-    partition folder gets few files rather than one per task; adaptive
-    execution splits a partition value that holds a large share of the rows
-    across several tasks and merges small ones.
+    Adaptive execution splits a partition value that holds a large share of
+    the rows across several tasks and merges small ones.
     """
-    path = f"{folder.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def publish(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the Parquet folder ``target``, in place of what is there; returns ``target``.
+
+    The old content is hidden, not removed. A stop before the last rename
+    leaves no output or the old one, never a partial one.
+    """
+    spark = df.sparkSession
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    staged = f"{parent}/_staged-{run}"
+    writer = rebalanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("errorifexists")
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staged)
+    fs, place = _fs(spark, target)
+    # Spark reads hidden folders after all if their names have the form of a partition.
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(place) and not fs.rename(place, path(f"{parent}/_replaced-{run}-{name.replace('=', '-')}")):
+        raise OSError(f"cannot set aside {target}")
+    if not fs.rename(path(staged), place):
+        raise OSError(f"cannot publish {target}")
+    return target
+
+
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Digest of the names, sizes and modification times of all files under ``paths``."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def write_attempt(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as Parquet into a new attempt folder under ``folder``; returns its path."""
+    path = f"{folder.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = rebalanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -161,11 +202,6 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name[len(prefix):] for name in children(spark, path, prefix)]
 
 
-def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = latest_attempt(spark, folder)
-    return spark.read.parquet(path) if path else None
-
-
 class KeyedTable:
     """A table keyed by ``keys``, stored as a log of numbered batches.
 
@@ -277,6 +313,9 @@ class KeyedTable:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
+        if len(parts) == 1:
+            # One folder holds each key once.
+            return parts[0].drop("_batch")
         raw = parts[0]
         for part in parts[1:]:
             raw = raw.unionByName(part)
@@ -284,6 +323,11 @@ class KeyedTable:
         latest = F.max("_batch").over(Window.partitionBy(*[F.col(k) for k in self.keys]))
         return raw.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).select(*columns)
 
+    def read_log(self, schema: str, batch_id: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all, for a table whose batches never repeat a key."""
+        paths = [path for b, path in self._paths() if batch_id is None or b == batch_id]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def compact(self, schema: str | None = None) -> int | None:
         """Write the current rows as a snapshot at the latest batch; returns its batch id."""
         done = self.committed_batches()
@@ -295,106 +339,3 @@ class KeyedTable:
         current = self.read(schema)
         write_attempt(current, self._snapshot_folder(last), self.partition_by)
         return last
-
-
-# Folder name Spark gives a NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def partition_spelling(value) -> str:
-    """A partition value as Spark spells it in a folder name (dates as ISO, NULL as the Hive default)."""
-    if value is None:
-        return NULL_PARTITION
-    return value.isoformat() if hasattr(value, "isoformat") else str(value)
-
-
-class PartitionedState:
-    """A keyed table split by one partition column; each batch rewrites the partitions it touches.
-
-    Batch ``N`` holds, for every partition value its new rows fall in, the
-    complete current rows of that value: the older rows of the value merged
-    with the new ones (per key, the new row wins). Reading a value therefore
-    opens one folder, the one of the latest committed batch that touched it,
-    so read cost follows the values asked for and never the length of the
-    history, and there is nothing to compact. A key must never move between
-    partition values.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.partition = partition
-        # A committed batch never changes (its batch id is never written
-        # again), so its folder and partition values are listed once.
-        self._known: dict[int, tuple[str, list[str]]] = {}
-
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id:012d}"
-
-    def _scan(self) -> dict[int, tuple[str, list[str]]]:
-        """Committed batches with their folder and partition values; one root listing plus new batches."""
-        for name in children(self.spark, self.path, "batch="):
-            batch_id = int(name.split("=", 1)[1])
-            if batch_id in self._known:
-                continue
-            path = latest_attempt(self.spark, f"{self.path}/{name}")
-            if path is not None:
-                self._known[batch_id] = (path, partition_values(self.spark, path, self.partition))
-        return self._known
-
-    def committed(self, before: int | None = None) -> dict[int, str]:
-        """Committed batches (below ``before`` if given) and their folders."""
-        return {b: path for b, (path, _) in self._scan().items() if before is None or b < before}
-
-    def has_batch(self, batch_id: int) -> bool:
-        return latest_attempt(self.spark, self._batch_folder(batch_id)) is not None
-
-    def batch_partitions(self, batch_id: int) -> list[str]:
-        """Partition values (folder spelling) that committed batch ``batch_id`` rewrote."""
-        found = self._scan().get(batch_id)
-        return [] if found is None else list(found[1])
-
-    def owners(self, before: int | None = None) -> dict[str, str]:
-        """Per partition value, the folder holding its current rows."""
-        out: dict[str, str] = {}
-        for batch_id, (path, values) in sorted(self._scan().items()):
-            if before is not None and batch_id >= before:
-                continue
-            for value in values:
-                out[value] = f"{path}/{self.partition}={value}"
-        return out
-
-    def read(self, schema: str, values: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
-        """Current rows of ``values`` (folder spelling; all values if None), with the given schema."""
-        owners = self.owners(before)
-        folders = [owners[v] for v in (owners if values is None else values) if v in owners]
-        columns = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        # The folders sit in different batch and attempt folders under one
-        # root; reading from the root as base path turns those into partition
-        # columns too, which the final projection drops.
-        df = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return df.select(*columns)
-
-    def write_batch(self, rows: DataFrame, batch_id: int, schema: str) -> bool:
-        """Merge ``rows`` as batch ``batch_id`` unless that batch is already committed.
-
-        The distinct partition values of the new rows come back to the driver;
-        there is one per value (a day, say), bounded by the calendar and not
-        by the data.
-        """
-        if self.has_batch(batch_id):
-            return False
-        touched = [partition_spelling(r[0]) for r in rows.select(self.partition).distinct().collect()]
-        columns = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
-        old = self.read(schema, touched, before=batch_id).withColumn("_new", F.lit(False))
-        new = rows.select(*columns).withColumn("_new", F.lit(True))
-        both = old.unionByName(new)
-        # Per key, a new row replaces the old one; repeated new rows collapse.
-        newest = F.max("_new").over(Window.partitionBy(*[F.col(k) for k in self.keys]))
-        current = both.withColumn("_newest", newest).where(F.col("_new") == F.col("_newest"))
-        current = current.dropDuplicates(self.keys).select(*columns)
-        write_attempt(current, self._batch_folder(batch_id), [self.partition])
-        return True

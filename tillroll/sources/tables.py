@@ -66,6 +66,31 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return df.select(*[n for n, _ in expected])
 
 
+def check_files(spark: SparkSession, source: str, name: str) -> None:
+    """Fail unless every file of a table folder has exactly the declared columns.
+
+    A read takes one schema for the whole folder: a column that a file lacks
+    would come back as NULL, and one that only some files have might be
+    dropped. Spark compares the files' columns while merging their schemas; a
+    missing column then shows as one without any value in its file, and only
+    the footers of such files are looked at one by one.
+    """
+    path, declared = table_path(source, name), declared_schema(name)
+    types = lambda schema: {f.name: f.dataType for f in schema.fields}
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path)
+    except Exception as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{name}: its files have different column types") from error
+        raise
+    if types(merged.schema) != types(declared):
+        raise SchemaMismatch(f"{name}: some files have columns other than {declared.simpleString()}")
+    filled = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in declared.names])
+    for row in filled.where(F.least(*declared.names) == 0).toLocalIterator():
+        if types(spark.read.parquet(row["file"]).schema) != types(declared):
+            raise SchemaMismatch(f"{name}: {row['file']} lacks declared columns")
+
+
 def read_table_with_row_ids(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Like :func:`read_table`, plus ``row_file`` and ``row_index``: where each row is stored.
 
@@ -82,8 +107,6 @@ def read_table_with_row_ids(spark: SparkSession, source: str, name: str) -> Data
     )
 
 
-
-
 class ShopTables:
     """The six shop tables as lazy DataFrames, each read (and checked) on first use.
 

@@ -8,9 +8,10 @@ one batch of a :class:`~tillroll.plans.storage.KeyedTable`; a replayed
 micro-batch finds its batch already committed and writes nothing, so a
 restart from the checkpoint neither loses nor double-counts rows.
 
-Distinct counts are exact: rows are first de-duplicated on (day or month,
-user) in the state store, then counted. For very large state use the RocksDB state
-store provider (``spark.sql.streaming.stateStore.providerClass``).
+The state is one keyed aggregate per stream, combined before each shuffle, so
+an account with a tenth of all rows reaches the state as a few. It lies on
+disk (RocksDB). Distinct users are counted from the maintained table, which
+has a row per user and period.
 """
 
 from __future__ import annotations
@@ -44,26 +45,37 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source.rstrip("/"))
 
 
-def _sessions_to_daily_active(s: DataFrame) -> DataFrame:
-    days = s.select(F.to_date("session_start").alias("day"), "user_id").dropDuplicates(["day", "user_id"])
-    return days.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for streams beside ``spark``: state on the executors' disks, the caller's settings untouched."""
+    session = spark.newSession()
+    for setting in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(setting, spark.conf.get(setting))
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    return session
 
 
-def _orders_to_monthly_revenue(s: DataFrame) -> DataFrame:
-    c = s.where(is_completed() & F.col("order_date").isNotNull()).select(
-        month_start(F.col("order_date")).alias("month"), "user_id", "total_amount"
-    )
-    payers = (
-        c.where(F.col("user_id").isNotNull())
-        .dropDuplicates(["month", "user_id"])
-        .select("month", F.lit(1).alias("payer"), F.lit(None).cast("decimal(18,2)").alias("amount"))
-    )
-    amounts = c.select("month", F.lit(0).alias("payer"), F.col("total_amount").alias("amount"))
-    return payers.unionByName(amounts).groupBy("month").agg(
-        F.sum("payer").cast("bigint").alias("paying_users"), F.sum("amount").cast(MONEY).alias("revenue")
+def _sessions_to_user_days(s: DataFrame) -> DataFrame:
+    return s.groupBy(F.to_date("session_start").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _user_days_to_daily_active(t: DataFrame) -> DataFrame:
+    return t.groupBy("day").agg(F.count("user_id").alias("active_users"))
+
+
+def _orders_to_user_months(s: DataFrame) -> DataFrame:
+    sold = s.where(is_completed() & F.col("order_date").isNotNull())
+    return sold.groupBy(month_start(F.col("order_date")).alias("month"), "user_id").agg(
+        F.sum("total_amount").cast(MONEY).alias("revenue")
     )
 
 
+def _user_months_to_monthly_revenue(t: DataFrame) -> DataFrame:
+    return t.groupBy("month").agg(F.count("user_id").alias("paying_users"), F.sum("revenue").cast(MONEY).alias("revenue"))
+
+
 def _orders_to_time_patterns(s: DataFrame) -> DataFrame:
     return time_pattern_buckets(s.where(is_completed())).groupBy("period_type", "time_unit").agg(
         F.count(F.lit(1)).alias("orders_count")
@@ -80,15 +92,15 @@ def _users_to_signups(s: DataFrame) -> DataFrame:
     return s.groupBy("campaign_id", "registration_date").agg(F.count(F.lit(1)).alias("new_users"))
 
 
-# name -> (input table, transformation, keys, result schema)
+# name -> (input table, transformation, keys, schema of the maintained table)
 STREAMS: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str], str]] = {
     "stream_session_dedup": ("user_sessions", session_survivor, ["session_id"], TABLE_SCHEMAS["user_sessions"]),
     "stream_daily_active_users": (
-        "user_sessions", _sessions_to_daily_active, ["day"], "day DATE, active_users BIGINT"
+        "user_sessions", _sessions_to_user_days, ["day", "user_id"], "day DATE, user_id BIGINT, rows BIGINT"
     ),
     "stream_monthly_revenue": (
-        "shop_orders", _orders_to_monthly_revenue, ["month"],
-        "month DATE, paying_users BIGINT, revenue DECIMAL(38,2)",
+        "shop_orders", _orders_to_user_months, ["month", "user_id"],
+        "month DATE, user_id BIGINT, revenue DECIMAL(38,2)",
     ),
     "stream_purchase_time_patterns": (
         "shop_orders", _orders_to_time_patterns, ["period_type", "time_unit"],
@@ -104,6 +116,12 @@ STREAMS: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str], str]]
     ),
 }
 
+# Reports that are counted from the maintained table; the others are that table.
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "stream_daily_active_users": _user_days_to_daily_active,
+    "stream_monthly_revenue": _user_months_to_monthly_revenue,
+}
+
 
 def start_stream(
     spark: SparkSession,
@@ -123,6 +141,7 @@ def start_stream(
     """
     table_name, transform, keys, _schema = STREAMS[name]
     root = output_root(spark, name, source, location)
+    spark = stream_session(spark)
     table = KeyedTable(spark, f"{root}/table", keys)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -142,14 +161,14 @@ def start_stream(
 
 
 def run_stream(spark: SparkSession, name: str, source: str, location: str | None = None, **options) -> DataFrame:
-    """Bring the named stream up to date with its input and return the maintained table."""
+    """Bring the named stream up to date with its input and return its report."""
     query, table = start_stream(spark, name, source, location, available_now=True, **options)
     query.awaitTermination()
-    schema = STREAMS[name][3]
-    current = table.read(schema)
+    _, _, keys, schema = STREAMS[name]
+    current = KeyedTable(spark, table.path, keys).read(schema)
     if current is None:
-        return spark.createDataFrame([], schema)
-    return current
+        current = spark.createDataFrame([], schema)
+    return REPORTS.get(name, lambda t: t)(current)
 
 
 def stream_session_dedup(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:

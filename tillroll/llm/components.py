@@ -31,23 +31,29 @@ def _spanning_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([parent[x] for x in nodes], pa.int64())], names=["a", "b"])
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every linked node has one link, to a node without a link of its own."""
+    ends = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.lit(None).cast("long").alias("b")))).alias("e")).select("e.*")
+    seen = ends.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"), F.max(F.col("b").isNull()).alias("top"))
+    return seen.where("low is not null and (top or low != high)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node (``root``) of the component of every linked ``node``, except roots themselves.
 
     ``links`` has two long columns. Union-find first shrinks each partition to
-    a spanning forest. Then every node passes its smallest neighbour on, to
-    its larger and its smaller neighbours in turn, which halves the remaining
-    paths each time. No node's links are ever gathered in one place.
+    a spanning forest. While nodes still have several roots, every node passes
+    its smallest neighbour on, to its larger and then to its smaller
+    neighbours, which halves the remaining paths each time. No node's links
+    are ever gathered in one place.
     """
-    edges = checkpointed(links.toDF("a", "b").where("a != b").mapInArrow(_spanning_forest, "a long, b long"))
-    state = None
-    while True:
+    forest = links.toDF("a", "b").where("a != b").repartition("a").mapInArrow(_spanning_forest, "a long, b long")
+    edges = checkpointed(forest)
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         hooked = edges.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
         edges = checkpointed(hooked.select("e.a", "e.b").where("a != b").distinct())
-        before, state = state, edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

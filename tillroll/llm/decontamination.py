@@ -146,6 +146,13 @@ def find_passages(
     return found.select(F.col("id").alias(id_col), "n_words", _covered(F.col("spans")).alias("n_hit"), "items", "spans")
 
 
+def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a window of any item; all columns stay, whatever their ids."""
+    rows = docs.withColumn("_key", F.xxhash64(id_col, text_col))
+    leaks = find_passages(rows, items, window, "_key", text_col).where("n_hit > 0").select("_key").distinct()
+    return rows.join(leaks, "_key", "left_anti").select(*docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document repeats benchmark items, and a digest of the items' ids."""
     found = find_passages(spark.read.parquet(f"{source}/documents.parquet"), spark.read.parquet(f"{source}/benchmark.parquet"))

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-BITS = 26
+BITS = 24
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -41,3 +42,14 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit key may be in the filter."""
     slot = _slot(keys)
     return (bits[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
+def likely_rows(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose column ``key`` is not among ``keys``; a join on ``key`` should follow."""
+    wanted = key_filter(keys.select(F.xxhash64(key)))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns(["_hash"]).filter(pa.array(passes(wanted.value, batch.column("_hash").to_numpy().view(np.uint64))))
+
+    return rows.withColumn("_hash", F.xxhash64(key)).mapInArrow(pick, rows.schema)

@@ -13,9 +13,10 @@ confirmed on the full shingle sets:
 
 1. Every document is compared with one member of each of its bands, which
    finds nearly all groups at a cost that is linear in their size.
-2. Where documents of different groups still share a band, all signatures
-   outside the band's largest group are compared with the band, in blocks,
-   and the promising pairs are confirmed too.
+2. Where documents of different groups still share a band, those outside the
+   band's largest group are compared with the whole band, in blocks of full
+   shingle sets. Each member reports at most one link to every other group, so
+   no pairs are listed within a group however large it is.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.filters import key_filter, passes
+from tillroll.llm.filters import likely_rows
 from tillroll.llm.words import SPACES, mix, scan, shingles, small_batches
 from tillroll.plans.storage import checkpointed, work_dir
 
@@ -37,7 +38,8 @@ from tillroll.plans.storage import checkpointed, work_dir
 PLACES = 251
 #: Values per band. With 41 bands, 4 in a million pairs with similarity 0.8 share none.
 BAND = 6
-_BLOCK = 256
+#: Shingles that a block of sets holds, unless a single document has more.
+BLOCK = 1 << 15
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _OF_RANK = np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,7 +79,7 @@ def signatures(row: np.ndarray, element: np.ndarray, n_rows: int) -> np.ndarray:
     return taken.reshape(n_rows, PLACES)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _bands(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     bands = PLACES // BAND
     for batch in small_batches(batches, "text", 2 << 20):
         n = batch.num_rows
@@ -91,13 +93,11 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             keys = keys * np.uint64(0x9E3779B97F4A7C15) + lines[:, k : bands * BAND : BAND]
         keys = mix(keys ^ mix(np.arange(bands, dtype=np.uint64)))
         offsets = np.concatenate([[0], np.cumsum(np.where(count > 0, bands, 0))]).astype(np.int32)
-        bytes_ = (lines & np.uint64(0xFF)).astype(np.uint8)
         columns = [
             pa.array(count), pa.array(mix(node).view(np.int64)),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[count > 0].ravel().view(np.int64))),
-            pa.array([line.tobytes() for line in bytes_], pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), *columns], names=["key", "id", "n_shingles", "node", "bands", "sketch"])
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), *columns], names=["key", "id", "n_shingles", "node", "bands"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -113,17 +113,38 @@ def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(linked) for c in ("a", "b")], names=["a", "b"])
 
 
-def _promising(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups, one member from either block, whose signatures agree in a share of ``least``."""
+def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Each node with the hashes of its shingles, as bytes."""
+    for batch in small_batches(batches, "text", 1 << 20):
+        row, element, _ = _elements(batch.column("text"), size)
+        order = np.argsort(row, kind="stable")
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=batch.num_rows))]) * 8
+        held = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(element[order])])
+        yield pa.RecordBatch.from_arrays([batch.column("node"), held.cast(pa.binary())], names=["node", "elements"])
+
+
+def _links_between(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the sets of two blocks; for each member of ``few``, one link to every other group in ``all``."""
     for batch in batches:
-        for row in batch.to_pylist():
-            sides = [(np.array([m["node"] for m in s]), np.array([m["root"] for m in s]), np.frombuffer(b"".join(m["sketch"] for m in s), np.uint8).reshape(len(s), -1)) for s in (row["few"], row["all"])]
-            (a, root_a, lines_a), (b, root_b, lines_b) = sides
-            for i in range(len(a)):
-                close = np.flatnonzero(((lines_b == lines_a[i]).mean(axis=1) >= least) & (root_b != root_a[i]))
-                if len(close):
-                    pairs = np.minimum(a[i], b[close]), np.maximum(a[i], b[close])
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b"])
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            members, n = row["few"] + row["all"], len(row["few"])
+            sets = [np.frombuffer(m["elements"], np.uint64) for m in members]
+            size = np.array([len(s) for s in sets])
+            node, root = (np.array([m[c] for m in members]) for c in ("node", "root"))
+            code = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            order = np.argsort(code, kind="stable")
+            code, owner = code[order], np.repeat(np.arange(len(sets)), size)[order]
+            shared = np.zeros((n, len(sets) - n))
+            for start in range(0, int(code[-1]) + 1, 4096):
+                part = slice(*np.searchsorted(code, [start, start + 4096]))
+                has = np.zeros((len(sets), 4096), np.float32)
+                has[owner[part], code[part] - start] = 1
+                shared += has[:n] @ has[n:].T
+            union = size[:n, None] + size[None, n:] - shared
+            a, b = np.nonzero((100 * shared >= percent * union) & (root[:n, None] != root[None, n:]))
+            _, one = np.unique(np.stack([a, root[n:][b]], axis=1), axis=0, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(node[:n][a[one]]), pa.array(node[n:][b[one]])], names=["a", "b"])
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,46 +162,40 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     folder = f"{work_dir(spark)}/near-copies-{uuid.uuid4().hex}"
     texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    schema = "key long, id long, n_shingles long, node long, bands array<long>, sketch binary"
-    texts.mapInArrow(lambda batches: _sketches(batches, shingle_words), schema).write.parquet(folder)
+    schema = "key long, id long, n_shingles long, node long, bands array<long>"
+    texts.mapInArrow(lambda batches: _bands(batches, shingle_words), schema).write.parquet(folder)
     # Documents with the same set of shingles are one node of the graph.
     rows = spark.read.schema(schema).parquet(folder)
 
-    places = rows.where("n_shingles > 0").select("node", F.explode("bands").alias("band"))
+    places = rows.where("n_shingles > 0").select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = places.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("band", "hub")
-    members = checkpointed(places.join(shared, "band").select("band", "node", "hub").distinct())
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = checkpointed(pairs.distinct())
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        one = checkpointed(rows.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key")))
-        wanted = key_filter(one.select("key"))
-
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(passes(wanted.value, batch.column("key").to_numpy().view(np.uint64))))
+    members = checkpointed(places.join(shared, "band").distinct())
 
-        chosen = texts.select("key", "text").mapInArrow(pick, "key long, text string").join(one, "key").dropDuplicates(["node"])
-        side = lambda x: chosen.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
-        return checkpointed(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(lambda b: _similar(b, shingle_words, percent), "a long, b long"))
+    def text_of(nodes: DataFrame) -> DataFrame:
+        """``node`` and the text of one of its documents."""
+        one = checkpointed(rows.join(nodes.distinct(), "node").groupBy("node").agg(F.min("key").alias("key")))
+        return likely_rows(texts.select("key", "text"), "key", one).join(one, "key").dropDuplicates(["node"]).select("node", "text")
 
-    links = confirmed(members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    pairs = checkpointed(members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    text = text_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    side = lambda x: text.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
+    links = checkpointed(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(lambda batches: _similar(batches, shingle_words, percent), "a long, b long"))
     groups = connected_components(links)
 
-    # What is left to find lies in bands with documents of several groups.
-    grouped = members.select("band", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    parts = grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    mixed = parts.groupBy("band").agg(F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups")).where("n > 2 and groups > 1")
-    sketch = rows.select("node", "sketch").dropDuplicates(["node"])
-    unsure = checkpointed(grouped.join(mixed, "band").join(sketch, "node"))
-    member = F.struct("node", "root", "sketch")
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / _BLOCK))
-    blocks = lambda some, name: some.groupBy("band", block.alias(f"block_{name}")).agg(F.collect_list(member).alias(name))
-    facing = blocks(unsure.where("root != largest"), "few").join(blocks(unsure, "all"), "band").select("few", "all")
-    # Five standard deviations below the wanted similarity.
-    wanted = percent / 100
-    least = wanted - 5 * (wanted * (1 - wanted) / PLACES) ** 0.5
-    more = confirmed(facing.mapInArrow(lambda batches: _promising(batches, least), "a long, b long"))
+    # What is left to find lies in bands with documents of several groups. Bands with the same members count once.
+    grouped = members.join(groups, "node", "left").select("band", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
+    parts = grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("held"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    mixed = parts.groupBy("band").agg(
+        F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.sum("held").alias("held"), F.bit_xor("who").alias("who")
+    )
+    mixed = mixed.where("n > 2 and groups > 1").dropDuplicates(["n", "who"]).select("band", "largest", "held")
+    unsure = checkpointed(grouped.drop("n_shingles").join(mixed, "band"))
+    sets = text_of(unsure.select("node")).mapInArrow(lambda batches: _sets(batches, shingle_words), "node long, elements binary")
+    filled = unsure.join(sets, "node")
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("held") / BLOCK))
+    blocks = lambda some, name: some.groupBy("band", block.alias(f"block_{name}")).agg(F.collect_list(F.struct("node", "root", "elements")).alias(name))
+    facing = blocks(filled.where("root != largest"), "few").join(blocks(filled, "all"), "band").select("few", "all")
+    more = facing.mapInArrow(lambda batches: _links_between(batches, percent), "a long, b long")
     groups = connected_components(links.unionByName(more))
 
     alone = F.when(F.col("n_shingles") == 0, F.col("key"))
@@ -191,6 +206,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     return labelled.join(smallest, "root", "left").select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
+def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group that :func:`near_copies` finds; all columns stay.
+
+    Rows are told apart by a hash of id and text, so null and repeated ids are
+    no exception: of equal rows one stays, and rows that share an id but not
+    their text are separate documents. The smallest hash of a group stays.
+    """
+    rows = docs.withColumn("_key", F.xxhash64(id_col, text_col))
+    kept = near_copies(rows, shingle_words, percent, "_key", text_col).where("kept").select("_key").distinct()
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+
+
 def document_near_copies(spark: SparkSession, source: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_copies(spark.read.parquet(f"{source}/documents.parquet"), shingle_words=2)

@@ -19,9 +19,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.filters import likely_rows
 from tillroll.plans.storage import KeyedTable, checkpointed, is_dir, work_dir
+from tillroll.streaming.streams import stream_session
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLACE = ("file", "row")
 
 
@@ -45,10 +46,7 @@ def update_digests(spark: SparkSession, path: str, location: str, id_col: str =
     Files that an earlier call has read are not read again; after a failure
     the stream resumes at its last finished batch.
     """
-    session = spark.newSession()
-    for setting in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
-        session.conf.set(setting, spark.conf.get(setting))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    session = stream_session(spark)
     reader = session.readStream.schema(spark.read.parquet(path).schema)
     if not is_dir(spark, path):
         folder, name = path.rsplit("/", 1)
@@ -71,7 +69,8 @@ def group_copies(spark: SparkSession, path: str, location: str, id_col: str = "d
     known = update_digests(spark, path, location, id_col, text_col, digest)
     rows = _with_digest(spark.read.parquet(path), id_col, text_col, digest)
 
-    copies = rows.join(known.where("size > 1"), "digest")
+    repeated = known.where("size > 1")
+    copies = likely_rows(rows, "digest", repeated).join(repeated, "digest")
     stored = copies.where(F.struct("id", *_PLACE).eqNullSafe(F.col("stays"))).select("digest", F.col("text").alias("stored"))
     mixed = checkpointed(copies.join(stored, "digest").where("text != stored").select("digest").distinct())
 

@@ -73,10 +73,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, id_col: str = "doc_i
 
     schema = "id long, digest long, unit long, n_words long, start long, end long"
     again = texts.mapInArrow(lambda batches: units(batches, likely.value), schema).join(groups, "digest")
-    again = again.where(~F.struct("id", "unit").eqNullSafe(F.col("first"))).dropDuplicates(["id", "unit", "digest"])
+    again = again.where(~F.struct("id", "unit").eqNullSafe(F.col("first")))
     in_order = Window.partitionBy("id").orderBy("unit")
     run = F.col("unit") - F.dense_rank().over(in_order)
-    passages = again.withColumn("run", run).groupBy("id", "run").agg(
+    # Rows that repeat an id and a text give the same units again.
+    unit = again.withColumn("run", run).groupBy("id", "run", "unit").agg(*(F.min(c).alias(c) for c in ("start", "end", "n_words", "first")))
+    passages = unit.groupBy("id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.min_by("first.id", "unit").alias("first_id")
     )
     return passages.where(F.col("n_words") >= min_words).select(F.col("id").alias(id_col), "start", "end", "n_words", "first_id")

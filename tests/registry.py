@@ -14,6 +14,9 @@ PURE = {
     "campaign_category_margin": (marketing.campaign_category_margin, marketing.CAMPAIGN_CATEGORY_MARGIN_SQL),
     "campaign_weekly_ltv_curve": (marketing.campaign_weekly_ltv_curve, marketing.CAMPAIGN_WEEKLY_LTV_CURVE_SQL),
     "days_between_purchases": (monetization.days_between_purchases, monetization.DAYS_BETWEEN_PURCHASES_SQL),
+    "campaign_audience_quality": (segmentation.campaign_audience_quality, segmentation.CAMPAIGN_AUDIENCE_QUALITY_SQL),
+    "session_conversion_by_device": (
+        monetization.session_conversion_by_device, monetization.SESSION_CONVERSION_BY_DEVICE_SQL),
     "campaign_acquisitions": (marketing.campaign_acquisitions, marketing.CAMPAIGN_ACQUISITIONS_SQL),
     "signup_window_value": (marketing.signup_window_value, marketing.SIGNUP_WINDOW_VALUE_SQL),
     "campaign_gross_profit": (marketing.campaign_gross_profit, marketing.CAMPAIGN_GROSS_PROFIT_SQL),

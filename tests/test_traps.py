@@ -372,3 +372,39 @@ def test_a_heavy_buyer_joins_users_as_one_row_per_day(spark, tmp_path, report):
     above = [plan[i] for i in range(scan) if all(depth(plan[k]) > depth(plan[i]) for k in range(i + 1, scan + 1))]
     kinds = [line.lstrip(" :+-").split()[0] for line in above if "Join" in line or "Aggregate" in line]
     assert kinds[-1] == "Aggregate", "orders must be summed per buyer and day before any join"
+
+
+def test_an_order_belongs_to_the_latest_session_before_it(spark, tmp_path):
+    # Order times are UTC, three hours behind the sessions' local time.
+    src = write_shop(
+        spark, tmp_path,
+        shop_orders=[order(1, 1, D(2024, 1, 2), 10, ts=T(2024, 1, 2, 9)), order(2, 1, D(2024, 1, 2), 5, ts=T(2024, 1, 2, 9, 30)),
+                     order(3, 1, D(2024, 1, 5), 7, ts=T(2024, 1, 5, 9)), order(4, 2, D(2024, 1, 2), None, ts=T(2024, 1, 1, 22))],
+        user_sessions=[session(1, 1, T(2024, 1, 2, 11), "mobile"), session(1, 1, T(2024, 1, 2, 11), "mobile", minutes=50),
+                       session(2, 1, T(2024, 1, 2, 12), None), session(3, 1, T(2024, 1, 2, 13), "mobile"),
+                       session(4, 2, T(2024, 1, 1, 1), "mobile")],
+    )
+    got = {r.device_type: (r.sessions, r.converted_sessions, r.conversion_pct, r.orders, r.revenue)
+           for r in monetization.session_conversion_by_device(spark, src).collect()}
+    assert got == {
+        None: (1, 1, Decimal("100.00"), 2, money(15)),
+        "mobile": (3, 1, Decimal("33.33"), 1, money(0)),
+        "no session": (0, 0, None, 1, money(7)),
+    }
+
+
+def test_audience_quality_groups_users_by_campaign(spark, tmp_path):
+    day = D(2024, 1, 1)
+    src = write_shop(
+        spark, tmp_path,
+        campaigns=[(1, "A", money(1))],
+        shop_users=[(1, day, 1), (2, day, 1), (3, day, None), (4, day, 9)],
+        shop_orders=[order(1, 1, D(2024, 3, 1), 30), order(2, 1, D(2024, 3, 2), 20), order(3, 2, D(2024, 3, 2), 5)],
+        user_sessions=[session(1, 3, T(2024, 3, 1, 9))],
+    )
+    got = {r.campaign_id: tuple(r)[1:] for r in segmentation.campaign_audience_quality(spark, src).collect()}
+    assert got == {
+        1: ("A", 2, 0, 1, 1, 0, 0, Decimal("0.0"), Decimal("50.0"), Decimal("27.50")),
+        None: (None, 1, 0, 0, 0, 1, 0, Decimal("100.0"), None, Decimal("0.00")),
+        9: (None, 1, 0, 0, 0, 0, 1, Decimal("0.0"), None, Decimal("0.00")),
+    }

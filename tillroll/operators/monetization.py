@@ -94,6 +94,53 @@ def device_monetization(spark: SparkSession, source) -> DataFrame:
     ).orderBy(F.desc_nulls_first("conversion_rate_percent"))
 
 
+def session_conversion_by_device(spark: SparkSession, source, max_hours: int = 24) -> DataFrame:
+    """On which devices sessions end in a purchase: each order is tied to the session it followed.
+
+    An order belongs to its user's latest session that began at most
+    ``max_hours`` before it. Orders look for sessions by user and day, so only
+    the few days before an order are compared, whatever a user's history.
+    Orders without such a session form the row 'no session'.
+    """
+    t = shop_tables(spark, source)
+    sessions = t.sessions.select("session_id", "user_id", "session_start", "device_type").distinct()
+    # Order times are stored in UTC, session times in local time.
+    local = F.col("order_timestamp") + F.expr("INTERVAL 3 HOURS")
+    orders = completed(t).where(F.col("user_id").isNotNull() & F.col("order_timestamp").isNotNull()).select(
+        "order_id", "user_id", "total_amount", local.alias("ordered_at")
+    )
+    earliest = F.col("ordered_at") - F.expr(f"INTERVAL {int(max_hours)} HOURS")
+    days = F.sequence(F.to_date(earliest), F.to_date("ordered_at"))
+    wanted = orders.select("order_id", "user_id", "ordered_at", F.explode(days).alias("day"))
+    near = wanted.join(sessions.withColumn("day", F.to_date("session_start")), ["user_id", "day"]).where(
+        (F.col("session_start") <= F.col("ordered_at")) & (F.col("session_start") >= earliest)
+    )
+    latest = Window.partitionBy("order_id").orderBy(
+        F.desc("session_start"), F.asc("session_id"), F.asc_nulls_last("device_type")
+    )
+    matched = near.withColumn("rank", F.row_number().over(latest)).where("rank = 1").select(
+        "order_id", "session_id", "session_start", "device_type", F.lit(1).alias("matched")
+    )
+    tied = orders.join(matched, "order_id", "left")
+    device = F.when(F.col("matched").isNull(), "no session").otherwise(F.col("device_type"))
+    bought = tied.groupBy("matched", device.alias("device_type"), "session_id", "user_id", "session_start").agg(
+        F.count("order_id").alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+    sold = bought.groupBy("matched", "device_type").agg(
+        F.count("matched").alias("converted_sessions"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    seen = sessions.groupBy("device_type").agg(F.count(F.lit(1)).alias("sessions"))
+    nothing = F.lit(0).cast("bigint")
+    rows = seen.select("device_type", "sessions", nothing.alias("converted_sessions"), nothing.alias("orders"), F.lit(None).cast(MONEY).alias("revenue"), F.lit(1).alias("matched")).unionByName(
+        sold.select("device_type", nothing.alias("sessions"), "converted_sessions", "orders", F.col("revenue").cast(MONEY).alias("revenue"), "matched")
+    )
+    return rows.groupBy("matched", "device_type").agg(*[F.sum(c).alias(c) for c in ("sessions", "converted_sessions", "orders", "revenue")]).select(
+        "device_type", "sessions", "converted_sessions",
+        percent(F.col("converted_sessions"), F.col("sessions"), 2).alias("conversion_pct"),
+        "orders", money_or_zero(F.col("revenue")).alias("revenue"),
+    )
+
+
 def repeat_purchase_rate(spark: SparkSession, source, days: int = 30) -> DataFrame:
     """One row: share of first-time buyers who buy again within ``days`` days and the mean gap."""
     t = shop_tables(spark, source)
@@ -558,3 +605,30 @@ SELECT gap_days::INT AS gap_days, gaps, first_gaps,
        {exact_percent_sql('sum(gaps) OVER (ORDER BY gap_days)', 'sum(gaps) OVER ()', 2)} AS cumulative_pct
 FROM c
 """
+
+SESSION_CONVERSION_BY_DEVICE_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT session_id, user_id, session_start, device_type FROM user_sessions
+), o AS (
+  SELECT order_id, user_id, total_amount, order_timestamp + INTERVAL 3 HOUR AS at FROM shop_orders
+  WHERE status = 'completed' AND user_id IS NOT NULL AND order_timestamp IS NOT NULL
+), m AS (
+  SELECT o.order_id, o.total_amount, s.*, s.session_id IS NOT NULL AS matched,
+         row_number() OVER (PARTITION BY o.order_id ORDER BY s.session_start DESC NULLS LAST, s.session_id,
+                            s.device_type NULLS LAST) AS rn
+  FROM o LEFT JOIN s ON s.user_id = o.user_id AND s.session_start <= o.at AND s.session_start >= o.at - INTERVAL 24 HOUR
+), sold AS (
+  SELECT device_type, count(DISTINCT (session_id, user_id, session_start)) AS converted, count(*) AS orders,
+         sum(total_amount) AS revenue
+  FROM m WHERE rn = 1 AND matched GROUP BY 1
+), seen AS (
+  SELECT device_type, count(*) AS sessions FROM s GROUP BY 1
+)
+SELECT seen.device_type, sessions, coalesce(converted, 0) AS converted_sessions,
+       {exact_percent_sql('coalesce(converted, 0)', 'sessions', 2)} AS conversion_pct,
+       coalesce(orders, 0) AS orders, coalesce(revenue, 0)::DECIMAL(38,2) AS revenue
+FROM seen LEFT JOIN sold ON sold.device_type IS NOT DISTINCT FROM seen.device_type
+UNION ALL
+SELECT 'no session', 0, 0, NULL, count(*), coalesce(sum(total_amount), 0)::DECIMAL(38,2)
+FROM m WHERE rn = 1 AND NOT matched HAVING count(*) > 0
+"""

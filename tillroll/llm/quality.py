@@ -1,8 +1,10 @@
 """Document quality by co-training of two classifiers.
 
 One classifier sees the words of a text, the other facts about the page:
-language, source, length and layout. Either labels the unlabelled documents it
-is sure about for the other, over a few rounds, so that few labels suffice.
+language, source, length and layout. Either labels the documents it is surest
+about for the other, over a few rounds, so that few labels suffice. It labels
+good and bad ones in the proportion of the given labels; else a source without
+labels would seem bad as soon as only its bad documents are easy to tell.
 A small regression on labelled documents that neither was fitted on then
 weighs both views into one calibrated probability.
 
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from tillroll.plans.storage import checkpointed, work_dir
 
 VIEWS = ("text", "page")
+#: The words are few and chosen; the weights of the views are fitted on few documents.
+_PENALTY = {"_text": 1e-6, "_page": 1e-4, "_both": 1e-3}
 _FACTS = ["_lang", "_source", "_length", "_lines", "_signs", "_variety", "_word_length", "_capitals"]
 
 
@@ -83,14 +87,14 @@ def _odds(scored: DataFrame, model: LogisticRegressionModel, name: str) -> DataF
 
 def _fit(rows: DataFrame, label: Column, features: str) -> LogisticRegressionModel:
     known = rows.select(label.cast("double").alias("label"), features).where("label is not null")
-    return LogisticRegression(featuresCol=features, regParam=1e-4, maxIter=40, standardization=False).fit(known)
+    return LogisticRegression(featuresCol=features, regParam=_PENALTY[features], maxIter=40, standardization=False).fit(known)
 
 
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
     rounds: int = 2,
-    confidence: float = 0.98,
+    exchanged: float = 0.05,
     significance: float = 20.0,
     max_labelled: int = 30_000,
     max_unlabelled: int = 10_000,
@@ -131,13 +135,21 @@ def score_quality(
     sample = checkpointed(_featured(sample, vectorizer, text_col, lang_col, source_col).select("_good", "_aside", "_text", "_page"))
     fitting, aside = sample.where("not _aside"), sample.where("_aside and _good is not null")
     models = {view: _fit(fitting, F.col("_good"), f"_{view}") for view in VIEWS}
-    sure = F.log(F.lit(confidence / (1 - confidence)))
+    share_good = fitting.agg(F.avg("_good")).first()[0]
     for _ in range(rounds):
         told = fitting
         for view in VIEWS:
-            told = _odds(told, models[view], f"_says_{view}")
+            # A trace of chance parts documents about which a view says the same.
+            told = _odds(told, models[view], f"_says_{view}").withColumn(f"_says_{view}", F.col(f"_says_{view}") + F.rand(seed=1) * 1e-6)
         told = checkpointed(told)
-        guess = lambda view: F.when(F.abs(f"_says_{view}") >= sure, (F.col(f"_says_{view}") > 0).cast("int"))
+
+        def guess(view: str) -> Column:
+            """The view's surest labels, good and bad in the proportion that the given labels have."""
+            says = F.col(f"_says_{view}")
+            ends = [exchanged * (1 - share_good), 1 - exchanged * share_good]
+            bounds = told.where("_good is null").approxQuantile(f"_says_{view}", ends, 0.001)
+            return F.when(says <= bounds[0], 0).when(says >= bounds[1], 1) if bounds else F.lit(None).cast("int")
+
         models = {view: _fit(told, F.coalesce("_good", guess(other)), f"_{view}") for view, other in zip(VIEWS, VIEWS[::-1], strict=True)}
 
     def views(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -11,9 +12,9 @@ from tillroll.plans.storage import KeyedTable
 from tillroll.streaming import streams
 
 
-def split_sessions(spark, data_dir, folder, parts=3):
-    """Write the session table as ``parts`` files in stored order (test input)."""
-    src = spark.read.parquet(f"{data_dir}/odd/user_sessions.parquet").withColumn(
+def split_sessions(spark, data_dir, folder, parts=3, table="user_sessions"):
+    """Write a table as ``parts`` files in stored order (test input)."""
+    src = spark.read.parquet(f"{data_dir}/odd/{table}.parquet").withColumn(
         "_i", F.col("_metadata.row_index"))
     n = src.count()
     paths = []
@@ -53,6 +54,20 @@ def test_stream_restart_counts_every_row_once(spark, data_dir, tmp_path):
     assert KeyedTable(spark, f"{out}/table", ["day"]).committed_batches() == batches
 
 
+@pytest.mark.parametrize("name", sorted(streams.STREAMS))
+def test_every_stream_goes_on_after_a_restart(spark, data_dir, tmp_path, name):
+    table = streams.STREAMS[name][0]
+    pieces = split_sessions(spark, data_dir, tmp_path / "pieces", 2, table)
+    table_dir = tmp_path / "source" / f"{table}.parquet"
+    table_dir.mkdir(parents=True)
+    query = getattr(streams, name)
+    for i, piece in enumerate(pieces):
+        stage(piece, table_dir, i)
+        rows = query(spark, str(tmp_path / "source"), str(tmp_path / "out")).collect()
+    assert rows and len(os.listdir(tmp_path / "out" / "checkpoint" / "commits")) >= 2
+    assert_same_rows(rows, query(spark, f"{data_dir}/odd", str(tmp_path / "whole")).collect())
+
+
 def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     first = spark.createDataFrame([(1, 10)], "k int, v int")

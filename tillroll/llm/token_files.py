@@ -23,6 +23,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,9 @@ from tillroll.plans.storage import work_dir
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-_REMEMBERED = 800_000
+# Distinct units that an encoder holds, and how many it keeps when it has more or its task ends.
+_REMEMBERED = 600_000
+_KEPT = 200_000
 _JOINED = 50
 
 
@@ -50,14 +53,18 @@ class UnitEncoder:
 
         self.library = Tokenizer.from_str(vocabulary)
         self.units = UnitSplitter(vocabulary)
-        self._forget()
-
-    def _forget(self) -> None:
         added = self.units.added
         self.codes = UnitCodes(added)
         self.ids = np.array([self.library.token_to_id(x) for x in added], np.uint32)
         self.starts, self.sizes = np.arange(len(added)), np.ones(len(added), np.int64)
 
+    def keep(self, n: int) -> None:
+        """Forget all units but the ``n`` seen first."""
+        if len(self.codes) > n:
+            self.codes = UnitCodes(islice(self.codes, n))
+            self.ids = self.ids[: self.starts[n]].copy()
+            self.starts, self.sizes = self.starts[:n].copy(), self.sizes[:n].copy()
+
     def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``units`` in a row and the number per unit.
 
@@ -82,7 +89,7 @@ class UnitEncoder:
     def __call__(self, texts: list[str | None], end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the number of ids per text; ``end_id`` closes every text."""
         if len(self.codes) > _REMEMBERED:
-            self._forget()
+            self.keep(_KEPT)
         split = [self.units(t) for t in texts]
         unit = self.codes.of([u for units in split for u in units])
         if new := self.codes.take_new():
@@ -171,6 +178,7 @@ def write_token_files(
                 doc_ids, lengths, parts = [], [], []
         if doc_ids:
             yield chunk(number, first, doc_ids, lengths, parts)
+        encoder.keep(_KEPT)
 
     schema = "shard int, chunk int, first long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<struct<n_ids: int, planes: array<binary>>>"
     rows.mapInArrow(encode, schema).write.option("compression", "none").parquet(f"{location}/chunks")

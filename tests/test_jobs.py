@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,3 +162,23 @@ def test_checkpointed_keeps_rows_and_cuts_lineage(spark):
     stored = storage.checkpointed(df)
     assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in df.collect())
     assert "Join" not in stored._jdf.queryExecution().analyzed().toString()
+
+
+def test_segment_history_has_the_segments_of_every_month_end(spark, data_dir, tmp_path):
+    src = f"{data_dir}/sf0.001"
+    history = jobs.segment_history(spark, src, str(tmp_path)).collect()
+    ends = [D(2024, m + 1, 1) - timedelta(days=1) for m in range(1, 7)]
+    for day in ends:
+        valid = [(r.user_id, r.segment) for r in history if r.valid_from <= day and (r.valid_to is None or r.valid_to >= day)]
+        assert_same_rows(valid, segmentation.user_segments(spark, src, day).select("user_id", "segment").collect())
+    assert {r.valid_from for r in history} <= {D(2023, 12, 31), *ends}
+    assert_same_rows(jobs.segment_history(spark, src, str(tmp_path)).collect(), history)
+
+
+def test_a_returning_user_gets_a_new_period(spark):
+    days = [D(2024, 1, 31), D(2024, 2, 29), D(2024, 3, 31), D(2024, 4, 30)]
+    seen = [(d, 1, s) for d, s in zip(days, ["loyal", "loyal", "inactive", "loyal"])] + [(days[2], 2, "one_time"), (days[3], 2, "one_time")]
+    rows = segmentation.validity_periods(spark.createDataFrame(seen, "snapshot date, user_id long, segment string")).collect()
+    assert sorted(tuple(r) for r in rows if r.user_id == 1)[0] == (1, "inactive", days[2], D(2024, 4, 29))
+    assert {(r.user_id, r.segment, r.valid_from, r.valid_to) for r in rows} == {
+        (1, "loyal", days[0], D(2024, 3, 30)), (1, "inactive", days[2], D(2024, 4, 29)), (1, "loyal", days[3], None), (2, "one_time", days[2], None)}

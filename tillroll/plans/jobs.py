@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cohorts, engagement, marketing, monetization, quality, segmentation
-from tillroll.operators.orders import analysis_date
+from tillroll.operators.orders import analysis_date, completed
 from tillroll.plans.storage import (
     KeyedTable,
     checkpointed,
@@ -217,6 +217,28 @@ def segment_membership_export(
     return spark.read.parquet(publish(rows, folder, partition_by=["segment"])).select("user_id", "segment", "recency_days", "frequency", "monetary")
 
 
+def segment_history(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+    """Keep every user's segment over time, as of the last day of each month with completed orders.
+
+    Each month's segments are stored once, under ``snapshots/snapshot=<date>``,
+    and never change afterwards; a later run only adds new months. The periods
+    drawn from them are published as ``history`` and returned.
+    """
+    root = output_root(spark, "segment_history", source, location)
+    t = shop_tables(spark, source)
+    first, last = completed(t).agg(F.min("order_date"), F.max("order_date")).first()
+    day = first
+    while day is not None and (day := (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)) <= last:
+        folder = f"{root}/snapshots/snapshot={day}"
+        if not exists(spark, folder):
+            publish(segmentation.segments_at(t, day).select("user_id", "segment"), folder)
+        day += dt.timedelta(days=1)
+    if not exists(spark, f"{root}/snapshots"):
+        return spark.createDataFrame([], "user_id BIGINT, segment STRING, valid_from DATE, valid_to DATE")
+    snapshots = spark.read.schema("user_id BIGINT, segment STRING, snapshot DATE").parquet(f"{root}/snapshots")
+    return spark.read.parquet(publish(segmentation.validity_periods(snapshots), f"{root}/history"))
+
+
 def reactivation_targets(
     spark: SparkSession, source: str, as_of: dt.date | None = None, location: str | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import is_completed
+from tillroll.functions.exact import MONEY, is_completed
 from tillroll.operators.kpis import KPI_COLUMNS, combine_days, kpi_row, registrations_by_day
 from tillroll.plans.storage import KeyedTable
 
@@ -27,6 +27,8 @@ DAILY_SCHEMA = (
     "day DATE, new_users BIGINT, active_users BIGINT, orders BIGINT, revenue DECIMAL(38,2), paying_users BIGINT"
 )
 
+KPI_TYPES = {c: MONEY if c == "revenue" else "bigint" for c in KPI_COLUMNS}
+
 
 def facts_of(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """The distinct facts of a batch: ``active`` and ``buyer`` per day and user, ``order`` per order."""
@@ -72,9 +74,13 @@ class DailyKpiStore:
             revenue=F.sum("amount").cast("decimal(38,2)"), paying_users=F.count_if(kind == "buyer"),
         ))
         before = self.daily.read(DAILY_SCHEMA)
-        if before is not None:
-            added = added.unionByName(before.join(added.select("day"), "day", "left_semi"))
-        self.daily.write_batch(combine_days(added), batch_id)
+        if before is None:
+            added = combine_days(added)
+        else:
+            before = before.select("day", *[F.col(c).alias(f"{c}_before") for c in KPI_COLUMNS])
+            total = {c: F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_before", F.lit(0)) for c in KPI_COLUMNS}
+            added = added.join(before, "day", "left").select("day", *[v.cast(KPI_TYPES[c]).alias(c) for c, v in total.items()])
+        self.daily.write_batch(added, batch_id)
         if batch_id % self.compact_every == 0:
             self.daily.compact(DAILY_SCHEMA)
         return True

@@ -24,14 +24,26 @@ def test_a_pasted_passage_is_removed_where_it_repeats(spark):
     assert set(found) == {1, 2} and all(r.first_id == 0 for r in found.values())
     cut = texts[1].encode()[found[1].start : found[1].end].decode()
     assert cut == passage.upper().rstrip(".") and found[1].n_words == 54
-    # The first sentence runs into the words before it; the other five repeat.
-    assert found[2].n_words == 45 and texts[2].encode()[found[2].start : found[2].end].decode() in passage
+    # The first sentence runs into the words before it and is found all the same.
+    assert found[2].n_words == 54 and texts[2].encode()[found[2].start : found[2].end].decode() == passage.rstrip(".")
 
     left = {r.doc_id: r.text for r in remove_passages(docs, repeated_passages(docs)).collect()}
     assert [left[i] for i in (0, 3, 4)] == [texts[i] for i in (0, 3, 4)]
     assert left[1] == f"{sentences(300, 2)}\n.\n{sentences(400, 2)}"
 
 
+def test_a_passage_without_a_whole_sentence_is_found_to_its_last_word(spark):
+    words = [re.sub("[.,]", "", prose(seed, 60)).split() for seed in range(1, 8)]
+    passage = " ".join(words[0][:12]) + ". " + " ".join(words[0][12:32])
+    texts = [" ".join([*words[i][:30], passage, *words[i + 1][30:]]) for i in (1, 3, 5)]
+    short = " ".join(words[0][40:59])
+    texts += [f"{' '.join(words[i][:9])} {short} {' '.join(words[i][50:])}" for i in (2, 4)]
+    found = {r.doc_id: r for r in repeated_passages(documents(spark, texts)).collect()}
+    assert set(found) == {1, 2}
+    for i, r in found.items():
+        assert (r.first_id, r.n_words, texts[i].encode()[r.start : r.end].decode()) == (0, 32, passage)
+
+
 def test_a_passage_that_repeats_within_its_document_stays_once(spark):
     text = "\n".join([sentences(1, 4)] * 50)
     (found,) = repeated_passages(documents(spark, [text])).collect()

@@ -1,11 +1,18 @@
 """Removing passages that repeat earlier ones, within and across documents.
 
-The units are sentences: a line is cut after each full stop, exclamation or
-question mark, so a passage is found wherever it was pasted into a line. Units
-are compared by a digest of their words, without case, punctuation and white
-space. The earliest occurrence, by document id and position, stays. Adjacent
-repeated units form a passage; only passages of some length are removed, which
-leaves short phrases that many texts share by chance alone.
+Two kinds of pieces are compared by a digest of their words, without case,
+punctuation and white space: sentences, where a line is also cut after each
+full stop, exclamation or question mark, and windows of as many words as the
+shortest passage to remove. Windows begin at every word, so a passage is found
+to its last word wherever it was pasted into running text. The earliest
+occurrence, by document id and position, stays. Repeated pieces that touch or
+overlap form a passage; only passages of some length are removed, which leaves
+short phrases that many texts share by chance alone.
+
+Most windows occur once. To keep them from the shuffle, each is known by an
+anchor: the smallest hash among the shorter word groups inside it. Equal
+windows have equal anchors, so only windows whose anchor occurs twice are
+compared.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.filters import key_filter, passes
-from tillroll.llm.words import PUNCTUATION, SPACES, Words, mix, ordered_hash, scan, small_batches
+from tillroll.llm.words import PUNCTUATION, SPACES, Words, mix, ordered_hash, scan, shingles, small_batches
 from tillroll.plans.storage import checkpointed
 
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -38,50 +45,86 @@ def _unit_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(first)
 
 
+def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor of the ``size`` words from each word on, whether they are a window, and all occurrences of anchors.
+
+    Windows lie within one text and have two different words at least: one
+    word said over and over is no passage.
+    """
+    part = max(1, size // 2)
+    groups, window = shingles(words, part)[0], shingles(words, size)[1]
+    if size > 1:
+        changes = np.concatenate([[0], np.cumsum(words.hashes[1:] != words.hashes[:-1])])
+        window &= changes[np.minimum(np.arange(len(changes)) + size, len(changes)) - 1] > changes
+    anchor = groups.copy()
+    for k in range(1, min(size - part + 1, len(groups))):
+        np.minimum(anchor[:-k], groups[k:], out=anchor[:-k])
+    of_windows = np.where(window, anchor, np.uint64(0))
+    largest = of_windows.copy()
+    for k in range(1, min(size - part + 1, len(groups))):
+        np.maximum(largest[k:], of_windows[:-k], out=largest[k:])
+    return anchor, window, groups[largest == groups]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per passage to remove: ``id_col``, ``start``, ``end``, ``n_words`` and ``first_id``.
 
     ``start`` and ``end`` are offsets in the UTF-8 bytes of the original text;
     ``first_id`` is the document with the earliest occurrence of the passage's
-    first sentence. Null and empty texts have no units. A null id ranks
+    first piece. Null and empty texts have no pieces. A null id ranks
     before all others. Rows that repeat both an id and a text cannot be told
     apart and count as one occurrence. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    def units(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            words = scan(batch.column("text"), PUNCTUATION)
+            if len(words.starts):
+                yield pa.RecordBatch.from_arrays([pa.array(_anchors(words, min_words)[2].view(np.int64))], names=["anchor"])
+
+    often = texts.mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = key_filter(checkpointed(often.select("anchor")))
+
+    def pieces(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = scan(batch.column("text"), PUNCTUATION)
             if not len(words.starts):
                 continue
-            first = _unit_starts(words)
-            last = np.append(first[1:], len(words.starts)) - 1
-            digest = mix(ordered_hash(words.hashes, first))
+            sentence = _unit_starts(words)
+            anchor, window, _ = _anchors(words, min_words)
+            window = np.flatnonzero(window)
+            window = window[passes(repeated.value, anchor[window])]
+            first = np.concatenate([sentence, window])
+            size = np.concatenate([np.diff(np.append(sentence, len(words.starts))), np.full(len(window), min_words)])
+            digest = np.concatenate([mix(ordered_hash(words.hashes, sentence)), shingles(words, min_words)[0][window]])
+            if wanted is not None:
+                keep = passes(wanted, digest)
+                first, size, digest = first[keep], size[keep], digest[keep]
             row = words.row_of_word()[first]
-            number = np.arange(len(first)) - np.searchsorted(first, words.rows[row])
-            keep = np.arange(len(first)) if wanted is None else np.flatnonzero(passes(wanted, digest))
-            columns = [digest.view(np.int64), number]
+            columns = [digest.view(np.int64), first - words.rows[row]]
             if wanted is not None:
-                columns += [last - first + 1, words.starts[first] - words.offsets[row], words.ends[last] - words.offsets[row]]
-            arrays = [batch.column("id").take(pa.array(row[keep])), *(pa.array(c[keep]) for c in columns)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["id", "digest", "unit", "n_words", "start", "end"][: len(arrays)])
+                columns += [size, words.starts[first] - words.offsets[row], words.ends[first + size - 1] - words.offsets[row]]
+            arrays = [batch.column("id").take(pa.array(row)), *map(pa.array, columns)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["id", "digest", "word", "n_words", "start", "end"][: len(arrays)])
 
-    every = texts.mapInArrow(lambda batches: units(batches, None), "id long, digest long, unit long")
-    groups = every.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.count(F.lit(1)).alias("n"))
+    every = texts.mapInArrow(lambda batches: pieces(batches, None), "id long, digest long, word long")
+    groups = every.groupBy("digest").agg(F.min(F.struct("id", "word")).alias("first"), F.count(F.lit(1)).alias("n"))
     groups = checkpointed(groups.where("n > 1").select("digest", "first"))
     likely = key_filter(groups.select("digest"))
 
-    schema = "id long, digest long, unit long, n_words long, start long, end long"
-    again = texts.mapInArrow(lambda batches: units(batches, likely.value), schema).join(groups, "digest")
-    again = again.where(~F.struct("id", "unit").eqNullSafe(F.col("first")))
-    in_order = Window.partitionBy("id").orderBy("unit")
-    run = F.col("unit") - F.dense_rank().over(in_order)
-    # Rows that repeat an id and a text give the same units again.
-    unit = again.withColumn("run", run).groupBy("id", "run", "unit").agg(*(F.min(c).alias(c) for c in ("start", "end", "n_words", "first")))
-    passages = unit.groupBy("id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.min_by("first.id", "unit").alias("first_id")
+    schema = "id long, digest long, word long, n_words long, start long, end long"
+    again = texts.mapInArrow(lambda batches: pieces(batches, likely.value), schema).join(groups, "digest")
+    again = again.where(~F.struct("id", "word").eqNullSafe(F.col("first"))).withColumn("stop", F.col("word") + F.col("n_words"))
+    in_order = Window.partitionBy("id").orderBy("word")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = again.withColumn("apart", F.coalesce(F.col("word") > reached, F.lit(True)).cast("int"))
+    run = F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    passages = apart.withColumn("run", run).groupBy("id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("stop") - F.min("word")).alias("n_words"),
+        F.min(F.struct("word", "first")).alias("piece"),
     )
-    return passages.where(F.col("n_words") >= min_words).select(F.col("id").alias(id_col), "start", "end", "n_words", "first_id")
+    return passages.where(F.col("n_words") >= min_words).select(F.col("id").alias(id_col), "start", "end", "n_words", F.col("piece.first.id").alias("first_id"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

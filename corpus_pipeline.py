@@ -37,9 +37,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the documents as token files and return what was stored: a row per document with its ids."""
+    """Store the documents as token files and return what was stored: a row per document with its ids.
+
+    ``docs`` is a stored table, whose order is kept: training reads the tokens in the random order of the mixture.
+    """
     location = f"{work_dir(spark)}/corpus-tokens-{uuid.uuid4().hex}"
-    token_files.write_token_files(docs, location, end_id=2)
+    token_files.write_token_files(docs, location, end_id=2, order=[F.col("_metadata.file_path"), F.col("_metadata.row_index")])
     return token_files.read_token_files(spark, location)
 
 

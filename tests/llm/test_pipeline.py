@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -28,3 +29,11 @@ def test_run_ends_in_the_tokens_of_kept_documents(spark, data_dir):
     assert 0 < len(rows) < 2 * len(texts)
     for r in rows:
         assert np.frombuffer(r.ids, "<u4").tolist() == [*library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 2]
+
+
+def test_tokens_keep_the_random_order_of_the_mixture(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    corpus_pipeline.mix(spark, spark.read.parquet(f"{source}/documents.parquet"), source).repartition(3).write.parquet(f"{tmp_path}/mixed")
+    stored = [i for file in sorted(tmp_path.glob("mixed/*.parquet")) for i in pq.read_table(file)["doc_id"].to_pylist()]
+    tokens = corpus_pipeline.write_tokens(spark, spark.read.parquet(f"{tmp_path}/mixed"), source)
+    assert [r.doc_id for r in tokens.orderBy("start", "n_tokens").collect()] == stored != sorted(stored)

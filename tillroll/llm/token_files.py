@@ -13,8 +13,9 @@ A stored corpus is a folder with two Parquet tables:
     One row per chunk: ``shard``, ``chunk``, ``start`` (ids of the whole corpus
     before it) and ``n_ids``, to find the chunks of any range of ids.
 
-Shards, chunks and documents follow ascending document ids. Documents never
-cross chunks, so every chunk is decoded on its own.
+Shards, chunks and documents follow ascending document ids or an order of the
+caller's, such as that of a shuffled mixture. Documents never cross chunks, so
+every chunk is decoded on its own.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.pretokens import UnitCodes, UnitSplitter, vocabulary_text
@@ -139,16 +140,19 @@ def write_token_files(
     vocabulary: str | None = None,
     end_id: int | None = None,
     plane_bits: int = 8,
+    order: list[Column] | None = None,
 ) -> str:
     """Encode every whole text and store the ids under ``location``, a folder that must not exist yet.
 
     ``end_id`` closes each document. Null texts are empty and get the end id
-    alone. Rows with equal ids stay separate documents, side by side and
-    ordered by text; a null id sorts first. Other columns are not stored.
+    alone. Documents are stored by ascending ``order``, by id if not given, and
+    those in equal places by id and text; a null id sorts first. Rows with
+    equal ids stay separate documents. Other columns are not stored.
     """
     rules = docs.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    places = {f"place_{i}": column for i, column in enumerate(order or [])}
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *(column.alias(name) for name, column in places.items()))
+    rows = rows.repartitionByRange(*(places or ["id"])).sortWithinPartitions(*places, "id", "text").select("id", "text")
 
     def chunk(number: int, first: int, doc_ids: list, lengths: list, parts: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.concatenate(parts)

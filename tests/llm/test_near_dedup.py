@@ -91,3 +91,10 @@ def test_components_of_paths_stars_and_random_links(spark):
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "x long, y long").repartition(16)).collect()}
     assert {n: found.get(n, n) for link in links for n in link} == {n: expected[n] for link in links for n in link}
     assert connected_components(spark.range(0).select("id", F.col("id").alias("b"))).collect() == []
+
+
+def test_very_short_near_copies_share_a_band(spark):
+    # Made-up texts of five shingles, one of which takes a place in every six neighbouring ones.
+    texts = [" ".join([f"w{n}{n}", *(f"{c}{n}" for c in "abcdefgh")]) for n in (12143, 62992, 63574, 67162)]
+    docs = documents(spark, [*texts, *(t.rsplit(" ", 1)[0] for t in texts)])
+    assert sorted(r.doc_id % 4 for r in without_near_copies(docs).collect()) == [0, 1, 2, 3]

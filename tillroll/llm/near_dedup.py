@@ -41,6 +41,9 @@ BAND = 6
 #: Shingles that a block of sets holds, unless a single document has more.
 BLOCK = 1 << 15
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Order of the places before bands are cut. A shingle takes places in equal steps, so in
+#: a very short text one differing shingle could otherwise reach every band.
+_BANDED = np.argsort(mix(np.arange(1, PLACES + 1, dtype=np.uint64)))
 _OF_RANK = np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,7 +90,7 @@ def _bands(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         count = np.bincount(row, minlength=n)
         node = np.zeros(n, np.uint64)
         np.add.at(node, row, mix(element))
-        lines = signatures(row, element, n)
+        lines = signatures(row, element, n)[:, _BANDED]
         keys = np.zeros((n, bands), np.uint64)
         for k in range(BAND):
             keys = keys * np.uint64(0x9E3779B97F4A7C15) + lines[:, k : bands * BAND : BAND]

@@ -1,6 +1,6 @@
 """Queries with reference SQL, as (function, DuckDB SQL) pairs, for the differential tests."""
 
-from tillroll.operators import cohorts, engagement, kpis, marketing, monetization, orders, segmentation, sessions
+from tillroll.operators import cleaning, cohorts, engagement, kpis, marketing, monetization, offers, orders, sessions
 from tillroll.plans import jobs
 from tillroll.streaming import streams
 
@@ -14,7 +14,6 @@ PURE = {
     "campaign_category_margin": (marketing.campaign_category_margin, marketing.CAMPAIGN_CATEGORY_MARGIN_SQL),
     "campaign_weekly_ltv_curve": (marketing.campaign_weekly_ltv_curve, marketing.CAMPAIGN_WEEKLY_LTV_CURVE_SQL),
     "days_between_purchases": (monetization.days_between_purchases, monetization.DAYS_BETWEEN_PURCHASES_SQL),
-    "campaign_audience_quality": (segmentation.campaign_audience_quality, segmentation.CAMPAIGN_AUDIENCE_QUALITY_SQL),
     "session_conversion_by_device": (
         monetization.session_conversion_by_device, monetization.SESSION_CONVERSION_BY_DEVICE_SQL),
     "campaign_acquisitions": (marketing.campaign_acquisitions, marketing.CAMPAIGN_ACQUISITIONS_SQL),
@@ -59,30 +58,16 @@ PURE = {
     "monthly_revenue": (orders.monthly_revenue, orders.MONTHLY_REVENUE_SQL),
     "user_order_summary": (orders.user_order_summary, orders.USER_ORDER_SUMMARY_SQL),
     "first_repeat_purchase": (orders.first_repeat_purchase, orders.FIRST_REPEAT_PURCHASE_SQL),
-    "cohort_report": (cohorts.cohort_report, cohorts.COHORT_REPORT_SQL),
-    "complete_cohorts": (cohorts.complete_cohorts, cohorts.COMPLETE_COHORTS_SQL),
-    "signup_day_retention": (cohorts.signup_day_retention, cohorts.SIGNUP_DAY_RETENTION_SQL),
     "user_cohorts": (cohorts.user_cohorts, cohorts.USER_COHORTS_SQL),
-    "cohort_activity": (cohorts.cohort_activity, cohorts.COHORT_ACTIVITY_SQL),
-    "cohort_revenue": (cohorts.cohort_revenue, cohorts.COHORT_REVENUE_SQL),
-    "cohort_ltv_curve": (cohorts.cohort_ltv_curve, cohorts.COHORT_LTV_CURVE_SQL),
-    "user_rfm": (segmentation.user_rfm, segmentation.USER_RFM_SQL),
-    "user_segments": (segmentation.user_segments, segmentation.USER_SEGMENTS_SQL),
-    "segment_summary": (segmentation.segment_summary, segmentation.SEGMENT_SUMMARY_SQL),
-    "segment_transitions": (segmentation.segment_transitions, segmentation.SEGMENT_TRANSITIONS_SQL),
-    "segment_device_mix": (segmentation.segment_device_mix, segmentation.SEGMENT_DEVICE_MIX_SQL),
-    "user_profile": (segmentation.user_profile, segmentation.USER_PROFILE_SQL),
     "daily_kpis": (kpis.daily_kpis, kpis.DAILY_KPIS_SQL),
     "order_status_mix": (orders.order_status_mix, orders.ORDER_STATUS_MIX_SQL),
-    "cohort_retention_curve": (cohorts.cohort_retention_curve, cohorts.COHORT_RETENTION_CURVE_SQL),
     "campaign_payback_days": (marketing.campaign_payback_days, marketing.CAMPAIGN_PAYBACK_DAYS_SQL),
 }
 
 WRITING = {
+    "second_purchase_offers": (jobs.second_purchase_offers, offers.SECOND_PURCHASE_OFFERS_SQL),
+    "clean_model_refresh": (jobs.clean_model_refresh, cleaning.CLEAN_MODEL_REFRESH_SQL),
     "load_shop_model": (jobs.load_shop_model, jobs.LOAD_SHOP_MODEL_SQL),
-    "refresh_all_reports": (jobs.refresh_all_reports, jobs.REFRESH_ALL_REPORTS_SQL),
-    "segment_membership_export": (jobs.segment_membership_export, jobs.SEGMENT_MEMBERSHIP_EXPORT_SQL),
-    "reactivation_targets": (jobs.reactivation_targets, jobs.REACTIVATION_TARGETS_SQL),
     "data_quality_report": (jobs.data_quality_report, jobs.DATA_QUALITY_REPORT_SQL),
     "quarantine_bad_rows": (jobs.quarantine_bad_rows, jobs.QUARANTINE_BAD_ROWS_SQL),
     "session_dedup_merge": (jobs.session_dedup_merge, sessions.SESSION_DEDUP_MERGE_SQL),

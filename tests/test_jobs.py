@@ -12,7 +12,7 @@ from shop import D, money, order, write_shop
 from tillroll.operators import kpis, marketing, segmentation
 from tillroll.plans import jobs, storage
 from tillroll.plans.incremental import DailyKpiStore
-from tillroll.sources.tables import TABLE_SCHEMAS, SchemaMismatch, read_table_with_row_ids, shop_tables
+from tillroll.sources.tables import TABLE_SCHEMAS, SchemaMismatch, read_table, read_table_with_row_ids, shop_tables
 
 
 def test_refresh_keeps_finished_reports_and_follows_the_input(spark, tmp_path):
@@ -182,3 +182,50 @@ def test_a_returning_user_gets_a_new_period(spark):
     assert sorted(tuple(r) for r in rows if r.user_id == 1)[0] == (1, "inactive", days[2], D(2024, 4, 29))
     assert {(r.user_id, r.segment, r.valid_from, r.valid_to) for r in rows} == {
         (1, "loyal", days[0], D(2024, 3, 30)), (1, "inactive", days[2], D(2024, 4, 29)), (1, "loyal", days[3], None), (2, "one_time", days[2], None)}
+
+
+def test_segment_history_follows_late_orders(spark, tmp_path):
+    start = D(2024, 1, 5)
+    src = write_shop(spark, tmp_path / "src", shop_users=[(u, start, None) for u in (1, 2)],
+                     shop_orders=[order(1, 1, start, 5), order(2, 1, D(2024, 4, 30), 5)])
+    out = str(tmp_path / "history")
+    segments = lambda: {(r.user_id, r.segment, r.valid_from, r.valid_to) for r in jobs.segment_history(spark, src, out).collect()}
+    before = segments()
+    assert (2, "inactive", D(2024, 2, 29), None) in before
+    snapshots = lambda: {p.name for p in os.scandir(f"{out}/snapshots") if not p.name.startswith("_")}
+    stored = snapshots()
+    late = spark.createDataFrame([order(3, 2, D(2024, 3, 10), 5)], read_table(spark, src, "shop_orders").schema)
+    late.write.mode("append").parquet(f"{src}/shop_orders.parquet")
+    assert segments() == before - {(2, "inactive", D(2024, 2, 29), None)} | {(2, "inactive", D(2024, 2, 29), D(2024, 3, 30)), (2, "one_time", D(2024, 3, 31), None)}
+    # February ended before the late order, so its snapshot is not made again.
+    assert {name[:7] for name in snapshots() - stored} == {"2024-03", "2024-04"}
+    for day in (D(2024, 3, 31), D(2024, 4, 30)):
+        valid = [(u, s) for u, s, first, last in segments() if first <= day and (last is None or last >= day)]
+        assert_same_rows(valid, segmentation.user_segments(spark, src, day).select("user_id", "segment").collect())
+
+
+def test_clean_model_is_a_source_and_a_rerun_replaces_it(spark, data_dir, tmp_path):
+    src = f"{data_dir}/odd"
+    effect = jobs.clean_model_refresh(spark, src, str(tmp_path)).collect()
+    assert_same_rows(jobs.clean_model_refresh(spark, src, str(tmp_path)).collect(), effect)
+    raw, clean = shop_tables(spark, src), shop_tables(spark, f"{tmp_path}/model")
+    for name, rows in raw.by_name().items():
+        removed = spark.read.parquet(f"{tmp_path}/removed/{name}")
+        assert clean.table(name).count() + removed.count() == rows.count(), name
+        assert removed.where("reason is null").isEmpty()
+    assert {r[0] for r in spark.read.parquet(f"{tmp_path}/removed/user_sessions").select("reason").distinct().collect()} == {"unknown_user", "superseded"}
+    for name, report in jobs.REPORTS.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/{name}").collect(), report(spark, f"{tmp_path}/model").collect(), name)
+
+
+def test_offers_for_known_and_unknown_baskets(spark, tmp_path):
+    day = D(2024, 1, 20)
+    products = [(p, "c", money(1)) for p in range(1, 7)]
+    # Users 1-3 buy products 1 and 2, user 1 also 3; user 7 bought product 1 only, user 8 nothing known.
+    orders = [order(u, u, day, 5) for u in (1, 2, 3)] + [order(7, 7, D(2024, 1, 12), 5), order(8, 8, D(2024, 1, 13), 5)]
+    items = [(u, p, 1, money(5)) for u in (1, 2, 3) for p in (1, 2)] + [(1, 3, 1, money(5)), (7, 1, 2, money(5)), (7, 1, 2, money(5)), (8, 99, 1, money(5))]
+    src = write_shop(spark, tmp_path / "src", products=products, shop_orders=orders, order_items=items)
+    rows = jobs.second_purchase_offers(spark, src, location=str(tmp_path / "out")).collect()
+    assert sorted((r.user_id, r.rank, r.product_id, r.score) for r in rows) == [
+        (7, 1, 2, 3), (7, 2, 3, 1), (7, 3, 4, 0), (8, 1, 1, 0), (8, 2, 2, 0), (8, 3, 3, 0)]
+    assert jobs.second_purchase_offers(spark, write_shop(spark, tmp_path / "none"), location=str(tmp_path / "empty")).collect() == []

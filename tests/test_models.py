@@ -8,8 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shop import order, session, write_shop
-from tillroll.operators import engagement, monetization, scoring, segmentation
+from tillroll.operators import engagement, forecast, monetization, scoring, segmentation
 from tillroll.operators.orders import analysis_date
+from tillroll.plans import jobs
 from tillroll.sources.tables import shop_tables
 
 
@@ -113,3 +114,32 @@ def test_propensity_features_end_before_the_label_starts(spark, tmp_path):
     # An order in the first week is no outcome to predict, nor is one on day 30.
     assert {u: r.label for u, r in rows.items()} == {1: 0.0, 2: 1.0, 3: 0.0}
     assert (rows[2].week_sessions, rows[2].week_days) == (1.0, 1.0)
+
+
+def test_value_forecast_beats_a_flat_rate_on_unseen_users(spark, data_dir, tmp_path):
+    rows = jobs.user_value_forecast(spark, f"{data_dir}/sf0.1", location=str(tmp_path))
+    (folder,) = tmp_path.glob("as_of=*")
+    errors = spark.read.parquet(f"{folder}/errors").first()
+    assert errors.test_users > 1000 and errors.mean_squared_error < 0.9 * errors.baseline_squared_error
+    assert rows.where("predicted_90d is null or predicted_90d < revenue_30d or (revenue_90d is null) != (user_group = 'forecast')").isEmpty()
+    campaigns = spark.read.parquet(f"{folder}/campaigns").agg(F.sum("users"), F.sum("revenue_30d")).first()
+    assert tuple(campaigns) == tuple(rows.agg(F.count(F.lit(1)), F.sum("revenue_30d")).first())
+
+
+def test_value_forecast_uses_nothing_later_than_the_first_month(spark, tmp_path):
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
+    day = lambda n: first + dt.timedelta(days=n)
+    orders = [order(1, 1, day(29), 5), order(2, 1, day(30), 7), order(3, 1, day(89), 11), order(4, 1, day(90), 13), order(5, 9, last, 1)]
+    src = write_shop(spark, tmp_path, shop_users=[(1, first, 4), (2, last - dt.timedelta(days=29), None), (3, last, None)], shop_orders=orders,
+                     user_sessions=[session(1, 1, dt.datetime(2024, 1, 30, 9)), session(2, 1, dt.datetime(2024, 1, 31, 9))])
+    rows = {r.user_id: r for r in forecast.user_values(shop_tables(spark, src), last).collect()}
+    assert set(rows) == {1, 2} and (rows[1].user_group, rows[2].user_group) == ("train", "forecast")
+    assert (float(rows[1].revenue_30d), float(rows[1].revenue_90d), rows[2].revenue_90d) == (5, 23, None)
+    assert (rows[1].orders, rows[1].active_days, rows[1].since_last) == (1, 1, 1)
+
+
+def test_models_score_nobody_while_there_is_nothing_to_learn(spark, tmp_path):
+    start = dt.date(2024, 1, 1)
+    src = write_shop(spark, tmp_path, shop_users=[(1, start, None)], shop_orders=[order(1, 1, start, 5), order(2, 1, start + dt.timedelta(days=20), 5)])
+    assert [r.churn_risk for r in scoring.churn_risk_scores(spark, src).collect()] == [None]
+    assert [r.propensity for r in scoring.first_purchase_propensity(spark, src).collect()] == [None]

@@ -27,8 +27,8 @@ def _unknown_rows(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
     return per_key.join(known, key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
 
 
-def _with_unknown_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """``rows`` with ``user_unknown``, true where the non-null user_id is not in ``users``.
+def with_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` with ``user_unknown``, which is true (else NULL) where the non-null user_id is not in ``users``.
 
     The unknown ids are stored first. They are unique and few, and joining
     them leaves adaptive execution free to split the rows of a heavy user.
@@ -109,7 +109,7 @@ def violation_counts(t: ShopTables) -> DataFrame:
 
 def label_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders with ``reason``: null_user, unknown_user, null_order_date or 'clean'."""
-    flagged = _with_unknown_users(orders, users)
+    flagged = with_known_users(orders, users)
     reason = (
         F.when(F.col("user_id").isNull(), "null_user")
         .when(F.col("user_unknown"), "unknown_user")
@@ -158,7 +158,7 @@ def label_sessions(sessions_with_ids: DataFrame, users: DataFrame) -> DataFrame:
         *[F.desc_nulls_last(c) for c in ("session_duration_minutes", "pages_viewed", "row_file", "row_index")]
     )
     ranked = sessions_with_ids.withColumn("version", F.row_number().over(versions))
-    flagged = _with_unknown_users(ranked, users)
+    flagged = with_known_users(ranked, users)
     reason = (
         F.when(F.col("user_unknown"), "unknown_user").when(F.col("version") > 1, "superseded").otherwise("clean")
     )

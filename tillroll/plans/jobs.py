@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cohorts, engagement, marketing, monetization, quality, segmentation
-from tillroll.operators.orders import analysis_date, completed
+from tillroll.operators import cleaning, cohorts, engagement, forecast, marketing, monetization, offers, quality, segmentation
+from tillroll.operators.orders import analysis_date, completed, completed_buyer_orders
 from tillroll.plans.storage import (
     KeyedTable,
     checkpointed,
@@ -29,6 +29,7 @@ from tillroll.plans.storage import (
 from tillroll.sources.tables import (
     TABLE_KEYS,
     TABLE_SCHEMAS,
+    ShopTables,
     check_files,
     read_table,
     read_table_with_row_ids,
@@ -113,17 +114,45 @@ def refresh_all_reports(spark: SparkSession, source: str, location: str | None =
     """
     files = input_fingerprint(spark, [table_path(source, name) for name in TABLE_SCHEMAS])
     root = f"{output_root(spark, 'reports', source, location)}/input-{files}"
-    t = shop_tables(spark, source)
+    return _counts(spark, _write_reports(shop_tables(spark, source), root, resume=True), "report_name")
+
+
+def _write_reports(t: ShopTables, root: str, resume: bool) -> dict[str, str]:
+    """Write each report to its folder under ``root``, or only the missing ones to ``resume``; returns the folders by name."""
 
     def refresh(name: str, report: Callable[[SparkSession, object], DataFrame]):
         def run() -> str:
             folder = f"{root}/{name}"
-            return folder if exists(spark, folder) else publish(report(spark, t), folder)
+            return folder if resume and exists(t.spark, folder) else publish(report(t.spark, t), folder)
+
+        return run
+
+    return in_parallel({name: refresh(name, report) for name, report in REPORTS.items()})
+
+
+def clean_model_refresh(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+    """Clean the shop tables, run all thirteen reports on the clean model, and compare monthly key figures.
+
+    Writes the six clean tables to ``model``, which is a ``source`` for every
+    query; the removed rows with their reasons to ``removed``; the reports to
+    ``reports``; and the comparison, which is returned, to ``effect``. A rerun
+    replaces them all.
+    """
+    root = output_root(spark, "clean_model", source, location)
+    raw = shop_tables(spark, source)
+
+    def write(name: str, rows: DataFrame):
+        def run() -> None:
+            split = checkpointed(rows)
+            publish(split.where("reason != 'clean'"), f"{root}/removed/{name}")
+            publish(split.where("reason = 'clean'").drop("reason"), table_path(f"{root}/model", name))
 
         return run
 
-    written = in_parallel({name: refresh(name, report) for name, report in REPORTS.items()})
-    return _counts(spark, written, "report_name")
+    in_parallel({name: write(name, rows) for name, rows in cleaning.split_model(raw).items()})
+    clean = shop_tables(spark, f"{root}/model")
+    _write_reports(clean, f"{root}/reports", resume=False)
+    return spark.read.parquet(publish(cleaning.cleaning_effect(raw, clean), f"{root}/effect"))
 
 
 def data_quality_report(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
@@ -220,25 +249,55 @@ def segment_membership_export(
 def segment_history(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Keep every user's segment over time, as of the last day of each month with completed orders.
 
-    Each month's segments are stored once, under ``snapshots/snapshot=<date>``,
-    and never change afterwards; a later run only adds new months. The periods
-    drawn from them are published as ``history`` and returned.
+    Each month's segments are stored once, in a folder that also names a digest
+    of the rows they were drawn from. A later run adds new months and repeats
+    only those that late orders, sessions or registrations have changed. The
+    periods drawn from them are published as ``history`` and returned.
     """
     root = output_root(spark, "segment_history", source, location)
     t = shop_tables(spark, source)
     first, last = completed(t).agg(F.min("order_date"), F.max("order_date")).first()
-    day = first
+    day, digests, stored = first, segmentation.input_digests(t), []
     while day is not None and (day := (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)) <= last:
-        folder = f"{root}/snapshots/snapshot={day}"
+        folder = f"{root}/snapshots/{day}-{digests(day)}"
         if not exists(spark, folder):
-            publish(segmentation.segments_at(t, day).select("user_id", "segment"), folder)
+            publish(segmentation.segments_at(t, day).select("user_id", "segment", F.lit(day).alias("snapshot")), folder)
+        stored.append(folder)
         day += dt.timedelta(days=1)
-    if not exists(spark, f"{root}/snapshots"):
-        return spark.createDataFrame([], "user_id BIGINT, segment STRING, valid_from DATE, valid_to DATE")
-    snapshots = spark.read.schema("user_id BIGINT, segment STRING, snapshot DATE").parquet(f"{root}/snapshots")
+    schema = "user_id BIGINT, segment STRING, snapshot DATE"
+    snapshots = spark.read.schema(schema).parquet(*stored) if stored else spark.createDataFrame([], schema)
     return spark.read.parquet(publish(segmentation.validity_periods(snapshots), f"{root}/history"))
 
 
+def second_purchase_offers(spark: SparkSession, source: str, as_of: dt.date | None = None, location: str | None = None) -> DataFrame:
+    """Write the mailing list for the week after a first purchase: three products for each recipient.
+
+    Recipients bought for the first time seven to ten days before ``as_of``
+    (default: the latest completed order date) and not again since. A rerun for
+    the same date replaces the list.
+    """
+    t = shop_tables(spark, source)
+    day = as_of if as_of is not None else completed_buyer_orders(t).agg(F.max("order_date")).first()[0]
+    rows = spark.createDataFrame([], offers.OFFERS_SCHEMA) if day is None else offers.second_purchase_list(t, day)
+    return spark.read.parquet(publish(rows, f"{output_root(spark, 'second_purchase_offers', source, location)}/as_of={day}"))
+
+
+def user_value_forecast(spark: SparkSession, source: str, as_of: dt.date | None = None, location: str | None = None) -> DataFrame:
+    """Forecast each user's ninety-day revenue, so that young campaigns can be judged.
+
+    Writes the forecast per user (``users``, returned) and per campaign
+    (``campaigns``), and its error on users that it did not learn from
+    (``errors``). A rerun for the same date replaces them.
+    """
+    t = shop_tables(spark, source)
+    day = as_of if as_of is not None else analysis_date(t)
+    root = f"{output_root(spark, 'user_value_forecast', source, location)}/as_of={day}"
+    users = spark.read.parquet(publish(forecast.value_forecast(t, day), f"{root}/users"))
+    publish(forecast.campaign_forecast(users), f"{root}/campaigns")
+    publish(forecast.forecast_errors(users), f"{root}/errors")
+    return users
+
+
 def reactivation_targets(
     spark: SparkSession, source: str, as_of: dt.date | None = None, location: str | None = None
 ) -> DataFrame:
@@ -255,20 +314,6 @@ LOAD_SHOP_MODEL_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _report_sql(name: str) -> str:
-    module = {
-        "campaign": marketing, "sticky": engagement, "device_engagement": engagement,
-        "monthly_arpu": monetization, "category": monetization, "device_monetization": monetization,
-        "repeat": monetization, "purchase": monetization, "cohort": cohorts, "segment": segmentation,
-    }
-    owner = next(m for prefix, m in module.items() if name.startswith(prefix))
-    return getattr(owner, f"{name.upper()}_SQL")
-
-
-REFRESH_ALL_REPORTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({_report_sql(name)})" for name in REPORTS
-)
-
 DATA_QUALITY_REPORT_SQL = """
 WITH o AS (
   SELECT o.*, u.user_id IS NOT NULL AS known FROM shop_orders o
@@ -336,6 +381,3 @@ UNION ALL SELECT 'user_sessions', reason, count(*) FROM s GROUP BY reason
 UNION ALL SELECT 'shop_users', 'clean', count(*) FROM shop_users
 UNION ALL SELECT 'products', 'clean', count(*) FROM products
 """
-
-SEGMENT_MEMBERSHIP_EXPORT_SQL = segmentation.SEGMENT_MEMBERSHIP_EXPORT_SQL
-REACTIVATION_TARGETS_SQL = segmentation.REACTIVATION_TARGETS_SQL

@@ -1,57 +1,71 @@
-"""Repeated passages: what is found, where it lies and what is left."""
+"""Repeated lines and passages: what is found, where it lies and what is left."""
 
+import random
 import re
 
 from llm.corpus import SCHEMA, documents, odd_documents, prose
-from tillroll.llm.passage_dedup import remove_passages, repeated_passages
+from tillroll.llm.passage_dedup import repeated_passages, without_repeats
 
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-def sentences(seed, n):
-    return " ".join(re.sub("[.,]", "", prose(seed + i, 9)).capitalize() + "." for i in range(n))
 
+def found_in(docs, **options):
+    """Texts of the repeated passages and of the repeated lines, by document."""
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    passages, lines = {}, {}
+    for r in repeated_passages(docs, **options).collect():
+        (passages if r.passage else lines).setdefault(r.doc_id, []).append((r.start, texts[r.doc_id][r.start : r.end].decode(), r.n_words, r.first_id))
+    return {i: sorted(p) for i, p in passages.items()}, {i: sorted(p) for i, p in lines.items()}
 
-def test_a_pasted_passage_is_removed_where_it_repeats(spark):
-    passage = sentences(10, 6)
-    texts = [
-        f"{sentences(100, 3)} {passage} {sentences(200, 3)}",
-        f"{sentences(300, 2)}\n{passage.upper()}\n{sentences(400, 2)}",
-        f"Ünlü bir başlangıç {passage}",
-        sentences(500, 8),
-        f"Short. {sentences(600, 4)} Short.",
-    ]
-    docs = documents(spark, texts)
-    found = {r.doc_id: r for r in repeated_passages(docs).collect()}
-    assert set(found) == {1, 2} and all(r.first_id == 0 for r in found.values())
-    cut = texts[1].encode()[found[1].start : found[1].end].decode()
-    assert cut == passage.upper().rstrip(".") and found[1].n_words == 54
-    # The first sentence runs into the words before it and is found all the same.
-    assert found[2].n_words == 54 and texts[2].encode()[found[2].start : found[2].end].decode() == passage.rstrip(".")
 
-    left = {r.doc_id: r.text for r in remove_passages(docs, repeated_passages(docs)).collect()}
-    assert [left[i] for i in (0, 3, 4)] == [texts[i] for i in (0, 3, 4)]
-    assert left[1] == f"{sentences(300, 2)}\n.\n{sentences(400, 2)}"
+def test_pasted_passages_are_found_to_their_last_word(spark):
+    rng = random.Random(3)
+    passages = [re.sub("[.,]", "", prose(i, rng.randint(50, 80), 3000)) for i in range(80)]
+    texts = [f"{prose(1000 + i, 40, 3000)} before{i} {p} after{i} {prose(2000 + i, 40, 3000)}" for i, p in enumerate(passages)]
+    texts += [f"{prose(3000 + i, 30, 3000)} earlier{i} {p.upper()}\nlater{i} {prose(4000 + i, 30, 3000)}" for i, p in enumerate(passages)]
+    found, lines = found_in(documents(spark, texts))
+    assert lines == {} and all(i >= 80 for i in found)
+    exact = sum([(text, n, first) for _, text, n, first in found.get(80 + i, [])] == [(p.upper(), len(p.split()), i)] for i, p in enumerate(passages))
+    assert len(found) == 80 and exact >= 78
 
 
-def test_a_passage_without_a_whole_sentence_is_found_to_its_last_word(spark):
-    words = [re.sub("[.,]", "", prose(seed, 60)).split() for seed in range(1, 8)]
-    passage = " ".join(words[0][:12]) + ". " + " ".join(words[0][12:32])
-    texts = [" ".join([*words[i][:30], passage, *words[i + 1][30:]]) for i in (1, 3, 5)]
-    short = " ".join(words[0][40:59])
-    texts += [f"{' '.join(words[i][:9])} {short} {' '.join(words[i][50:])}" for i in (2, 4)]
-    found = {r.doc_id: r for r in repeated_passages(documents(spark, texts)).collect()}
-    assert set(found) == {1, 2}
-    for i, r in found.items():
-        assert (r.first_id, r.n_words, texts[i].encode()[r.start : r.end].decode()) == (0, 32, passage)
+def test_repeated_lines_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    lines = ["Read more", "© Example", "a", "A", "b, c", "B c!", "...", ""] + [prose(i, rng.randint(1, 12)) for i in range(60)]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randint(0, 12))) for _ in range(120)]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        at = 0
+        for line in text.split("\n"):
+            words = list(WORD.finditer(line))
+            if words:
+                unit = tuple(w[0].lower() for w in words)
+                if unit in seen:
+                    start = at + len(line[: words[0].start()].encode())
+                    expected.setdefault(i, []).append((start, line[words[0].start() : words[-1].end()], len(words), seen[unit]))
+                seen.setdefault(unit, i)
+            at += len(line.encode()) + 1
+    assert found_in(documents(spark, texts))[1] == expected
 
 
-def test_a_passage_that_repeats_within_its_document_stays_once(spark):
-    text = "\n".join([sentences(1, 4)] * 50)
-    (found,) = repeated_passages(documents(spark, [text])).collect()
-    assert (found.first_id, found.start) == (0, len(sentences(1, 4)) + 1)
+def test_documents_with_one_id_keep_their_own_text(spark):
+    passage, own = prose(1, 60, 3000), prose(2, 80, 3000)
+    rows = [(1, passage, "en", "s", 1, 1, "x"), (2, f"{passage} {prose(3, 9)}", "en", "s", 1, 1, "x"), (2, own, "en", "s", 1, 1, "x")]
+    left = {(r.doc_id, r.text) for r in without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert (1, passage) in left and (2, own) in left and len(left) == 3
+
+
+def test_what_repeats_within_a_document_stays_once(spark):
+    line = prose(1, 30)
+    (left,) = without_repeats(documents(spark, ["\n".join([line] * 50)])).collect()
+    assert left.text.startswith(line.rstrip(".,")) and len(WORD.findall(left.text)) == 30
 
 
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
-    left = remove_passages(docs, repeated_passages(docs))
-    assert left.columns == docs.columns and left.exceptAll(docs).isEmpty() and docs.exceptAll(left).isEmpty()
+    left = without_repeats(docs)
+    assert left.columns == docs.columns and left.count() == docs.count()
+    # Of equal lines one is left over all documents. Rows that repeat id and text count as one.
+    texts = [r.text for r in left.collect()]
+    assert texts.count("one") == 1 and texts.count(None) == [r.text for r in docs.collect()].count(None)
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -1,9 +1,9 @@
-"""A key filter of fixed size that tasks use to drop rows before a shuffle.
+"""A key filter of limited size that tasks use to drop rows before a shuffle.
 
 The filter is a bitmap over the high bits of 64-bit hashes. It never rejects a
-key it was built from; how many others it lets through depends on the number
-of keys, but its size does not, so it can always be broadcast. A join on the
-exact keys follows.
+key it was built from. It has 32 to 64 places per key, up to a largest size that
+can always be broadcast; with still more keys it lets more others through. A
+join on the exact keys follows in any case.
 """
 
 from __future__ import annotations
@@ -16,32 +16,30 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 24
-
-
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(64 - BITS)
+#: Smallest and largest number of places, as powers of two.
+BITS = (20, 27)
 
 
 def key_filter(keys: DataFrame) -> Broadcast:
-    """Broadcast the filter for the values of the only column of ``keys``, a long."""
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.zeros(1 << BITS, bool)
-        for batch in batches:
-            flags[_slot(batch.column(0).to_numpy().view(np.uint64))] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(flags).tobytes()], pa.binary())], names=["bits"])
-
-    total = np.zeros(1 << (BITS - 3), np.uint8)
-    for part in keys.coalesce(4).mapInArrow(fill, "bits binary").toLocalIterator():
-        total |= np.frombuffer(part.bits, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(total)
-
-
-def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Broadcast the filter for the values of the only column of ``keys``, a long; it is read twice.
+
+    Tasks combine the places of their keys to words of 64 bits, so the driver
+    gets a word for each 64 places at most.
+    """
+    bits = min(max(keys.count() * 32, 1).bit_length(), BITS[1])
+    bits = max(bits, BITS[0])
+    place = F.shiftrightunsigned(keys.columns[0], 64 - bits)
+    words = keys.select(F.shiftright(place, 6).alias("at"), F.expr("1L").alias("one"), place.bitwiseAND(63).cast("int").alias("bit"))
+    words = words.select("at", F.expr("shiftleft(one, bit)").alias("word")).groupBy("at").agg(F.bit_or("word").alias("word")).toPandas()
+    total = np.zeros(1 << (bits - 6), np.int64)
+    total[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64)
+    return keys.sparkSession.sparkContext.broadcast(total.view(np.uint64))
+
+
+def passes(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit key may be in the filter."""
-    slot = _slot(keys)
-    return (bits[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
+    place = keys >> np.uint64(64 - (len(words).bit_length() + 5))
+    return (words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
 def likely_rows(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:

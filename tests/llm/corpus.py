@@ -32,3 +32,9 @@ def edited(text, seed, share):
     """``text`` with a share of its words replaced."""
     rng = random.Random(seed)
     return " ".join(f"w{rng.random():.6f}" if rng.random() < share else w for w in text.split(" "))
+
+
+def crowded_columns(docs):
+    """``docs`` with more columns, named like what operators may use inside."""
+    names = ["_id", "_key", "_good", "_words", "key", "node", "rate", "copies", "copy", "place", "of", "spans", "digest", "size", "before", "accepted", "_rate", "_source", "_copies"]
+    return docs.selectExpr("*", *(f"'{name}' as `{name}`" for name in names if name not in docs.columns))

@@ -2,14 +2,16 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from llm.corpus import SCHEMA, documents, edited, odd_documents, prose
 from tillroll.llm.components import connected_components
-from tillroll.llm.near_dedup import PLACES, near_copies, signatures, without_near_copies
+from tillroll.llm.near_dedup import PLACES, _links_between, near_copies, signatures, without_near_copies
 from tillroll.llm.words import mix
 
 
@@ -98,3 +100,30 @@ def test_very_short_near_copies_share_a_band(spark):
     texts = [" ".join([f"w{n}{n}", *(f"{c}{n}" for c in "abcdefgh")]) for n in (12143, 62992, 63574, 67162)]
     docs = documents(spark, [*texts, *(t.rsplit(" ", 1)[0] for t in texts)])
     assert sorted(r.doc_id % 4 for r in without_near_copies(docs).collect()) == [0, 1, 2, 3]
+
+
+def test_short_texts_that_share_most_words_are_compared_in_bounded_memory():
+    # Blocks as one band of many short texts gives them: two shingles each, one of which all share.
+    n = 16_384
+    sets = [np.array([7, 100 + i // 2 if i < 8 else 1000 + i], np.uint64) for i in range(2 * n)]
+    member = [{"node": i, "root": i, "elements": s.tobytes()} for i, s in enumerate(sets)]
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("root", pa.int64()), ("elements", pa.binary())]))
+    block = pa.RecordBatch.from_arrays([pa.array([member[::2]], kind), pa.array([member[1::2]], kind)], names=["few", "all"])
+    tracemalloc.start()
+    (found,) = _links_between([block], 80)
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+    assert sorted(zip(*(c.to_pylist() for c in found.columns), strict=True)) == [(0, 1), (2, 3), (4, 5), (6, 7)]
+
+
+def test_blocks_give_one_link_to_every_similar_group():
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.choice(30, rng.integers(1, 14))).astype(np.uint64) for _ in range(400)]
+    root = rng.integers(0, 120, 400)
+    member = [{"node": i, "root": int(r), "elements": s.tobytes()} for i, (s, r) in enumerate(zip(sets, root, strict=True))]
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("root", pa.int64()), ("elements", pa.binary())]))
+    (found,) = _links_between([pa.RecordBatch.from_arrays([pa.array([member[:150]], kind), pa.array([member[150:]], kind)], names=["few", "all"])], 80)
+    similar = lambda a, b: 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+    expected = {(a, root[b]) for a in range(150) for b in range(150, 400) if root[a] != root[b] and similar(a, b)}
+    links = list(zip(*(c.to_pylist() for c in found.columns), strict=True))
+    assert all(similar(a, b) for a, b in links) and sorted((a, root[b]) for a, b in links) == sorted(expected)

@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, which halves the remaining paths each time. No node's links
     are ever gathered in one place.
     """
-    forest = links.toDF("a", "b").where("a != b").repartition("a").mapInArrow(_spanning_forest, "a long, b long")
+    forest = links.toDF("a", "b").where("a != b").mapInArrow(_spanning_forest, "a long, b long")
     edges = checkpointed(forest)
     while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.filters import key_filter, passes
+from tillroll.llm.names import unused
 from tillroll.llm.words import PUNCTUATION, mix, scan, shingles, small_batches
 from tillroll.plans.storage import checkpointed
 
@@ -148,9 +149,10 @@ def find_passages(
 
 def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that hold a window of any item; all columns stay, whatever their ids."""
-    rows = docs.withColumn("_key", F.xxhash64(id_col, text_col))
-    leaks = find_passages(rows, items, window, "_key", text_col).where("n_hit > 0").select("_key").distinct()
-    return rows.join(leaks, "_key", "left_anti").select(*docs.columns)
+    (key,) = unused(docs, "key")
+    rows = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    leaks = find_passages(rows, items, window, key, text_col).where("n_hit > 0").select(key).distinct()
+    return rows.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:

@@ -7,8 +7,7 @@ plain keyed aggregate, so thousands of copies of one text are combined before
 they are shuffled. New files only touch the digests they contain.
 
 A digest is a hint, not a proof: wherever it repeats, the full texts are
-compared with the stored document, and texts that differ are grouped by
-content instead.
+compared, and texts that differ are grouped by content instead.
 """
 
 from __future__ import annotations
@@ -70,9 +69,9 @@ def group_copies(spark: SparkSession, path: str, location: str, id_col: str = "d
     rows = _with_digest(spark.read.parquet(path), id_col, text_col, digest)
 
     repeated = known.where("size > 1")
-    copies = likely_rows(rows, "digest", repeated).join(repeated, "digest")
-    stored = copies.where(F.struct("id", *_PLACE).eqNullSafe(F.col("stays"))).select("digest", F.col("text").alias("stored"))
-    mixed = checkpointed(copies.join(stored, "digest").where("text != stored").select("digest").distinct())
+    # Equal texts are combined before they are shuffled, however many copies there are.
+    texts = likely_rows(rows.select("digest", "text"), "digest", repeated.select("digest")).groupBy("digest", "text").count()
+    mixed = checkpointed(texts.groupBy("digest").count().where("count > 1").select("digest"))
 
     def result(some: DataFrame, groups: DataFrame, key: str) -> DataFrame:
         stays = F.struct("id", *_PLACE).eqNullSafe(F.col("stays"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.names import unused
 from tillroll.plans.storage import checkpointed
 
 # One inversion covers means up to this; a larger mean is a sum of several independent draws.
@@ -78,18 +79,18 @@ def mix_sources(
     its own. Rows that repeat an id and a text are drawn the same number of
     times. Null texts have size 0 but are drawn at their source's rate.
     """
-    rates = repetition_rates(docs, weights, exponent, epochs, source_col, text_col).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    of, rate, copies, copy, place = unused(docs, "of", "rate", "copies", "copy", "place")
+    rates = repetition_rates(docs, weights, exponent, epochs, source_col, text_col).select(F.col("source").alias(of), F.col("rate").alias(rate))
     # The rates of a few sources go to every task; those of millions, such as hosts, are shuffled.
     if rates.count() <= _BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    drawn = docs.join(rates, docs[source_col].eqNullSafe(F.col("_source"))).where("_rate > 0")
+    drawn = docs.join(rates, docs[source_col].eqNullSafe(rates[of])).where(F.col(rate) > 0)
     key = F.lit(seed), docs[id_col], docs[text_col]
-    draws = F.ceil(F.col("_rate") / _LARGEST_MEAN).cast("int")
-    number = F.aggregate(F.sequence(F.lit(1), draws), F.lit(0), lambda n, part: n + _poisson(F.col("_rate") / draws, _uniform(*key, part)))
-    copies = drawn.withColumn("_copies", number).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    place = F.xxhash64(F.lit(seed + 1), id_col, text_col, "_copy")
-    shuffled = copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
-    return shuffled.select(*docs.columns, *([F.col("_copy").alias(copy_col)] if copy_col else []))
+    draws = F.ceil(F.col(rate) / _LARGEST_MEAN).cast("int")
+    number = F.aggregate(F.sequence(F.lit(1), draws), F.lit(0), lambda n, part: n + _poisson(F.col(rate) / draws, _uniform(*key, part)))
+    repeated = drawn.withColumn(copies, number).where(F.col(copies) > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    shuffled = repeated.withColumn(place, F.xxhash64(F.lit(seed + 1), id_col, text_col, copy)).repartition(place).sortWithinPartitions(place)
+    return shuffled.select(*docs.columns, *([F.col(copy).alias(copy_col)] if copy_col else []))
 
 
 def balanced_mixture(spark: SparkSession, source: str) -> DataFrame:

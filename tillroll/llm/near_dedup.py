@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.filters import likely_rows
+from tillroll.llm.names import unused
 from tillroll.llm.words import SPACES, mix, scan, shingles, small_batches
 from tillroll.plans.storage import checkpointed, work_dir
 
@@ -40,6 +41,8 @@ PLACES = 251
 BAND = 6
 #: Shingles that a block of sets holds, unless a single document has more.
 BLOCK = 1 << 15
+#: Pairs or shingles that are compared at once.
+_AT_ONCE = 1 << 20
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Order of the places before bands are cut. A shingle takes places in equal steps, so in
 #: a very short text one differing shingle could otherwise reach every band.
@@ -126,8 +129,23 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("node"), held.cast(pa.binary())], names=["node", "elements"])
 
 
+def _pieces(work: np.ndarray) -> list[np.ndarray]:
+    """Indexes of ``work``, cut so that each piece adds up to ``_AT_ONCE`` or is a single entry."""
+    return np.split(np.arange(len(work)), np.flatnonzero(np.diff(np.cumsum(work) // _AT_ONCE)) + 1)
+
+
+def _spread(starts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``n[i]`` neighbouring indexes from ``starts[i]`` on, one after the other."""
+    return np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
 def _links_between(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of two blocks; for each member of ``few``, one link to every other group in ``all``."""
+    """Compare the sets of two blocks; for each member of ``few``, one link to every other group in ``all``.
+
+    With the shingles of a set in order of rarity, similar sets share one of
+    the first few: only such pairs are compared, so members that merely share
+    a frequent shingle cost nothing.
+    """
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
@@ -135,19 +153,31 @@ def _links_between(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
             sets = [np.frombuffer(m["elements"], np.uint64) for m in members]
             size = np.array([len(s) for s in sets])
             node, root = (np.array([m[c] for m in members]) for c in ("node", "root"))
-            code = np.unique(np.concatenate(sets), return_inverse=True)[1]
-            order = np.argsort(code, kind="stable")
-            code, owner = code[order], np.repeat(np.arange(len(sets)), size)[order]
-            shared = np.zeros((n, len(sets) - n))
-            for start in range(0, int(code[-1]) + 1, 4096):
-                part = slice(*np.searchsorted(code, [start, start + 4096]))
-                has = np.zeros((len(sets), 4096), np.float32)
-                has[owner[part], code[part] - start] = 1
-                shared += has[:n] @ has[n:].T
-            union = size[:n, None] + size[None, n:] - shared
-            a, b = np.nonzero((100 * shared >= percent * union) & (root[:n, None] != root[None, n:]))
-            _, one = np.unique(np.stack([a, root[n:][b]], axis=1), axis=0, return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(node[:n][a[one]]), pa.array(node[n:][b[one]])], names=["a", "b"])
+            _, code, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            rarity = np.empty(len(often), np.int64)
+            rarity[np.argsort(often, kind="stable")] = np.arange(len(often))
+            # Members and their shingles as one sorted array.
+            held = np.sort(np.repeat(np.arange(len(sets)), size) * len(often) + rarity[code])
+            owner, code, starts = held // len(often), held % len(often), np.cumsum(size) - size
+            telling = np.arange(len(held)) - starts[owner] <= (size - -(-percent * size // 100))[owner]
+            mine, theirs = np.flatnonzero(telling & (owner < n)), np.flatnonzero(telling & (owner >= n))
+            theirs = theirs[np.argsort(code[theirs], kind="stable")]
+            low, high = (np.searchsorted(code[theirs], code[mine], side=side) for side in ("left", "right"))
+            found = [np.zeros((0, 2), np.int64)]
+            for part in _pieces(high - low):
+                a = np.repeat(owner[mine[part]], (high - low)[part])
+                b = owner[theirs[_spread(low[part], (high - low)[part])]]
+                likely = (root[a] != root[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+                pairs = np.unique(np.stack([a[likely], b[likely]], axis=1), axis=0)
+                for some in _pieces(size[pairs[:, 0]]):
+                    a, b = pairs[some].T
+                    wanted = np.repeat(b, size[a]) * len(often) + code[_spread(starts[a], size[a])]
+                    at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+                    shared = np.bincount(np.repeat(np.arange(len(a)), size[a]), held[at] == wanted, len(a))
+                    found.append(pairs[some][100 * shared >= percent * (size[a] + size[b] - shared)])
+            a, b = np.concatenate(found).T
+            _, one = np.unique(np.stack([a, root[b]], axis=1), axis=0, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(node[a[one]]), pa.array(node[b[one]])], names=["a", "b"])
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,7 +206,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
 
     def text_of(nodes: DataFrame) -> DataFrame:
         """``node`` and the text of one of its documents."""
-        one = checkpointed(rows.join(nodes.distinct(), "node").groupBy("node").agg(F.min("key").alias("key")))
+        one = checkpointed(rows.groupBy("node").agg(F.min("key").alias("key")).join(nodes.distinct(), "node"))
         return likely_rows(texts.select("key", "text"), "key", one).join(one, "key").dropDuplicates(["node"]).select("node", "text")
 
     pairs = checkpointed(members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
@@ -216,9 +246,10 @@ def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int =
     no exception: of equal rows one stays, and rows that share an id but not
     their text are separate documents. The smallest hash of a group stays.
     """
-    rows = docs.withColumn("_key", F.xxhash64(id_col, text_col))
-    kept = near_copies(rows, shingle_words, percent, "_key", text_col).where("kept").select("_key").distinct()
-    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    (key,) = unused(docs, "key")
+    rows = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    kept = near_copies(rows, shingle_words, percent, key, text_col).where("kept").select(key).distinct()
+    return rows.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,8 @@ labels would seem bad as soon as only its bad documents are easy to tell.
 A small regression on labelled documents that neither was fitted on then
 weighs both views into one calibrated probability.
 
-Fitting uses a sample of bounded size; every document is scored.
+Every document takes part in the exchange and is scored; only the rows that a
+single fit gets are limited.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def score_quality(
     exchanged: float = 0.05,
     significance: float = 20.0,
     max_labelled: int = 30_000,
-    max_unlabelled: int = 10_000,
+    max_exchanged: int = 3_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -108,60 +109,66 @@ def score_quality(
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; a document is good
     if its quality is 1 and it is not toxic. Labels with a null are not used
     unless the other value already makes the document bad; of repeated labels
-    the worst counts. About ``max_labelled`` and ``max_unlabelled`` documents,
-    chosen by a hash of their ids, are used for fitting. If the labels do not
-    hold both good and bad documents there is nothing to learn: all documents
-    are accepted with score 1. Null and empty texts are scored like others.
+    the worst counts. In every round both views judge all unlabelled documents,
+    and the surest share ``exchanged`` of them is exchanged. A fit gets about
+    ``max_labelled`` labelled and ``max_exchanged`` exchanged documents at
+    most, chosen by a hash. If the labels do not hold both good and bad
+    documents there is nothing to learn: all documents are accepted with score
+    1. Null and empty texts are scored like others. Columns of ``docs`` that
+    have the names of the new ones are replaced.
     """
+    spark, kept = docs.sparkSession, [c for c in docs.columns if c not in ("quality_text", "quality_page", "quality_score", "accepted")]
+    columns = [docs[name] for name in (id_col, text_col, lang_col, source_col)]
+    rows = docs.select(F.xxhash64(*columns).alias("_key"), *(column.alias(name) for column, name in zip(columns, ("_id", "text", "lang", "source"), strict=True)))
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     known = labels.select(F.col("doc_id").alias("_id"), good.cast("int").alias("_good")).where("_id is not null and _good is not null")
     known = checkpointed(known.groupBy("_id").agg(F.min("_good").alias("_good")))
     chance = lambda id_, purpose: F.shiftrightunsigned(F.xxhash64(id_, F.lit(purpose)), 11) * F.lit(2.0**-53)
-
-    # The labels of the sample are few whatever the corpus, so they go to the texts.
-    chosen = known.where(chance("_id", "sample") < max_labelled / max(1, known.count()))
-    labelled = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id"))
-    others = docs.where(chance(id_col, "sample") < max_unlabelled / max(1, docs.select(id_col).count()))
-    others = others.join(known, docs[id_col] == F.col("_id"), "left_anti")
-    sample = labelled.unionByName(others, allowMissingColumns=True)
-    sample = sample.withColumn("_aside", chance(id_col, "calibration") < 0.2)
-    folder = f"{work_dir(docs.sparkSession)}/quality-sample-{uuid.uuid4().hex}"
-    sample.select("_good", "_aside", text_col, lang_col, source_col).write.parquet(folder)
-    sample = _with_words(docs.sparkSession.read.parquet(folder), text_col)
-    if sample.where("_good is not null").groupBy("_good", "_aside").count().count() < 4:
-        return docs.withColumns({"quality_text": F.lit(None).cast("double"), "quality_page": F.lit(None).cast("double"), "quality_score": F.lit(1.0), "accepted": F.lit(True)})
-
+    known = known.withColumn("_fit", chance("_id", "sample") < max_labelled / max(1, known.count())).withColumn("_aside", chance("_id", "calibration") < 0.2)
+
+    folder = f"{work_dir(spark)}/quality-{uuid.uuid4().hex}"
+    # The labels to learn from are few whatever the corpus, so they go to the texts.
+    rows.join(F.broadcast(known.where("_fit")), "_id").write.parquet(f"{folder}/sample")
+    sample = _with_words(spark.read.parquet(f"{folder}/sample"), "text")
+    if sample.groupBy("_good", "_aside").count().count() < 4:
+        return docs.select(*kept, *(F.lit(None).cast("double").alias(f"quality_{view}") for view in VIEWS), F.lit(1.0).alias("quality_score"), F.lit(True).alias("accepted"))
     vectorizer = _telling_words(sample.where("not _aside"), significance)
-    sample = checkpointed(_featured(sample, vectorizer, text_col, lang_col, source_col).select("_good", "_aside", "_text", "_page"))
-    fitting, aside = sample.where("not _aside"), sample.where("_aside and _good is not null")
+
+    # Texts are read once more; from then on the views work on short vectors.
+    vectors = _featured(_with_words(rows, "text"), vectorizer, "text", "lang", "source").select("_key", "_id", "_text", "_page")
+    vectors.join(known, "_id", "left").drop("_id").write.parquet(f"{folder}/vectors")
+    vectors = spark.read.parquet(f"{folder}/vectors")
+    labelled = checkpointed(vectors.where("_fit"))
+    fitting, aside, unlabelled = labelled.where("not _aside"), labelled.where("_aside"), vectors.where("_good is null")
+    share_good, n_unlabelled = fitting.agg(F.avg("_good")).first()[0], unlabelled.count()
     models = {view: _fit(fitting, F.col("_good"), f"_{view}") for view in VIEWS}
-    share_good = fitting.agg(F.avg("_good")).first()[0]
-    for _ in range(rounds):
-        told = fitting
+    for _ in range(rounds if n_unlabelled else 0):
+        told = unlabelled
         for view in VIEWS:
             # A trace of chance parts documents about which a view says the same.
-            told = _odds(told, models[view], f"_says_{view}").withColumn(f"_says_{view}", F.col(f"_says_{view}") + F.rand(seed=1) * 1e-6)
-        told = checkpointed(told)
-
-        def guess(view: str) -> Column:
-            """The view's surest labels, good and bad in the proportion that the given labels have."""
-            says = F.col(f"_says_{view}")
-            ends = [exchanged * (1 - share_good), 1 - exchanged * share_good]
-            bounds = told.where("_good is null").approxQuantile(f"_says_{view}", ends, 0.001)
-            return F.when(says <= bounds[0], 0).when(says >= bounds[1], 1) if bounds else F.lit(None).cast("int")
-
-        models = {view: _fit(told, F.coalesce("_good", guess(other)), f"_{view}") for view, other in zip(VIEWS, VIEWS[::-1], strict=True)}
-
-    def views(rows: DataFrame) -> DataFrame:
+            told = _odds(told, models[view], f"_says_{view}").withColumn(f"_says_{view}", F.col(f"_says_{view}") + chance("_key", view) * 1e-6)
+        # Good and bad ones in the proportion of the given labels.
+        ends = [exchanged * (1 - share_good), 1 - exchanged * share_good]
+        bounds = told.approxQuantile([f"_says_{view}" for view in VIEWS], ends, 0.001)
+        guesses = {view: F.when(F.col(f"_says_{view}") <= low, 0).when(F.col(f"_says_{view}") >= high, 1) for view, (low, high) in zip(VIEWS, bounds, strict=True)}
+        told = told.select("_key", "_text", "_page", *(guess.alias(f"_from_{view}") for view, guess in guesses.items()))
+        some = chance("_key", "exchange") < max_exchanged / max(1.0, exchanged * n_unlabelled)
+        told = checkpointed(told.where(some & F.coalesce(*(f"_from_{view}" for view in VIEWS)).isNotNull()))
+        given = lambda view, other: fitting.select("_good", f"_{view}").union(told.select(f"_from_{other}", f"_{view}"))
+        models = {view: _fit(given(view, other), F.col("_good"), f"_{view}") for view, other in zip(VIEWS, VIEWS[::-1], strict=True)}
+
+    def views(of: DataFrame) -> DataFrame:
         for view in VIEWS:
-            rows = _odds(rows, models[view], f"quality_{view}")
-        return rows
+            of = _odds(of, models[view], f"quality_{view}")
+        return of
 
     both = VectorAssembler(inputCols=["quality_text", "quality_page"], outputCol="_both").transform(views(aside))
     weigh = _fit(both, F.col("_good"), "_both")
-    scored = views(_featured(_with_words(docs, text_col), vectorizer, text_col, lang_col, source_col)).drop("_text", "_page")
     odds = F.lit(float(weigh.intercept)) + sum(F.col(f"quality_{view}") * float(w) for view, w in zip(VIEWS, weigh.coefficients, strict=True))
-    return scored.withColumn("quality_score", 1 / (1 + F.exp(-odds))).withColumn("accepted", F.col("quality_score") >= 0.5)
+    scores = views(vectors).groupBy("_key").agg(*(F.min(f"quality_{view}").alias(f"quality_{view}") for view in VIEWS))
+    scores = scores.withColumn("quality_score", 1 / (1 + F.exp(-odds))).withColumn("accepted", F.col("quality_score") >= 0.5)
+    joined = docs.join(scores, F.xxhash64(*columns) == scores["_key"])
+    return joined.select(*(docs[c] for c in kept), *(scores[c] for c in ("quality_text", "quality_page", "quality_score", "accepted")))
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:

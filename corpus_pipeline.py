@@ -1,7 +1,11 @@
 """From raw documents to training tokens, stage by stage.
 
 Each stage takes the documents that the one before it left and writes what it
-keeps, so a stopped run loses one stage at most.
+keeps. A run that was stopped is taken up after its last finished stage.
+
+Stages keep all rows they have no reason to drop: null and empty texts are
+judged like others, repeated rows count as copies, and an empty table stays
+empty. Ties are decided by hashes of id and text, so a rerun decides alike.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, mixing, near_dedup, quality, token_files
-from tillroll.plans.storage import work_dir
+from tillroll.plans.storage import children, exists, input_fingerprint, publish, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +60,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
-    folder = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents of ``sf_dir``.
+
+    Results lie in a folder per state of the input files and run. Only a run
+    that lacks its last stage is continued.
+    """
+    source = f"{sf_dir}/documents.parquet"
+    folder = f"{work_dir(spark)}/corpus-{input_fingerprint(spark, [source, f'{sf_dir}/labels.parquet', f'{sf_dir}/benchmark.parquet'])}"
+    runs = children(spark, folder, "run-")
+    finished = [number for number in runs if exists(spark, f"{folder}/{number}/{STAGES[-1][0]}")]
+    current = f"{folder}/{runs[-1] if len(runs) > len(finished) else f'run-{len(runs):04d}'}"
+    docs = spark.read.parquet(source)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        place = f"{current}/{name}"
+        docs = spark.read.parquet(place if exists(spark, place) else publish(stage(spark, docs, sf_dir), place))
     return docs

@@ -249,6 +249,27 @@ def basket_size_mix(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def second_purchase_curve(spark: SparkSession, source) -> DataFrame:
+    """Share of first-time buyers who have bought again by each day, per month of the first purchase.
+
+    Recent buyers count for as long as they could be observed: a day's rate is
+    taken among the buyers who were still waiting on it, and the rates of all
+    days up to it are multiplied.
+    """
+    t = shop_tables(spark, source)
+    last_day = completed_buyer_orders(t).agg(F.max("order_date")).first()[0]
+    buyers = first_and_repeat_dates(t, days=1_000_000)
+    seen = F.datediff(F.coalesce("second_order_date", F.lit(last_day).cast("date")), "first_order_date")
+    per_day = buyers.groupBy(month_start(F.col("first_order_date")).alias("first_month"), seen.alias("day")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.count("second_order_date").alias("second_purchases")
+    )
+    month = Window.partitionBy("first_month")
+    waiting = per_day.withColumn("at_risk", F.sum("buyers").over(month.orderBy(F.desc("day"))))
+    stayed = F.product(1 - F.col("second_purchases") / F.col("at_risk")).over(month.orderBy("day"))
+    curve = waiting.withColumn("bought_again", 1 - stayed).where("second_purchases > 0")
+    return curve.select("first_month", "day", "at_risk", "second_purchases", "bought_again")
+
+
 def purchase_time_patterns(spark: SparkSession, source) -> DataFrame:
     """Completed orders by ISO weekday of order_date and by hour of order_timestamp (weekday/weekend)."""
     return time_pattern_counts(completed(shop_tables(spark, source))).orderBy("period_type", "time_unit")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, cohorts, engagement, forecast, marketing, monetization, offers, quality, segmentation
+from tillroll.operators import anomalies, cleaning, cohorts, engagement, forecast, marketing, monetization, offers, quality, segmentation
 from tillroll.operators.orders import analysis_date, completed, completed_buyer_orders
 from tillroll.plans.storage import (
     KeyedTable,
@@ -298,6 +298,22 @@ def user_value_forecast(spark: SparkSession, source: str, as_of: dt.date | None
     return users
 
 
+def automated_accounts(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+    """Find accounts driven by software, and write the engagement report with and without them.
+
+    Writes ``accounts``, which is returned, and ``device_engagement`` with a
+    folder for all accounts and one for people only. A rerun replaces them.
+    """
+    root = output_root(spark, "automated_accounts", source, location)
+    t = shop_tables(spark, source)
+    accounts = spark.read.parquet(publish(anomalies.scored_accounts(t), f"{root}/accounts"))
+    people = t.sessions.join(accounts.where("automated").select("user_id"), "user_id", "left_anti").select(*t.sessions.columns)
+    without = ShopTables(spark, frames={**t.by_name(), "user_sessions": people})
+    for name, tables in (("all_accounts", t), ("people_only", without)):
+        publish(engagement.device_engagement(spark, tables), f"{root}/device_engagement/{name}")
+    return accounts
+
+
 def reactivation_targets(
     spark: SparkSession, source: str, as_of: dt.date | None = None, location: str | None = None
 ) -> DataFrame:

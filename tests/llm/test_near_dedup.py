@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import tillroll.llm.components
 from llm.corpus import SCHEMA, documents, edited, odd_documents, prose
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_dedup import PLACES, _links_between, near_copies, signatures, without_near_copies
@@ -84,7 +85,9 @@ def test_signatures_estimate_similarity_better_than_independent_hashes():
     assert np.std(errors) < 0.9 * independent
 
 
-def test_components_of_paths_stars_and_random_links(spark):
+@pytest.mark.parametrize("hub_links", [1 << 20, 40])
+def test_components_of_paths_stars_and_random_links(spark, monkeypatch, hub_links):
+    monkeypatch.setattr(tillroll.llm.components, "HUB_LINKS", hub_links)
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(0, 300)] + [(1000, 1000 + i) for i in range(1, 300)]
     links += [(2000 + rng.randrange(400), 2000 + rng.randrange(400)) for _ in range(250)]

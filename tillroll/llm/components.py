@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tillroll.plans.storage import checkpointed
 
 
+#: Links of one node that a task takes at most, about.
+HUB_LINKS = 1 << 20
+
+
 def _spanning_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over the links of one partition: a link from every node to its root, the smallest node."""
     parent: dict[int, int] = {}
@@ -44,10 +48,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two long columns. Union-find first shrinks each partition to
     a spanning forest. While nodes still have several roots, every node passes
     its smallest neighbour on, to its larger and then to its smaller
-    neighbours, which halves the remaining paths each time. No node's links
-    are ever gathered in one place.
+    neighbours, which halves the remaining paths each time. The links of a
+    node with very many are dealt out over several tasks.
     """
-    forest = links.toDF("a", "b").where("a != b").mapInArrow(_spanning_forest, "a long, b long")
+    links = checkpointed(links.toDF("a", "b").where("a != b"))
+    # Links of a node stay together, which settles most components at once, unless there are very many.
+    hubs = links.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / HUB_LINKS).alias("parts")).where("parts > 1")
+    dealt = links.join(F.broadcast(hubs), "a", "left").withColumn("part", F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))))
+    forest = dealt.repartition("a", "part").select("a", "b").mapInArrow(_spanning_forest, "a long, b long")
     edges = checkpointed(forest)
     while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

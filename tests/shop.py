@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from tillroll.sources.tables import TABLE_SCHEMAS, declared_schema
+from tillroll.sources.tables import EVENT_SCHEMAS, TABLE_SCHEMAS, declared_schema
 
 D = dt.date
 T = dt.datetime
@@ -27,9 +27,9 @@ def write_shop(spark, folder, **rows) -> str:
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the six tables of ``folder`` as views."""
+    """DuckDB connection with the six tables of ``folder`` as views, and the site events if they are there."""
     con = duckdb.connect()
-    for name in TABLE_SCHEMAS:
+    for name in [*TABLE_SCHEMAS, *(n for n in EVENT_SCHEMAS if os.path.exists(f"{folder}/{n}.parquet"))]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{_glob(folder, name)}')")
     return con
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import anomalies, cleaning, cohorts, engagement, forecast, marketing, monetization, offers, quality, segmentation
+from tillroll.operators import anomalies, cleaning, cohorts, engagement, forecast, marketing, monetization, offers, quality, segmentation, visits
 from tillroll.operators.orders import analysis_date, completed, completed_buyer_orders
 from tillroll.plans.storage import (
     KeyedTable,
@@ -314,6 +314,11 @@ def automated_accounts(spark: SparkSession, source: str, location: str | None =
     return accounts
 
 
+def site_visits(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+    """Write the visits found in the site tracker's events, the basis for funnels and attribution, and return them."""
+    return spark.read.parquet(publish(visits.visits(shop_tables(spark, source)), f"{output_root(spark, 'site_visits', source, location)}/visits"))
+
+
 def reactivation_targets(
     spark: SparkSession, source: str, as_of: dt.date | None = None, location: str | None = None
 ) -> DataFrame:

@@ -30,6 +30,14 @@ TABLE_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Declared column types of the site tracker's raw events, which only the visit reports read.
+EVENT_SCHEMAS: dict[str, str] = {
+    "site_events": (
+        "event_id BIGINT, visitor_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING, user_id BIGINT, "
+        "device_type STRING, campaign_id BIGINT, product_id BIGINT, order_id BIGINT"
+    ),
+}
+
 # Unique, non-null key column of each keyed table.
 TABLE_KEYS: dict[str, str] = {
     "campaigns": "campaign_id",
@@ -44,7 +52,7 @@ class SchemaMismatch(ValueError):
 
 
 def declared_schema(name: str) -> StructType:
-    return StructType.fromDDL(TABLE_SCHEMAS[name])
+    return StructType.fromDDL({**TABLE_SCHEMAS, **EVENT_SCHEMAS}[name])
 
 
 def table_path(source: str, name: str) -> str:
@@ -135,6 +143,7 @@ class ShopTables:
     order_items = property(lambda self: self.table("order_items"))
     products = property(lambda self: self.table("products"))
     sessions = property(lambda self: self.table("user_sessions"))
+    site_events = property(lambda self: self.table("site_events"))
 
     def by_name(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_SCHEMAS}

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import anomalies, cleaning, cohorts, engagement, forecast, marketing, monetization, offers, quality, segmentation, visits
+from tillroll.operators import anomalies, audience, cleaning, cohorts, engagement, forecast, marketing, monetization, offers, quality, segmentation, visits
 from tillroll.operators.orders import analysis_date, completed, completed_buyer_orders
 from tillroll.plans.storage import (
     KeyedTable,
@@ -314,6 +314,25 @@ def automated_accounts(spark: SparkSession, source: str, location: str | None =
     return accounts
 
 
+def audience_overlap(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+    """Users active in either and in both of each two months, from stored daily summaries.
+
+    Writes ``days``, a summary of active users per date, and ``signups``, one
+    of the users registered on each date; ``audience.shared_users`` answers
+    any other period or cohort from them.
+    """
+    t, root = shop_tables(spark, source), output_root(spark, "audience_overlap", source, location)
+    publish(audience.signup_summaries(t.users), f"{root}/signups")
+    return audience.month_overlaps(spark.read.parquet(publish(audience.daily_summaries(t.sessions), f"{root}/days")))
+
+
+def add_to_audience(sessions: DataFrame, location: str) -> DataFrame:
+    """Merge new ``sessions`` into the daily summaries that ``audience_overlap`` wrote to ``location``; returns them."""
+    spark, days = sessions.sparkSession, f"{location.rstrip('/')}/days"
+    merged = audience.with_new_summaries(spark.read.parquet(days), audience.daily_summaries(sessions))
+    return spark.read.parquet(publish(merged, days))
+
+
 def site_visits(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Write the visits found in the site tracker's events, the basis for funnels and attribution, and return them."""
     return spark.read.parquet(publish(visits.visits(shop_tables(spark, source)), f"{output_root(spark, 'site_visits', source, location)}/visits"))

@@ -88,6 +88,11 @@ def _sessions_to_device_minutes(s: DataFrame) -> DataFrame:
     )
 
 
+def _orders_to_buying_dates(s: DataFrame) -> DataFrame:
+    sold = s.where(is_completed() & F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+    return sold.groupBy("user_id", "order_date").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def _users_to_signups(s: DataFrame) -> DataFrame:
     return s.groupBy("campaign_id", "registration_date").agg(F.count(F.lit(1)).alias("new_users"))
 
@@ -114,6 +119,9 @@ STREAMS: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str], str]]
         "shop_users", _users_to_signups, ["campaign_id", "registration_date"],
         "campaign_id BIGINT, registration_date DATE, new_users BIGINT",
     ),
+    "buying_dates": (
+        "shop_orders", _orders_to_buying_dates, ["user_id", "order_date"], "user_id BIGINT, order_date DATE, orders BIGINT"
+    ),
 }
 
 # Reports that are counted from the maintained table; the others are that table.
@@ -201,6 +209,11 @@ def stream_campaign_signups(spark: SparkSession, source: str, location: str | No
     return run_stream(spark, "stream_campaign_signups", source, location)
 
 
+def buying_dates(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+    """Completed orders per buyer and order date maintained from the order stream."""
+    return run_stream(spark, "buying_dates", source, location)
+
+
 # Reference SQL (DuckDB): once the whole input has been read, each stream equals its batch report.
 STREAM_SESSION_DEDUP_SQL = SESSION_DEDUP_MERGE_SQL
 STREAM_DAILY_ACTIVE_USERS_SQL = DAILY_ACTIVE_USERS_SQL

@@ -6,6 +6,13 @@ import io
 import pytest
 
 from registry import PURE
+from tillroll.operators import cohorts, segmentation, visits
+
+COHORTS = [cohorts.cohort_report, cohorts.cohort_activity, cohorts.cohort_revenue, cohorts.signup_day_retention]
+QUERIES = {
+    **{name: query for name, (query, _) in PURE.items()},
+    **{query.__name__: query for query in [*COHORTS, segmentation.user_rfm, segmentation.user_segments, visits.checkout_funnel, visits.campaign_touch_attribution]},
+}
 
 
 def plan(df) -> str:
@@ -15,30 +22,30 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", sorted(PURE))
+@pytest.mark.parametrize("name", sorted(QUERIES))
 def test_plans_stay_in_the_jvm_without_cartesian_products(spark, data_dir, name):
-    text = plan(PURE[name][0](spark, f"{data_dir}/sf0.001"))
+    text = plan(QUERIES[name](spark, f"{data_dir}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name}: {bad}"
 
 
-@pytest.mark.parametrize("name", ["cohort_report", "cohort_activity", "cohort_revenue", "signup_day_retention"])
+@pytest.mark.parametrize("name", [query.__name__ for query in COHORTS])
 def test_cohort_plans_do_not_expand_rows(spark, data_dir, name):
-    assert "Expand" not in plan(PURE[name][0](spark, f"{data_dir}/sf0.001"))
+    assert "Expand" not in plan(QUERIES[name](spark, f"{data_dir}/sf0.001"))
 
 
 def test_status_filter_reaches_the_scan(spark, data_dir):
-    text = plan(PURE["monthly_revenue"][0](spark, f"{data_dir}/sf0.001"))
+    text = plan(QUERIES["monthly_revenue"](spark, f"{data_dir}/sf0.001"))
     assert "EqualTo(status,completed)" in text
 
 
 def test_session_scan_reads_only_needed_columns(spark, data_dir):
-    text = plan(PURE["sticky_factor"][0](spark, f"{data_dir}/sf0.001"))
+    text = plan(QUERIES["sticky_factor"](spark, f"{data_dir}/sf0.001"))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("device_type" not in s and "pages_viewed" not in s for s in schemas)
 
 
 def test_analysis_date_becomes_a_pushed_literal(spark, data_dir):
-    text = plan(PURE["user_rfm"][0](spark, f"{data_dir}/sf0.001"))
+    text = plan(QUERIES["user_rfm"](spark, f"{data_dir}/sf0.001"))
     assert "LessThanOrEqual(order_date," in text
     assert "GreaterThanOrEqual(session_start," in text

@@ -18,22 +18,35 @@ from pyspark.sql import functions as F
 
 #: Smallest and largest number of places, as powers of two.
 BITS = (20, 27)
+#: Words of the bitmap that reach the driver as one piece, as a power of two.
+_PIECE = 13
+
+
+def _piece(words: pa.Table) -> pa.Table:
+    """The words of one piece of the bitmap, ``at`` their places, as bytes."""
+    at = words.column("at").to_numpy()
+    piece = np.zeros(1 << _PIECE, np.int64)
+    piece[at & ((1 << _PIECE) - 1)] = words.column("word").to_numpy()
+    return pa.table({"piece": at[:1] >> _PIECE, "words": pa.array([piece.tobytes()], pa.binary())})
 
 
 def key_filter(keys: DataFrame) -> Broadcast:
     """Broadcast the filter for the values of the only column of ``keys``, a long; it is read twice.
 
-    Tasks combine the places of their keys to words of 64 bits, so the driver
-    gets a word for each 64 places at most.
+    Tasks combine the places of their keys to words of 64 bits, and those to
+    pieces of the bitmap, so the driver gets few rows and holds no more than
+    the bitmap's size twice.
     """
     bits = min(max(keys.count() * 32, 1).bit_length(), BITS[1])
     bits = max(bits, BITS[0])
     place = F.shiftrightunsigned(keys.columns[0], 64 - bits)
     words = keys.select(F.shiftright(place, 6).alias("at"), F.expr("1L").alias("one"), place.bitwiseAND(63).cast("int").alias("bit"))
-    words = words.select("at", F.expr("shiftleft(one, bit)").alias("word")).groupBy("at").agg(F.bit_or("word").alias("word")).toPandas()
-    total = np.zeros(1 << (bits - 6), np.int64)
-    total[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64)
-    return keys.sparkSession.sparkContext.broadcast(total.view(np.uint64))
+    words = words.select("at", F.expr("shiftleft(one, bit)").alias("word")).groupBy("at").agg(F.bit_or("word").alias("word"))
+    pieces = words.groupBy(F.shiftright("at", _PIECE)).applyInArrow(_piece, "piece long, words binary")
+    total = np.zeros((1 << (bits - 6 - _PIECE), 1 << _PIECE), np.uint64)
+    for row in pieces.collect():
+        total[row["piece"]] = np.frombuffer(row["words"], np.uint64)
+    return keys.sparkSession.sparkContext.broadcast(total.ravel())
 
 
 def passes(words: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -3,11 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from shop import duck
 from tillroll.operators import visits
-from tillroll.plans import jobs
+from tillroll.plans import jobs, storage
 from tillroll.sources.tables import ShopTables, declared_schema
 
 
@@ -48,6 +49,13 @@ def test_steps_count_only_in_order(spark):
     assert (row.viewed, row.carted, row.checked_out, row.ordered) == (True, False, False, False)
 
 
+def test_the_events_that_a_task_orders_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 100, raising=False)
+    events = spark.range(5000).select(F.col("id").alias("event_id"), (F.col("id") % 1000).alias("visitor_id"), F.lit(at(0)).cast("timestamp_ntz").alias("event_time"))
+    found = visits.events_in_visits(events).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 5000 and max(r["count"] for r in found) <= 300
+
+
 def test_no_events(spark):
     t = shop_with(spark, [])
     assert visits.visits(t).collect() == visits.checkout_funnel(spark, t).collect() == []

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import MONEY, is_completed, money_or_zero, percent
 from tillroll.functions.reference_sql import exact_percent_sql
+from tillroll.plans.storage import in_small_tasks
 from tillroll.sources.tables import ShopTables, shop_tables
 
 GAP_MINUTES = 30
@@ -23,7 +24,8 @@ def events_in_visits(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataF
     """``events`` with ``visit_start``: the first event time of the visit that each belongs to."""
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     hour = ["visitor_id", "event_day", "event_hour"]
-    events = events.withColumns({"event_day": F.to_date("event_time"), "event_hour": F.hour("event_time")})
+    dated = events.withColumns({"event_day": F.to_date("event_time"), "event_hour": F.hour("event_time")})
+    events = in_small_tasks(dated, events.count(), *hour)
     in_hour = Window.partitionBy(*hour).orderBy("event_time")
     opens = F.when(F.col("event_time") > F.lag("event_time").over(in_hour) + gap, F.col("event_time"))
     events = events.withColumn("opened", opens)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from shop import D, money, order, write_shop
-from tillroll.operators import kpis, marketing, segmentation
+from tillroll.operators import cleaning, kpis, marketing, segmentation
 from tillroll.plans import jobs, storage
 from tillroll.plans.incremental import DailyKpiStore
-from tillroll.sources.tables import TABLE_SCHEMAS, SchemaMismatch, read_table, read_table_with_row_ids, shop_tables
+from tillroll.sources.tables import TABLE_SCHEMAS, SchemaMismatch, ShopTables, read_table, read_table_with_row_ids, shop_tables
 
 
 def test_refresh_keeps_finished_reports_and_follows_the_input(spark, tmp_path):
@@ -218,6 +218,18 @@ def test_clean_model_is_a_source_and_a_rerun_replaces_it(spark, data_dir, tmp_pa
         assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/{name}").collect(), report(spark, f"{tmp_path}/model").collect(), name)
 
 
+def test_the_rows_that_a_task_cleans_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 100, raising=False)
+    n = spark.range(5000)
+    known = shop_tables(spark, write_shop(spark, tmp_path / "src", shop_users=[(1, D(2024, 1, 1), None)], products=[(1, "c", money(1))]))
+    sessions = n.selectExpr("id AS session_id", "1L AS user_id", "TIMESTAMP_NTZ'2024-01-01' AS session_start", "'mobile' AS device_type", "1 AS session_duration_minutes", "1 AS pages_viewed")
+    lines = n.selectExpr("id AS order_id", "1L AS product_id", "1 AS quantity", "CAST(1 AS DECIMAL(18,2)) AS total_price")
+    t = ShopTables(spark, frames={**known.by_name(), "user_sessions": sessions, "order_items": lines})
+    for split in (cleaning.split_sessions(t), cleaning.split_order_items(t, n.selectExpr("id AS order_id"))):
+        found = split.where("reason = 'clean'").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in found) == 5000 and max(r["count"] for r in found) <= 300
+
+
 def test_offers_for_known_and_unknown_baskets(spark, tmp_path):
     day = D(2024, 1, 20)
     products = [(p, "c", money(1)) for p in range(1, 7)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exact import MONEY, month_start
 from tillroll.operators.orders import completed
 from tillroll.operators.quality import label_orders, with_known_users
-from tillroll.plans.storage import checkpointed
+from tillroll.plans.storage import checkpointed, in_small_tasks
 from tillroll.sources.tables import TABLE_SCHEMAS, ShopTables, declared_schema
 
 MEASURES = ("orders", "revenue", "units", "active_users", "minutes")
@@ -27,7 +27,7 @@ def split_orders(t: ShopTables) -> DataFrame:
 
 def split_order_items(t: ShopTables, clean_orders: DataFrame) -> DataFrame:
     """Order lines with ``reason``; of identical lines one is clean and the others are 'repeated_row'."""
-    lines = t.order_items.groupBy(*declared_schema("order_items").names).agg(F.count(F.lit(1)).alias("copies"))
+    lines = in_small_tasks(t.order_items, t.order_items.count(), "order_id").groupBy(*declared_schema("order_items").names).agg(F.count(F.lit(1)).alias("copies"))
     known = lines.join(clean_orders.select("order_id", F.lit(True).alias("has_order")), "order_id", "left")
     known = known.join(t.products.select("product_id", F.lit(True).alias("has_product")), "product_id", "left")
     reason = F.when(F.col("has_order").isNull(), "unknown_order").when(F.col("has_product").isNull(), "unknown_product")
@@ -45,7 +45,7 @@ def split_sessions(t: ShopTables) -> DataFrame:
     are reduced to distinct rows first, so re-sent rows meet no window.
     """
     names = declared_schema("user_sessions").names
-    rows = with_known_users(t.sessions, t.users).groupBy(*names, "user_unknown").agg(F.count(F.lit(1)).alias("copies"))
+    rows = in_small_tasks(with_known_users(t.sessions, t.users), t.sessions.count(), "session_id").groupBy(*names, "user_unknown").agg(F.count(F.lit(1)).alias("copies"))
     order = F.struct("session_duration_minutes", "pages_viewed", "session_start", "user_id", "device_type")
     best = rows.where("user_unknown is null").groupBy("session_id").agg(F.max(order).alias("best"))
     joined = rows.join(best, "session_id", "left")
